@@ -64,8 +64,9 @@ def facet_filter(jobs: DataFrame, technicians: DataFrame, regions: list[str],
         if not names:
             return out
         chosen = technicians.where(F.col("name").isin(names))
-        return out.join(chosen.select(F.col("id").alias("assigned_technician_id")),
-                        "assigned_technician_id", "left_semi")
+        return (out.join(chosen.select(F.col("id").alias("assigned_technician_id")),
+                         "assigned_technician_id", "left_semi")
+                .select(*C.PUBLIC_JOB_COLUMNS))
     name_set = names.select(F.col(names.columns[0]).alias("name")).where(F.col("name").isNotNull())
     ids = (technicians.join(name_set.distinct(), "name", "left_semi")
            .select(F.col("id").alias("assigned_technician_id")))
@@ -74,7 +75,7 @@ def facet_filter(jobs: DataFrame, technicians: DataFrame, regions: list[str],
     no_names = name_set.select(F.count(F.lit(1))).scalar() == 0
     return (out.join(ids.distinct().withColumn("_named", F.lit(True)), "assigned_technician_id", "left")
             .where(no_names | F.col("_named").isNotNull())
-            .drop("_named"))
+            .select(*C.PUBLIC_JOB_COLUMNS))
 
 
 def _counted_clicks(toggles: DataFrame) -> DataFrame:
