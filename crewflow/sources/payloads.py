@@ -57,8 +57,8 @@ def _parsed(captures: DataFrame, endpoint: str) -> DataFrame:
             .withColumn("_items", F.expr("try_variant_get(_doc, '$', 'array<variant>')")))
 
 
-def _usable(http_status=F.col("http_status")):
-    return F.coalesce(http_status == 200, F.lit(False)) & F.col("_items").isNotNull()
+def _usable():
+    return F.coalesce(F.col("http_status") == 200, F.lit(False)) & F.col("_items").isNotNull()
 
 
 def _typed_field(element: str, key: str, json_type: str):
