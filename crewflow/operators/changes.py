@@ -40,7 +40,8 @@ def latest_changes(changes: DataFrame, until: datetime | None = None) -> DataFra
                     *[F.col(f"_w.{c}").alias(c) for c in DATA_COLUMNS]))
 
 
-def _overlay(jobs: DataFrame, latest: DataFrame) -> DataFrame:
+def overlay(jobs: DataFrame, latest: DataFrame) -> DataFrame:
+    """The snapshot with each id's latest change image in place of its row."""
     snap = jobs.select("id", *[F.col(c).alias(f"_s_{c}") for c in DATA_COLUMNS], "created_seq")
     merged = snap.join(latest, "id", "full")
     changed = F.col("last_change_seq").isNotNull()
@@ -51,12 +52,12 @@ def _overlay(jobs: DataFrame, latest: DataFrame) -> DataFrame:
 
 def merge_job_changes(jobs: DataFrame, changes: DataFrame) -> DataFrame:
     """The snapshot with the feed upserted; ``last_change_seq`` marks changed rows."""
-    return _overlay(jobs, latest_changes(changes))
+    return overlay(jobs, latest_changes(changes))
 
 
 def jobs_as_of(jobs: DataFrame, changes: DataFrame, as_of: datetime) -> DataFrame:
     """Every job's row as of ``as_of``: changes with ``ts <= as_of`` over the snapshot."""
-    return _overlay(jobs, latest_changes(changes, as_of)).select("id", *DATA_COLUMNS)
+    return overlay(jobs, latest_changes(changes, as_of)).select("id", *DATA_COLUMNS)
 
 
 def _allowed(prev, new):

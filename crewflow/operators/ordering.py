@@ -59,22 +59,47 @@ def global_rank(df: DataFrame, order_cols: list[str], rank_col: str = "rank",
             .drop(_PART, _ROW, "_offset"))
 
 
-def running_max(df: DataFrame, order_col: str, value_col: str, out_col: str,
+def running_max(df: DataFrame, order_cols: str | list[str], value_col: str, out_col: str,
                 inclusive: bool = False, partitions: int | None = None) -> DataFrame:
-    """Add ``out_col`` = max of ``value_col`` over rows earlier in ``order_col``.
+    """Add ``out_col`` = max of ``value_col`` over rows earlier in ``order_cols``.
 
-    With ``inclusive`` the row itself counts. The order key should be unique;
+    With ``inclusive`` the row itself counts. The order should be total;
     among equal keys the result follows an arbitrary fixed order. The first
     row gets null unless ``inclusive``.
     """
-    parts = _ordered_partitions(df, [order_col], partitions, with_row_number=False)
+    order = [order_cols] if isinstance(order_cols, str) else list(order_cols)
+    parts = _ordered_partitions(df, order, partitions, with_row_number=False)
     maxima = parts.groupBy(_PART).agg(F.max(value_col).alias("_part_max"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     carried = maxima.select(_PART, F.max("_part_max").over(before).alias("_carried"))
     upto = Window.currentRow if inclusive else -1
-    local = (Window.partitionBy(_PART).orderBy(order_col)
+    local = (Window.partitionBy(_PART).orderBy(*order)
              .rowsBetween(Window.unboundedPreceding, upto))
     return (parts.withColumn("_local", F.max(value_col).over(local))
             .join(F.broadcast(carried), _PART)
             .withColumn(out_col, F.greatest("_local", "_carried"))
             .drop(_PART, "_local", "_carried"))
+
+
+def first_at_or_above(records: DataFrame, value_col: str, payload_col: str,
+                      probes: DataFrame, probe_col: str, out_col: str) -> DataFrame:
+    """For each probe, the smallest record payload among records valued at least the probe.
+
+    ``value_col`` and ``probe_col`` are comparable longs, ``payload_col`` a
+    long. Records and probes are merged into one descending order (records
+    first on ties) and a running minimum is carried along it, so no probe is
+    ever paired with the records it does not need: the lookup is a sort, not
+    a range join. Probes with no such record get null.
+    """
+    rec = records.select(F.negative(F.col(value_col)).alias("_key"), F.lit(0).alias("_kind"),
+                         F.negative(F.col(payload_col)).alias("_neg"),
+                         F.lit(None).cast("long").alias("_probe_id"))
+    ensure_checkpoint_dir(probes.sparkSession)
+    # The probe ids are generated, so fix them once; both uses read the same ids.
+    keyed = probes.withColumn("_probe_id", F.monotonically_increasing_id()).checkpoint(eager=True)
+    prb = keyed.select(F.negative(F.col(probe_col)).alias("_key"), F.lit(1).alias("_kind"),
+                       F.lit(None).cast("long").alias("_neg"), "_probe_id")
+    scanned = running_max(rec.unionByName(prb), ["_key", "_kind"], "_neg", "_best", inclusive=True)
+    found = (scanned.where(F.col("_kind") == 1)
+             .select("_probe_id", F.negative(F.col("_best")).alias(out_col)))
+    return keyed.join(found, "_probe_id").drop("_probe_id")

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crewflow.plans import board, dispatch, intake, lifecycle, records
+from crewflow.plans import board, dispatch, intake, lifecycle, records, streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -73,4 +73,12 @@ JOBS: dict[str, Job] = {
     "latest_positions": records.latest_positions,
     "clean_positions": records.clean_positions,
     "silent_technicians": records.silent_technicians,
+    "stream_assign": streams.stream_assign,
+    "stream_assign_outcomes": streams.stream_assign_outcomes,
+    "stream_current_selections": streams.stream_current_selections,
+    "stream_latest_positions": streams.stream_latest_positions,
+    "stream_merge_job_changes": streams.stream_merge_job_changes,
+    "stream_job_intake": streams.stream_job_intake,
+    "stream_lifecycle": streams.stream_lifecycle,
+    "stream_near_miss": streams.stream_near_miss,
 }

@@ -78,3 +78,26 @@ def run_id() -> str:
 def new_output_dir(spark: SparkSession, job_name: str) -> str:
     """A fresh folder under the work folder for one run of ``job_name``."""
     return f"{work_dir(spark)}/crewflow/{job_name}/{run_id()}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``crewflow`` importable by Python workers, once per session.
+
+    Only jobs that run Python on the executors (the pandas state function of
+    the assign-outcome stream) need it. The package is zipped on the driver
+    and handed to ``SparkContext.addPyFile``, which serves it to every
+    executor, including ones that join later.
+    """
+    import shutil
+    from pathlib import Path
+
+    import crewflow
+
+    sc = spark.sparkContext
+    if getattr(sc, "_crewflow_shipped", False):
+        return
+    package = Path(crewflow.__file__).resolve().parent
+    staging = tempfile.mkdtemp(prefix="crewflow-pyfiles-")
+    archive = shutil.make_archive(f"{staging}/crewflow", "zip", package.parent, package.name)
+    sc.addPyFile(archive)
+    sc._crewflow_shipped = True
