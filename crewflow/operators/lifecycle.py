@@ -44,8 +44,12 @@ _MIN_SEQ = -(2 ** 63)
 
 
 def distinct_commands(commands: DataFrame) -> DataFrame:
-    """One row per seq: redelivered copies removed, everything else kept."""
-    return commands.dropDuplicates(["seq"])
+    """One row per seq: redelivered copies removed, everything else kept.
+
+    Redelivered rows are exact copies, so a plain ``distinct`` removes them;
+    it runs as a hash aggregate keyed by the whole row.
+    """
+    return commands.distinct()
 
 
 def command_problem(job_id: str = "job_id", action: str = "action",
@@ -112,10 +116,9 @@ def _named_calls(commands: DataFrame, technicians: DataFrame, action: str, pick_
     calls = (commands.where((F.col("action") == action) & F.col("job_id").isNotNull())
              .select("seq", "job_id", "technician_id")
              .join(known, "technician_id", "left_semi"))
-    pick = F.max if pick_latest else F.min
+    pick = F.max_by if pick_latest else F.min_by
     return (calls.groupBy(F.col("job_id").alias("id"))
-            .agg(pick(F.struct("seq", "technician_id")).alias("_call"))
-            .select("id", F.col("_call.technician_id").alias("_named")))
+            .agg(pick("technician_id", "seq").alias("_named")))
 
 
 def _apply_named(jobs: DataFrame, named: DataFrame, from_status: str) -> DataFrame:
@@ -140,18 +143,30 @@ def reassign_jobs(jobs: DataFrame, technicians: DataFrame, commands: DataFrame)
 
 # --- full replay -------------------------------------------------------------
 
+# Integer codes used inside the replay, so its per-job aggregates hold only
+# fixed-width values and run as hash aggregates.
+_S_OTHER, _S_PENDING, _S_ASSIGNED, _S_IN_PROGRESS = -1, 0, 1, 2
+_K_TO_ASSIGNED, _K_CANCEL, _K_START, _K_COMPLETE, _K_REASSIGN = 1, 2, 3, 4, 5
+
+
 def classify_commands(jobs: DataFrame, technicians: DataFrame, commands: DataFrame) -> DataFrame:
     """Distinct commands with everything their code depends on besides order.
 
     Adds ``problem``, ``_found`` (the job exists), ``_status0`` and ``_tech0``
-    (the job's snapshot status and technician), ``_winner`` (the skill winner
-    for assign), ``_known`` (the named technician exists) and ``_kind``: the
-    move the command makes when its job is in the right status, or null when
-    it can never be accepted.
+    (the job's snapshot status and technician), ``_s0`` (that status as a
+    code), ``_winner`` (the skill winner for assign), ``_known`` (the named
+    technician exists), ``_kind``: the move the command makes when its job is
+    in the right status (null when it can never be accepted), and
+    ``_to_tech``: the technician such a move sets.
     """
     winners = first_qualified(technicians).select(
         F.col("skill").alias("required_skill"), F.col("technician_id").alias("_winner"))
+    status_code = (F.when(F.col("status") == C.PENDING, F.lit(_S_PENDING))
+                   .when(F.col("status") == C.ASSIGNED, F.lit(_S_ASSIGNED))
+                   .when(F.col("status") == C.IN_PROGRESS, F.lit(_S_IN_PROGRESS))
+                   .otherwise(F.lit(_S_OTHER)))
     facts = (jobs.select(F.col("id").alias("job_id"), F.col("status").alias("_status0"),
+                         status_code.alias("_s0"),
                          F.col("assigned_technician_id").alias("_tech0"), "required_skill",
                          F.lit(True).alias("_found"))
              .join(winners, "required_skill", "left")
@@ -165,95 +180,105 @@ def classify_commands(jobs: DataFrame, technicians: DataFrame, commands: DataFra
     a = F.col("action")
     ok = F.col("problem").isNull() & F.col("_found")
     kind = (F.when(~ok, F.lit(None))
-            .when((a == C.ASSIGN) & F.col("_winner").isNotNull(), F.lit("to_assigned"))
-            .when((a == C.MANUAL_ASSIGN) & F.col("_known"), F.lit("to_assigned"))
-            .when(a == C.CANCEL, F.lit("cancel"))
-            .when(a == C.START, F.lit("start"))
-            .when(a == C.COMPLETE, F.lit("complete"))
-            .when((a == C.REASSIGN) & F.col("_known"), F.lit("reassign")))
+            .when((a == C.ASSIGN) & F.col("_winner").isNotNull(), F.lit(_K_TO_ASSIGNED))
+            .when((a == C.MANUAL_ASSIGN) & F.col("_known"), F.lit(_K_TO_ASSIGNED))
+            .when(a == C.CANCEL, F.lit(_K_CANCEL))
+            .when(a == C.START, F.lit(_K_START))
+            .when(a == C.COMPLETE, F.lit(_K_COMPLETE))
+            .when((a == C.REASSIGN) & F.col("_known"), F.lit(_K_REASSIGN)))
     target_tech = (F.when(a == C.ASSIGN, F.col("_winner"))
                    .when(a.isin(C.MANUAL_ASSIGN, C.REASSIGN), F.col("technician_id")))
     return joined.withColumn("_kind", kind).withColumn("_to_tech", target_tech)
 
 
-def _first_move(cmds: DataFrame, kinds: tuple[str, ...], after: str | None,
-                prefix: str) -> DataFrame:
-    """Per job, the lowest-seq command of ``kinds`` with seq above column ``after``."""
-    chosen = cmds.where(F.col("_kind").isin(*kinds))
-    if after is not None:
-        chosen = chosen.where(F.col("seq") > F.col(after))
-    move = F.struct("seq", "ts", "_kind", "_to_tech")
-    return (chosen.groupBy("job_id").agg(F.min(move).alias("_m"))
-            .select("job_id", F.col("_m.seq").alias(f"{prefix}_seq"),
-                    F.col("_m.ts").alias(f"{prefix}_ts"),
-                    F.col("_m._kind").alias(f"{prefix}_kind"),
-                    F.col("_m._to_tech").alias(f"{prefix}_tech")))
+def _first(condition: Column, prefix: str, extra: tuple[str, ...] = ("_kind", "ts", "_to_tech")) -> list:
+    """Aggregates picking the lowest-seq row meeting ``condition``: seq and ``extra``."""
+    order = F.when(condition, F.col("seq"))
+    names = {"_kind": "kind", "ts": "ts", "_to_tech": "tech"}
+    return [F.min(order).alias(f"{prefix}_seq")] + [
+        F.min_by(c, order).alias(f"{prefix}_{names[c]}") for c in extra]
 
 
 def status_timeline(classified: DataFrame) -> DataFrame:
-    """Per job with commands, when and how its status changed during the replay.
+    """Per job with movable commands, when and how its status changed in the replay.
 
     Columns: ``t1_*`` leaving pending, ``t2_*`` leaving assigned, ``t3_*``
-    leaving in_progress (seq, ts, kind, technician), the bounds of the
-    assigned phase ``a_start``/``a_end``, the start of the in-progress phase
-    ``i_start``, and ``r_*``, the last accepted reassign of the assigned phase.
+    leaving in_progress (seq, kind, ts, technician), the assigned phase
+    ``a_start``..``t2_seq``, the in-progress phase start ``i_start``, ``r_*``
+    the last accepted reassign of the assigned phase, and
+    ``_tech_assigned_end``, the technician when the assigned phase ends.
     """
-    jobs0 = (classified.where(F.col("_found"))
-             .select("job_id", "_status0", "_tech0").dropDuplicates(["job_id"]))
-    pending_movers = classified.where(C.is_pending("_status0"))
-    t1 = _first_move(pending_movers, ("to_assigned", "cancel"), None, "t1")
-    tl = jobs0.join(t1, "job_id", "left")
-    a_start = (F.when(C.equals("_status0", C.ASSIGNED), F.lit(_MIN_SEQ))
-               .when(F.col("t1_kind") == "to_assigned", F.col("t1_seq")))
-    tl = tl.withColumn("a_start", a_start)
-    phase = tl.where(F.col("a_start").isNotNull()).select("job_id", "a_start")
-    t2 = _first_move(classified.join(phase, "job_id"), ("start", "cancel"), "a_start", "t2")
-    tl = tl.join(t2, "job_id", "left").withColumn("a_end", F.col("t2_seq"))
-    i_start = (F.when(C.equals("_status0", C.IN_PROGRESS), F.lit(_MIN_SEQ))
-               .when(F.col("t2_kind") == "start", F.col("t2_seq")))
-    tl = tl.withColumn("i_start", i_start)
-    bounds = tl.select("job_id", "a_start", "a_end", "i_start")
-    late = classified.where(F.col("_kind").isin("complete", "cancel", "reassign")).join(bounds, "job_id")
-    t3 = _first_move(late.where(F.col("i_start").isNotNull()), ("complete", "cancel"), "i_start", "t3")
-    in_assigned = (F.col("a_start").isNotNull() & (F.col("seq") > F.col("a_start"))
-                   & (F.col("a_end").isNull() | (F.col("seq") < F.col("a_end"))))
-    reassigned = (late.where((F.col("_kind") == "reassign") & in_assigned)
-                  .groupBy("job_id").agg(F.max(F.struct("seq", "ts", "_to_tech")).alias("_r"))
-                  .select("job_id", F.col("_r.seq").alias("r_seq"), F.col("_r.ts").alias("r_ts"),
-                          F.col("_r._to_tech").alias("r_tech")))
-    tl = tl.join(t3, "job_id", "left").join(reassigned, "job_id", "left")
-    tech_at_a_start = F.when(F.col("a_start") == F.lit(_MIN_SEQ), F.col("_tech0")).otherwise(F.col("t1_tech"))
+    movers = (classified.where(F.col("_kind").isNotNull() & (F.col("_s0") != _S_OTHER))
+              .select("job_id", "seq", "ts", "_kind", "_to_tech", "_s0", "_tech0"))
+    leave_pending = (F.col("_s0") == _S_PENDING) & F.col("_kind").isin(_K_TO_ASSIGNED, _K_CANCEL)
+    first_pass = movers.groupBy("job_id").agg(
+        F.max("_s0").alias("s0"), F.max("_tech0").alias("tech0"), *_first(leave_pending, "t1"))
+    a_start = (F.when(F.col("s0") == _S_ASSIGNED, F.lit(_MIN_SEQ))
+               .when(F.col("t1_kind") == _K_TO_ASSIGNED, F.col("t1_seq")))
+    first_pass = first_pass.withColumn("a_start", a_start)
+
+    entered = first_pass.where(F.col("a_start").isNotNull()).select("job_id", "a_start")
+    second_pass = (movers.where(F.col("_kind").isin(_K_START, _K_CANCEL))
+                   .join(entered, "job_id")
+                   .groupBy("job_id")
+                   .agg(*_first(F.col("seq") > F.col("a_start"), "t2", ("_kind", "ts"))))
+    timeline = first_pass.join(second_pass, "job_id", "left")
+    i_start = (F.when(F.col("s0") == _S_IN_PROGRESS, F.lit(_MIN_SEQ))
+               .when(F.col("t2_kind") == _K_START, F.col("t2_seq")))
+    timeline = timeline.withColumn("i_start", i_start)
+
+    bounds = (timeline.where(F.col("a_start").isNotNull() | F.col("i_start").isNotNull())
+              .select("job_id", "a_start", F.col("t2_seq").alias("a_end"), "i_start"))
+    leave_progress = (F.col("_kind").isin(_K_COMPLETE, _K_CANCEL) & F.col("i_start").isNotNull()
+                      & (F.col("seq") > F.col("i_start")))
+    reassigned = ((F.col("_kind") == _K_REASSIGN) & F.col("a_start").isNotNull()
+                  & (F.col("seq") > F.col("a_start"))
+                  & (F.col("a_end").isNull() | (F.col("seq") < F.col("a_end"))))
+    last_reassign = F.when(reassigned, F.col("seq"))
+    third_pass = (movers.where(F.col("_kind").isin(_K_COMPLETE, _K_CANCEL, _K_REASSIGN))
+                  .join(bounds, "job_id")
+                  .groupBy("job_id")
+                  .agg(*_first(leave_progress, "t3", ("_kind", "ts")),
+                       F.max(last_reassign).alias("r_seq"),
+                       F.max_by("_to_tech", last_reassign).alias("r_tech"),
+                       F.max_by("ts", last_reassign).alias("r_ts")))
+    timeline = timeline.join(third_pass, "job_id", "left")
+    tech_at_a_start = F.when(F.col("a_start") == F.lit(_MIN_SEQ), F.col("tech0")).otherwise(F.col("t1_tech"))
     tech_assigned_end = F.when(F.col("r_seq").isNotNull(), F.col("r_tech")).otherwise(tech_at_a_start)
-    return tl.withColumn("_tech_assigned_end", tech_assigned_end)
+    return timeline.withColumn("_tech_assigned_end", tech_assigned_end)
 
 
 def _status_before(seq: Column) -> Column:
     """The job's status just before command ``seq``, from the timeline columns."""
-    return (F.when(C.is_pending("_status0") & (F.col("t1_seq").isNull() | (seq <= F.col("t1_seq"))),
+    return (F.when((F.col("_s0") == _S_PENDING) & (F.col("t1_seq").isNull() | (seq <= F.col("t1_seq"))),
                    F.lit(C.PENDING))
             .when(F.col("a_start").isNotNull() & (seq > F.col("a_start"))
                   & (F.col("t2_seq").isNull() | (seq <= F.col("t2_seq"))), F.lit(C.ASSIGNED))
             .when(F.col("i_start").isNotNull() & (seq > F.col("i_start"))
                   & (F.col("t3_seq").isNull() | (seq <= F.col("t3_seq"))), F.lit(C.IN_PROGRESS))
             .when(F.col("t3_seq").isNotNull() & (seq > F.col("t3_seq")),
-                  F.when(F.col("t3_kind") == "cancel", F.lit(C.CANCELLED)).otherwise(F.lit(C.COMPLETED)))
+                  F.when(F.col("t3_kind") == _K_CANCEL, F.lit(C.CANCELLED)).otherwise(F.lit(C.COMPLETED)))
             .when(F.col("t2_seq").isNotNull() & (seq > F.col("t2_seq")), F.lit(C.CANCELLED))
             .when(F.col("t1_seq").isNotNull() & (seq > F.col("t1_seq")), F.lit(C.CANCELLED))
             .otherwise(F.col("_status0")))
 
 
+_TIMELINE_COLUMNS = ["job_id", "t1_seq", "t1_kind", "t2_seq", "t2_kind", "t3_seq", "t3_kind",
+                     "a_start", "i_start", "_tech_assigned_end"]
+
+
 def replay_outcomes(jobs: DataFrame, technicians: DataFrame, commands: DataFrame,
                     classified: DataFrame | None = None, timeline: DataFrame | None = None) -> DataFrame:
-    """``(seq, job_id, action, code, technician_id)`` for every distinct command.
+    """``(seq, job_id, action, code, technician_id, ts)`` for every distinct command.
 
     ``technician_id`` is the job's technician after an accepted command and
-    null otherwise. ``ts`` is kept as well for reports built on the outcomes.
+    null otherwise; ``ts`` is kept for reports built on the outcomes.
     """
     if classified is None:
         classified = classify_commands(jobs, technicians, commands)
     if timeline is None:
         timeline = status_timeline(classified)
-    rows = classified.join(timeline.drop("_status0", "_tech0"), "job_id", "left")
+    rows = classified.join(timeline.select(*_TIMELINE_COLUMNS), "job_id", "left")
     before = _status_before(F.col("seq"))
     a = F.col("action")
     accepted_from = (F.when(a == C.ASSIGN, before == C.PENDING)
@@ -275,7 +300,7 @@ def replay_outcomes(jobs: DataFrame, technicians: DataFrame, commands: DataFrame
                   .when(a.isin(C.ASSIGN, C.MANUAL_ASSIGN, C.REASSIGN), F.col("_to_tech"))
                   .when(a == C.START, F.col("_tech_assigned_end"))
                   .when(a == C.COMPLETE,
-                        F.when(C.equals("_status0", C.IN_PROGRESS), F.col("_tech0"))
+                        F.when(F.col("_s0") == _S_IN_PROGRESS, F.col("_tech0"))
                         .otherwise(F.col("_tech_assigned_end"))))
     return rows.select("seq", "job_id", "action", code.cast("int").alias("code"),
                        F.when(code == 200, tech_after).alias("technician_id"), "ts")
@@ -283,16 +308,16 @@ def replay_outcomes(jobs: DataFrame, technicians: DataFrame, commands: DataFrame
 
 def replay_final_jobs(jobs: DataFrame, timeline: DataFrame) -> DataFrame:
     """Every snapshot job after the replay, given its status timeline."""
-    tl = timeline.select("job_id", "t1_seq", "t1_kind", "t2_seq", "t2_kind", "t3_seq", "t3_kind",
-                         "a_start", "_tech_assigned_end")
-    rows = jobs.join(tl.withColumnRenamed("job_id", "id"), "id", "left")
+    tl = timeline.select(*_TIMELINE_COLUMNS).withColumnRenamed("job_id", "id")
+    rows = jobs.join(tl, "id", "left")
     moved = F.col("t1_seq").isNotNull() | F.col("t2_seq").isNotNull() | F.col("t3_seq").isNotNull()
-    final = (F.when(F.col("t3_seq").isNotNull(),
-                    F.when(F.col("t3_kind") == "cancel", F.lit(C.CANCELLED)).otherwise(F.lit(C.COMPLETED)))
-             .when(F.col("t2_seq").isNotNull(),
-                   F.when(F.col("t2_kind") == "cancel", F.lit(C.CANCELLED)).otherwise(F.lit(C.IN_PROGRESS)))
-             .when(F.col("t1_seq").isNotNull(),
-                   F.when(F.col("t1_kind") == "cancel", F.lit(C.CANCELLED)).otherwise(F.lit(C.ASSIGNED)))
+
+    def after(kind: str, otherwise: str) -> Column:
+        return F.when(F.col(kind) == _K_CANCEL, F.lit(C.CANCELLED)).otherwise(F.lit(otherwise))
+
+    final = (F.when(F.col("t3_seq").isNotNull(), after("t3_kind", C.COMPLETED))
+             .when(F.col("t2_seq").isNotNull(), after("t2_kind", C.IN_PROGRESS))
+             .when(F.col("t1_seq").isNotNull(), after("t1_kind", C.ASSIGNED))
              .otherwise(F.col("status")))
     tech = (F.when(moved & (final == C.CANCELLED), F.lit(None).cast("long"))
             .when(F.col("a_start").isNotNull(), F.col("_tech_assigned_end"))
@@ -305,14 +330,16 @@ def replay(jobs: DataFrame, technicians: DataFrame, commands: DataFrame,
            materialize: bool = True) -> tuple[DataFrame, DataFrame]:
     """Replay the command log; returns ``(final_jobs, outcomes)``.
 
-    With ``materialize`` the classified commands are checkpointed once: the
-    timeline rounds and the outcome join all read them, and a lost executor
-    then recomputes from the checkpoint rather than from the raw log.
+    With ``materialize`` the classified commands and the per-job timeline are
+    checkpointed: the passes and the outcome join all read them, and a lost
+    executor recomputes from the checkpoint rather than from the raw log.
     """
     classified = classify_commands(jobs, technicians, commands)
     if materialize:
         classified = classified.checkpoint(eager=True)
     timeline = status_timeline(classified)
+    if materialize:
+        timeline = timeline.checkpoint(eager=True)
     outcomes = replay_outcomes(jobs, technicians, commands, classified, timeline)
     return replay_final_jobs(jobs, timeline), outcomes
 
@@ -332,21 +359,22 @@ def job_cycle_times(outcomes: DataFrame) -> DataFrame:
     """
     ok = outcomes.where(F.col("code") == 200)
 
-    def pick(cond: Column) -> Column:
-        return F.max(F.when(cond, F.struct("seq", "ts")))
+    def last(cond: Column, name: str) -> list:
+        order = F.when(cond, F.col("seq"))
+        return [F.max(order).alias(f"{name}_seq"), F.max_by("ts", order).alias(f"{name}_ts")]
 
     per_job = (ok.groupBy("job_id")
-               .agg(pick(F.col("action") == C.COMPLETE).alias("_done"),
-                    pick(F.col("action") == C.START).alias("_start"),
-                    pick(F.col("action").isin(C.ASSIGN, C.MANUAL_ASSIGN, C.REASSIGN)).alias("_assign"))
-               .where(F.col("_done").isNotNull()))
-    started = F.when(F.col("_start.seq") < F.col("_done.seq"), F.col("_start.ts"))
-    assigned = F.when(started.isNotNull() & (F.col("_assign.seq") < F.col("_start.seq")),
-                      F.col("_assign.ts"))
+               .agg(*last(F.col("action") == C.COMPLETE, "done"),
+                    *last(F.col("action") == C.START, "start"),
+                    *last(F.col("action").isin(C.ASSIGN, C.MANUAL_ASSIGN, C.REASSIGN), "assign"))
+               .where(F.col("done_seq").isNotNull()))
+    started = F.when(F.col("start_seq") < F.col("done_seq"), F.col("start_ts"))
+    assigned = F.when(started.isNotNull() & (F.col("assign_seq") < F.col("start_seq")),
+                      F.col("assign_ts"))
     return per_job.select(
         "job_id", assigned.alias("assigned_ts"), started.alias("started_ts"),
-        F.col("_done.ts").alias("completed_ts"),
-        C.minutes_between(assigned, F.col("_done.ts")).alias("minutes_to_complete"))
+        F.col("done_ts").alias("completed_ts"),
+        C.minutes_between(assigned, F.col("done_ts")).alias("minutes_to_complete"))
 
 
 def rejected_request_hotspots(outcomes: DataFrame, top: int = 20) -> DataFrame:
