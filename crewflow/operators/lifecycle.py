@@ -405,3 +405,9 @@ def late_commands(commands: DataFrame, hours: int = 1) -> DataFrame:
     mark = F.col("_high") - F.expr(f"INTERVAL {int(hours)} HOURS")
     return (marked.where(F.col("ts") < mark)
             .select("seq", "job_id", "action", "ts", mark.alias("watermark_ts")))
+
+
+def replay_daily_outcomes(outcomes: DataFrame) -> DataFrame:
+    """Replay outcomes per UTC day of the command's ts and response code."""
+    return (outcomes.groupBy(C.utc_date("ts").alias("day"), "code")
+            .agg(F.count(F.lit(1)).alias("commands")))

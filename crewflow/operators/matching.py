@@ -240,3 +240,19 @@ def assign_outcomes_as_of(jobs: DataFrame, technicians: DataFrame, commands: Dat
             .when(F.col("seq") == F.col("_first_seq"), F.lit(200))
             .otherwise(F.lit(400)))
     return calls.select("seq", "job_id", *_outcome(code, F.col("_winner")))
+
+
+def skill_token_variants(technicians: DataFrame) -> DataFrame:
+    """Held skill tokens that collide with another held token once normalised.
+
+    ``(normalized, token, holders)``: each exact token whose trimmed,
+    lower-cased form is shared by at least one other distinct exact token,
+    with the number of technicians holding it. These collisions are what
+    leaves jobs blocked only by formatting.
+    """
+    tokens = (technician_skills(technicians).groupBy("skill")
+              .agg(F.count(F.lit(1)).alias("holders"))
+              .withColumn("normalized", C.normalized_text("skill")))
+    shared = (tokens.groupBy("normalized").agg(F.count(F.lit(1)).alias("_forms"))
+              .where(F.col("_forms") >= 2).select("normalized"))
+    return tokens.join(shared, "normalized").select("normalized", F.col("skill").alias("token"), "holders")

@@ -144,3 +144,9 @@ def load_captured_technicians(spark: SparkSession, tables_dir: str) -> DataFrame
     write_report(payloads.broken_captures(captures, payloads.TECHNICIANS_ENDPOINT),
                  new_output_dir(spark, "quarantine/api_captures_technicians"))
     return payloads.captured_technicians(captures)
+
+
+def technician_job_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Jobs per technician in any status, as a count only."""
+    t = Tables(spark, tables_dir)
+    return board.technician_job_counts(t.technicians, t.jobs)

@@ -91,3 +91,8 @@ def assign_outcomes_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 def skill_first_available(spark: SparkSession, tables_dir: str) -> DataFrame:
     """When each skill first became available, and from whom."""
     return matching.skill_first_available(_technicians_over_time(Tables(spark, tables_dir)))
+
+
+def skill_token_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Skill tokens that differ from another held token only by case or white space."""
+    return matching.skill_token_variants(Tables(spark, tables_dir).technicians)

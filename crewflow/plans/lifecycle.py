@@ -105,3 +105,9 @@ def rejected_request_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame
     """The twenty jobs drawing the most rejected commands in the replay."""
     _, outcomes = _replayed(spark, tables_dir)
     return lifecycle.rejected_request_hotspots(outcomes, params.HOTSPOT_TOP)
+
+
+def replay_daily_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay response codes per UTC day, to watch rejection rates over time."""
+    _, outcomes = _replayed(spark, tables_dir)
+    return lifecycle.replay_daily_outcomes(outcomes)
