@@ -102,3 +102,48 @@ def frame(spark, rows: list[tuple], table: str):
 def ts(text: str) -> datetime:
     """A UTC timestamp from ``YYYY-MM-DD HH:MM[:SS[.ffffff]]``."""
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
+
+
+# Hand-written dispatch rows. Times are on 2024-01-15 UTC and the board
+# clock for them is 12:00:00.
+CLOCK = ts("2024-01-15 12:00:00")
+
+TECHNICIAN_ROWS = [
+    (1, "Ana", "north", "hvac,plumbing", 10),
+    (2, "Ben", "south", "electrical, fiber", 20),
+    (3, "Cy", "south", "fiber,hvac", 30),
+    (4, "Dee", "east", "Roofing", 40),
+    (5, "Eli", "west", "solar,solar,", 50),
+    (6, "Ana", "west", "", 60),
+]
+
+JOB_ROWS = [
+    (1, "Acme", "south", "hvac", "pending", None, ts("2024-01-15 12:30:00"), 1),
+    (2, "Birch", "north", "hvac", "pending", None, ts("2024-01-15 12:30:00.001"), 2),
+    (3, "Cedar", "south", "fiber", "pending", None, ts("2024-01-15 09:00:00"), 3),
+    (4, "Dogwood", "east", "roofing", "pending", None, None, 4),
+    (5, "Elm", "north", "plumb", "pending", None, ts("2024-01-15 13:00:00"), 5),
+    (6, "Fir", "north", "hvac,plumbing", "pending", None, ts("2024-01-15 13:00:00"), 6),
+    (7, "Gum", "west", "", "pending", None, ts("2024-01-15 13:00:00"), 7),
+    (8, "Holly", "west", "solar", "pending", None, ts("2024-01-15 12:00:00"), 8),
+    (9, "Ivy", "south", "electrical", "assigned", 2, ts("2024-01-15 12:10:00"), 9),
+    (10, "Juniper", "east", "hvac", "cancelled", None, ts("2024-01-15 12:10:00"), 10),
+]
+
+
+@pytest.fixture()
+def technicians(spark):
+    return frame(spark, TECHNICIAN_ROWS, "technicians")
+
+
+@pytest.fixture()
+def jobs(spark):
+    return frame(spark, JOB_ROWS, "jobs")
+
+
+def commands_of(spark, rows: list[tuple]):
+    """Commands ``(seq, job_id, action, technician_id)``; ts is seq seconds after 12:00."""
+    from datetime import timedelta
+
+    full = [(seq, CLOCK + timedelta(seconds=seq), job, action, tech) for seq, job, action, tech in rows]
+    return frame(spark, full, "commands")
