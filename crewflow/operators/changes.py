@@ -30,8 +30,11 @@ ALLOWED_MOVES = [
 
 
 def latest_changes(changes: DataFrame, until: datetime | None = None) -> DataFrame:
-    """Per id, the winning change: ``(id, last_change_seq, <data columns>)``."""
-    feed = changes.dropDuplicates(["seq"])
+    """Per id, the winning change: ``(id, last_change_seq, <data columns>)``.
+
+    Copies of a change cannot change a maximum, so they need no removal.
+    """
+    feed = changes
     if until is not None:
         feed = feed.where(F.col("ts") <= F.lit(until))
     image = F.struct("ts", "seq", *DATA_COLUMNS)
@@ -76,7 +79,7 @@ def invalid_transitions(jobs: DataFrame, changes: DataFrame) -> DataFrame:
     never invalid. The window is partitioned by job id: one job's changes are
     sorted in one task, which spills to disk if a job has very many.
     """
-    feed = changes.dropDuplicates(["seq"]).select("seq", "ts", "id", "status")
+    feed = changes.select("seq", "ts", "id", "status").distinct()
     order = Window.partitionBy("id").orderBy("ts", "seq")
     snap = jobs.select("id", F.col("status").alias("_snap_status"))
     ordered = (feed.withColumn("_prev", F.lag("status").over(order))

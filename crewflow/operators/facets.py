@@ -79,7 +79,8 @@ def facet_filter(jobs: DataFrame, technicians: DataFrame, regions: list[str],
 
 
 def _counted_clicks(toggles: DataFrame) -> DataFrame:
-    return toggles.dropDuplicates(["seq"]).where(F.col("item").isNotNull())
+    # Redelivered clicks are exact copies of the original row.
+    return toggles.where(F.col("item").isNotNull()).distinct()
 
 
 def selected_items(toggles: DataFrame) -> DataFrame:

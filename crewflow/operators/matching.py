@@ -140,7 +140,7 @@ def technician_load_after_assign(jobs: DataFrame, technicians: DataFrame) -> Dat
 def assign_requests(commands: DataFrame) -> DataFrame:
     """Distinct assign calls with a job id: ``(seq, job_id)``."""
     return (commands.where((F.col("action") == C.ASSIGN) & F.col("job_id").isNotNull())
-            .select("seq", "job_id").dropDuplicates(["seq"]))
+            .select("seq", "job_id").distinct())
 
 
 def _outcome(code: F.Column, technician: F.Column) -> list:

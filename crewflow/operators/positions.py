@@ -20,20 +20,24 @@ PING_COLUMNS = ["seq", "ts", "technician_id", "lat", "lon", "source", "accuracy_
 
 
 def usable_pings(positions: DataFrame) -> DataFrame:
-    """Distinct pings with a fix inside the coordinate ranges."""
-    return positions.dropDuplicates(["seq"]).where(C.is_usable_position())
+    """Pings with a fix inside the coordinate ranges (redelivered copies kept)."""
+    return positions.where(C.is_usable_position())
 
 
 def clean_positions(technicians: DataFrame, positions: DataFrame) -> DataFrame:
     """Usable, non-(0, 0) pings of known technicians, one per seq."""
     known = technicians.select(F.col("id").alias("technician_id"))
+    # Redelivered pings are exact copies, so distinct keeps one per seq.
     return (usable_pings(positions).where(~C.is_null_island())
             .join(known, "technician_id", "left_semi")
-            .select(*PING_COLUMNS))
+            .select(*PING_COLUMNS).distinct())
 
 
 def latest_positions(technicians: DataFrame, positions: DataFrame) -> DataFrame:
-    """Each technician's newest usable ping, nulls when it has none."""
+    """Each technician's newest usable ping, nulls when it has none.
+
+    A copy of a ping cannot change a maximum, so copies need no removal.
+    """
     newest = (usable_pings(positions)
               .groupBy("technician_id")
               .agg(F.max(F.struct("ts", "seq", "lat", "lon", "source")).alias("_p")))

@@ -31,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from crewflow.functions import columns as C
-from crewflow.operators import changes, facets, intake, lifecycle, matching, positions
+from crewflow.operators import changes, intake, lifecycle, matching
 from crewflow.operators.ordering import first_at_or_above, global_rank, running_max
 from crewflow.session import ship_package
 from crewflow.sources.tables import SCHEMAS, read_stream, read_table
