@@ -67,7 +67,7 @@ def test_no_pairing_without_keys_and_no_python(frames, name):
 def test_matching_never_tests_membership_per_pair(frames, name):
     plan = frames[name]._jdf.queryExecution().executedPlan().toString()
     assert "array_contains" not in plan
-    assert "Generate explode" in plan and "HashAggregate" in plan
+    assert "Generate explode" in plan and "Join" in plan
 
 
 def test_replay_aggregates_are_hash_based(frames):
