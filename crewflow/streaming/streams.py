@@ -38,6 +38,10 @@ from crewflow.sources.tables import SCHEMAS, read_stream, read_table
 from crewflow.streaming import sinks
 
 
+# Upsert logs compact themselves after this many micro-batches.
+COMPACT_EVERY = 20
+
+
 def _deduped(stream: DataFrame, redelivery_window: str | None) -> DataFrame:
     if redelivery_window:
         return stream.withWatermark("ts", redelivery_window).dropDuplicatesWithinWatermark(["seq"])
@@ -184,17 +188,21 @@ def read_stream_assign_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # --- keyed aggregates upserted per micro-batch ------------------------------
 
-def _upsert_query(df: DataFrame, out_dir: str, log: str, trigger: dict | None) -> StreamingQuery:
-    root = f"{out_dir}/{log}"
+def _upsert_query(df: DataFrame, log: sinks.UpsertLog, out_dir: str,
+                  trigger: dict | None) -> StreamingQuery:
     return (_writer(df, out_dir, trigger).outputMode("update")
-            .foreachBatch(lambda batch, batch_id: sinks.write_batch(batch, root, batch_id))
+            .foreachBatch(lambda batch, batch_id: log.write(batch, batch_id))
             .start())
 
 
+def _log(spark: SparkSession, out_dir: str, name: str, schema: T.StructType,
+         keys: list[str]) -> sinks.UpsertLog:
+    return sinks.UpsertLog(spark, f"{out_dir}/{name}", schema, keys, COMPACT_EVERY)
+
+
 def _current(spark: SparkSession, out_dir: str, log: str, schema: T.StructType,
              keys: list[str]) -> DataFrame:
-    rows = sinks.read_batches(spark, f"{out_dir}/{log}", schema)
-    return sinks.latest_by_key(rows, keys)
+    return _log(spark, out_dir, log, schema, keys).current()
 
 
 _CLICK_COUNTS = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("facet", T.StringType()),
@@ -211,7 +219,8 @@ def start_stream_current_selections(spark: SparkSession, tables_dir: str, out_di
                       redelivery_window).where(F.col("item").isNotNull())
     counts = (clicks.groupBy("user_id", "facet", "item")
               .agg(F.count(F.lit(1)).alias("clicks"), F.max("seq").alias("last_seq")))
-    return _upsert_query(counts, out_dir, "click_counts", trigger)
+    log = _log(spark, out_dir, "click_counts", _CLICK_COUNTS, ["user_id", "facet", "item"])
+    return _upsert_query(counts, log, out_dir, trigger)
 
 
 def read_stream_current_selections(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -240,7 +249,8 @@ def start_stream_latest_positions(spark: SparkSession, tables_dir: str, out_dir:
     newest = (pings.where(C.is_usable_position()).groupBy("technician_id")
               .agg(F.max(F.struct("ts", "seq", "lat", "lon", "source")).alias("_p"))
               .select("technician_id", "_p.ts", "_p.seq", "_p.lat", "_p.lon", "_p.source"))
-    return _upsert_query(newest, out_dir, "latest_pings", trigger)
+    log = _log(spark, out_dir, "latest_pings", _LATEST_PINGS, ["technician_id"])
+    return _upsert_query(newest, log, out_dir, trigger)
 
 
 def read_stream_latest_positions(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
@@ -265,7 +275,8 @@ def start_stream_merge_job_changes(spark: SparkSession, tables_dir: str, out_dir
     newest = (feed.groupBy("id").agg(F.max(image).alias("_w"))
               .select("id", F.col("_w.ts").alias("ts"), F.col("_w.seq").alias("last_change_seq"),
                       *[F.col(f"_w.{c}").alias(c) for c in changes.DATA_COLUMNS]))
-    return _upsert_query(newest, out_dir, "latest_changes", trigger)
+    log = _log(spark, out_dir, "latest_changes", _LATEST_CHANGES, ["id"])
+    return _upsert_query(newest, log, out_dir, trigger)
 
 
 def read_stream_merge_job_changes(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
@@ -287,14 +298,20 @@ NEW_JOB_ROWS = T.StructType([T.StructField("created_seq", T.LongType()), T.Struc
                              T.StructField("required_skill", T.StringType()),
                              T.StructField("status", T.StringType()),
                              T.StructField("assigned_technician_id", T.LongType())])
-_ID_MARKS = T.StructType([T.StructField("last_id", T.LongType())])
+_ID_MARKS = T.StructType([T.StructField("_k", T.IntegerType()), T.StructField("last_id", T.LongType())])
+
+
+def _mark_log(spark: SparkSession, out_dir: str, name: str, schema: T.StructType) -> sinks.UpsertLog:
+    """A running value carried between micro-batches, one row under key 0."""
+    return sinks.UpsertLog(spark, f"{out_dir}/{name}", schema, ["_k"], COMPACT_EVERY)
 
 
 def _intake_batch(spark: SparkSession, jobs: DataFrame, out_dir: str):
     def process(batch: DataFrame, batch_id: int) -> None:
         rejected = intake.rejected_requests(batch, intake.JOB_PARAMETERS)
         sinks.write_batch(rejected, f"{out_dir}/quarantine", batch_id)
-        marks = sinks.read_batches(spark, f"{out_dir}/id_marks", _ID_MARKS, before=batch_id)
+        id_marks = _mark_log(spark, out_dir, "id_marks", _ID_MARKS)
+        marks = id_marks.current(before=batch_id)
         snapshot_top = _scalar_or(jobs, F.max("id"), 0)
         base = F.greatest(_scalar_or(marks, F.max("last_id"), 0), snapshot_top)
         valid = batch.where(F.col("customer_name").isNotNull() & F.col("location").isNotNull()
@@ -307,8 +324,10 @@ def _intake_batch(spark: SparkSession, jobs: DataFrame, out_dir: str):
         sinks.write_batch(rows, f"{out_dir}/new_jobs", batch_id)
         written = sinks.read_batches(spark, f"{out_dir}/new_jobs", NEW_JOB_ROWS).where(
             F.col(sinks.BATCH) == batch_id)
-        top = written.select(F.max("id").alias("last_id")).where(F.col("last_id").isNotNull())
-        sinks.write_batch(top, f"{out_dir}/id_marks", batch_id)
+        top = written.select(F.lit(0).alias("_k"),
+                             F.greatest(F.max("id"), marks.select(F.max("last_id")).scalar())
+                             .alias("last_id"))
+        id_marks.write(top.where(F.col("last_id").isNotNull()), batch_id)
     return process
 
 
@@ -334,7 +353,7 @@ def read_stream_job_intake(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 _JOB_STATE = T.StructType([f for f in SCHEMAS["jobs"].fields])
-_HIGH_MARKS = T.StructType([T.StructField("high_ts", T.TimestampType())])
+_HIGH_MARKS = T.StructType([T.StructField("_k", T.IntegerType()), T.StructField("high_ts", T.TimestampType())])
 _LATE_ROWS = T.StructType([T.StructField("seq", T.LongType()), T.StructField("job_id", T.LongType()),
                            T.StructField("action", T.StringType()), T.StructField("ts", T.TimestampType()),
                            T.StructField("watermark_ts", T.TimestampType())])
@@ -343,7 +362,9 @@ _LATE_ROWS = T.StructType([T.StructField("seq", T.LongType()), T.StructField("jo
 def _lifecycle_batch(spark: SparkSession, jobs: DataFrame, technicians: DataFrame,
                      out_dir: str, late_after: str):
     def process(batch: DataFrame, batch_id: int) -> None:
-        marks = sinks.read_batches(spark, f"{out_dir}/high_marks", _HIGH_MARKS, before=batch_id)
+        high_marks = _mark_log(spark, out_dir, "high_marks", _HIGH_MARKS)
+        job_log = sinks.UpsertLog(spark, f"{out_dir}/job_log", _JOB_STATE, ["id"], COMPACT_EVERY)
+        marks = high_marks.current(before=batch_id)
         prior_high = marks.select(F.max("high_ts")).scalar()
         marked = running_max(batch, "seq", "ts", "_high", inclusive=False)
         watermark = F.greatest(F.col("_high"), prior_high) - F.expr(f"INTERVAL {late_after}")
@@ -351,17 +372,16 @@ def _lifecycle_batch(spark: SparkSession, jobs: DataFrame, technicians: DataFram
         late = F.coalesce(F.col("ts") < F.col("watermark_ts"), F.lit(False))
         sinks.write_batch(marked.where(late).select("seq", "job_id", "action", "ts", "watermark_ts"),
                           f"{out_dir}/late", batch_id)
-        high = marked.select(F.greatest(F.max("ts"), prior_high).alias("high_ts"))
-        sinks.write_batch(high.where(F.col("high_ts").isNotNull()), f"{out_dir}/high_marks", batch_id)
+        high = marked.select(F.lit(0).alias("_k"), F.greatest(F.max("ts"), prior_high).alias("high_ts"))
+        high_marks.write(high.where(F.col("high_ts").isNotNull()), batch_id)
         on_time = marked.where(~late).select(*SCHEMAS["commands"].fieldNames())
         touched = on_time.where(F.col("job_id").isNotNull()).select(F.col("job_id").alias("id")).distinct()
-        earlier = sinks.latest_by_key(
-            sinks.read_batches(spark, f"{out_dir}/job_log", _JOB_STATE, before=batch_id), ["id"])
+        earlier = job_log.current(before=batch_id)
         current = (jobs.join(earlier.select("id"), "id", "left_anti").unionByName(earlier)
                    .join(touched, "id", "left_semi"))
         final, outcomes = lifecycle.replay(current, technicians, on_time)
         sinks.write_batch(outcomes.drop("ts"), f"{out_dir}/outcomes", batch_id)
-        sinks.write_batch(final, f"{out_dir}/job_log", batch_id)
+        job_log.write(final, batch_id)
     return process
 
 
@@ -388,7 +408,7 @@ def start_stream_lifecycle(spark: SparkSession, tables_dir: str, out_dir: str,
 
 
 def read_stream_lifecycle(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    log = sinks.latest_by_key(sinks.read_batches(spark, f"{out_dir}/job_log", _JOB_STATE), ["id"])
+    log = sinks.UpsertLog(spark, f"{out_dir}/job_log", _JOB_STATE, ["id"], COMPACT_EVERY).current()
     jobs = read_table(spark, tables_dir, "jobs")
     return jobs.join(log.select("id"), "id", "left_anti").unionByName(log)
 
@@ -400,7 +420,7 @@ def read_stream_lifecycle_late(spark: SparkSession, out_dir: str) -> DataFrame:
 _NEAR_STATE = T.StructType([T.StructField("job_id", T.LongType()), T.StructField("status", T.StringType()),
                             T.StructField("time_window_start", T.TimestampType()),
                             T.StructField("alerted", T.BooleanType())])
-_CLOCK_MARKS = T.StructType([T.StructField("clock", T.TimestampType())])
+_CLOCK_MARKS = T.StructType([T.StructField("_k", T.IntegerType()), T.StructField("clock", T.TimestampType())])
 ALERT_ROWS = T.StructType([T.StructField("job_id", T.LongType()), T.StructField("alert_seq", T.LongType()),
                            T.StructField("time_window_start", T.TimestampType())])
 _BEFORE_ALL = -(2 ** 63)
@@ -450,10 +470,11 @@ def near_miss_alerts(rows: DataFrame, waiting: DataFrame, done: DataFrame, prior
 def _near_miss_batch(spark: SparkSession, out_dir: str, minutes: int):
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("seq", "ts", F.col("id").alias("job_id"), "status", "time_window_start")
-        marks = sinks.read_batches(spark, f"{out_dir}/clock_marks", _CLOCK_MARKS, before=batch_id)
+        clock_marks = _mark_log(spark, out_dir, "clock_marks", _CLOCK_MARKS)
+        job_state = sinks.UpsertLog(spark, f"{out_dir}/job_state", _NEAR_STATE, ["job_id"], COMPACT_EVERY)
+        marks = clock_marks.current(before=batch_id)
         prior_clock = marks.select(F.max("clock")).scalar()
-        state = sinks.latest_by_key(
-            sinks.read_batches(spark, f"{out_dir}/job_state", _NEAR_STATE, before=batch_id), ["job_id"])
+        state = job_state.current(before=batch_id)
         done = state.where(F.col("alerted"))
         waiting = state.where(~F.col("alerted")).drop("alerted")
         alerts = near_miss_alerts(rows, waiting, done, prior_clock, minutes)
@@ -475,9 +496,9 @@ def _near_miss_batch(spark: SparkSession, out_dir: str, minutes: int):
             F.when(has_row, F.col("time_window_start")).otherwise(F.col("_old_start"))
             .alias("time_window_start"),
             (F.coalesce("_now", F.lit(False)) | F.coalesce("_old_alerted", F.lit(False))).alias("alerted")))
-        sinks.write_batch(touched, f"{out_dir}/job_state", batch_id)
-        clock = batch.select(F.greatest(F.max("ts"), prior_clock).alias("clock"))
-        sinks.write_batch(clock.where(F.col("clock").isNotNull()), f"{out_dir}/clock_marks", batch_id)
+        job_state.write(touched, batch_id)
+        clock = batch.select(F.lit(0).alias("_k"), F.greatest(F.max("ts"), prior_clock).alias("clock"))
+        clock_marks.write(clock.where(F.col("clock").isNotNull()), batch_id)
     return process
 
 

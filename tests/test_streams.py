@@ -189,3 +189,28 @@ def test_near_miss_stream_equals_sequential_model(spark):
     single = out_dir()
     run(streams.start_stream_near_miss, spark, tables_dir(SF), single)
     assert_same(spark_rows(streams.read_stream_near_miss(spark, single)), expected)
+
+
+@pytest.mark.parametrize("case", ["lifecycle", "selections", "merge"])
+def test_compacted_logs_give_the_same_result(spark, monkeypatch, case):
+    monkeypatch.setattr(streams, "COMPACT_EVERY", 2)
+    start, read, batch, log = CASES[case]
+    folder = split_folder(spark, tables_dir(SF), log, 7)
+    out = out_dir()
+    run(start, spark, folder, out, max_files_per_trigger=1)
+    assert os.path.isdir(next(p for p in [os.path.join(out, d) for d in os.listdir(out)]
+                              if p.endswith("_compacted")))
+    assert_same(spark_rows(read(spark, folder, out)), spark_rows(batch(spark, folder)))
+
+
+def test_compacted_near_miss_state(spark, monkeypatch):
+    from conftest import rows_of
+
+    monkeypatch.setattr(streams, "COMPACT_EVERY", 2)
+    folder = split_folder(spark, tables_dir(SF), "job_changes", 5)
+    out = out_dir()
+    run(streams.start_stream_near_miss, spark, folder, out, max_files_per_trigger=1)
+    feed = read_table(spark, folder, "job_changes").select(
+        "seq", "ts", "id", "status", "time_window_start").collect()
+    expected = rows_of(near_miss_model([tuple(r) for r in feed]))
+    assert_same(spark_rows(streams.read_stream_near_miss(spark, out)), expected)
