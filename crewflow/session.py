@@ -14,7 +14,10 @@ from datetime import datetime, timezone
 from pyspark.sql import SparkSession
 
 # Settings every crewflow session wants: UTC, adaptive execution with skew
-# handling, no web UI, Arrow transfer for the few pandas functions.
+# handling and runtime broadcast of small join sides, no web UI, Arrow
+# transfer for the few pandas functions, and a RocksDB state store so that
+# stream state (such as the seqs seen for de-duplication) lives on local
+# disk rather than on the executor heap.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -22,6 +25,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
