@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crewflow.operators.ordering import neighbour_in_group
+
 
 DATA_COLUMNS = ["customer_name", "location", "required_skill", "status",
                 "assigned_technician_id", "time_window_start"]
@@ -76,16 +78,16 @@ def invalid_transitions(jobs: DataFrame, changes: DataFrame) -> DataFrame:
 
     Per id, changes are ordered by ``(ts, seq)``; the first one moves from the
     snapshot status (null for a new id). A change that keeps the status is
-    never invalid. The window is partitioned by job id: one job's changes are
-    sorted in one task, which spills to disk if a job has very many.
+    never invalid. The previous change comes from ``neighbour_in_group``,
+    which orders the whole feed by (id, ts, seq) across range partitions, so
+    a job with a large share of all changes is not sorted in one task.
     """
-    feed = changes.select("seq", "ts", "id", "status").distinct()
-    order = Window.partitionBy("id").orderBy("ts", "seq")
+    feed = (changes.select("seq", "ts", "id", "status").distinct()
+            .withColumn("_this", F.struct("seq", "status")))
     snap = jobs.select("id", F.col("status").alias("_snap_status"))
-    ordered = (feed.withColumn("_prev", F.lag("status").over(order))
-               .withColumn("_first", F.row_number().over(order) == 1)
+    ordered = (neighbour_in_group(feed, ["id"], ["ts", "seq"], "_this", "_prev")
                .join(snap, "id", "left"))
-    prev = F.when(F.col("_first"), F.col("_snap_status")).otherwise(F.col("_prev"))
+    prev = F.when(F.col("_prev").isNull(), F.col("_snap_status")).otherwise(F.col("_prev.status"))
     return (ordered.select("seq", "id", prev.alias("from_status"), F.col("status").alias("to_status"))
             .where(~F.col("from_status").eqNullSafe(F.col("to_status"))
                    & ~_allowed(F.col("from_status"), F.col("to_status"))))

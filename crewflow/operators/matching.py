@@ -16,10 +16,11 @@ are split by the skew-join rule.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewflow.functions import columns as C
+from crewflow.operators.ordering import running_min_in_group
 
 
 def technician_skills(technicians: DataFrame) -> DataFrame:
@@ -196,13 +197,13 @@ def _record_holders(technicians: DataFrame) -> DataFrame:
 
     The winner of a skill at time ``s`` is the last such holder created before
     ``s``. Typically a handful per skill, so joining requests to them stays
-    small.
+    small. The running minimum per skill is taken over a global range order,
+    so a skill held by a large share of technicians spans many tasks.
     """
     holders = holder_timeline(technicians)
-    earlier = (Window.partitionBy("skill").orderBy("created_seq", "technician_id")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    return (holders.withColumn("_prev_min", F.min("technician_id").over(earlier))
-            .where(F.col("_prev_min").isNull() | (F.col("technician_id") < F.col("_prev_min")))
+    scanned = running_min_in_group(holders, ["skill"], ["created_seq", "technician_id"],
+                                   "technician_id", "_prev_min")
+    return (scanned.where(F.col("_prev_min").isNull() | (F.col("technician_id") < F.col("_prev_min")))
             .drop("_prev_min"))
 
 

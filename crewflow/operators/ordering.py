@@ -103,3 +103,60 @@ def first_at_or_above(records: DataFrame, value_col: str, payload_col: str,
     found = (scanned.where(F.col("_kind") == 1)
              .select("_probe_id", F.negative(F.col("_best")).alias(out_col)))
     return keyed.join(found, "_probe_id").drop("_probe_id")
+
+
+# --- scans within groups, over a global range order --------------------------
+#
+# A window partitioned by a group key sorts each group in one task, so a
+# group holding a third of the rows becomes a third of the job in one task.
+# Range-partitioning on (group, order...) instead lets a hot group span many
+# partitions. Within a partition the window runs on (partition, group); what
+# a group carries across partition boundaries comes from a table with one
+# row per (partition, group) that appears there, which stays small because a
+# group that spans many partitions contributes one row to each.
+
+def _grouped_partitions(df: DataFrame, group_cols: list[str], order_cols: list[str],
+                        partitions: int | None) -> DataFrame:
+    return _ordered_partitions(df, [*group_cols, *order_cols], partitions, with_row_number=False)
+
+
+def neighbour_in_group(df: DataFrame, group_cols: list[str], order_cols: list[str],
+                       value_col: str, out_col: str, following: bool = False,
+                       partitions: int | None = None) -> DataFrame:
+    """Add ``out_col`` = ``value_col`` of the previous row in the group (``lag``).
+
+    With ``following``, of the next row instead (``lead``). The order within
+    each group should be total. Rows without such a neighbour get null.
+    """
+    parts = _grouped_partitions(df, group_cols, order_cols, partitions)
+    within = Window.partitionBy(_PART, *group_cols).orderBy(*order_cols)
+    shift = F.lead if following else F.lag
+    local = (parts.withColumn("_local", shift(value_col).over(within))
+             .withColumn("_at_edge", shift(F.lit(1)).over(within).isNull()))
+    # The group's row nearest to each partition edge: its first row in the
+    # partition (what the previous partition leads into) or its last row
+    # (what the next partition lags from).
+    edge = F.min if following else F.max
+    edges = (parts.groupBy(_PART, *group_cols)
+             .agg(edge(F.struct(*order_cols, F.col(value_col).alias("_v"))).alias("_edge"))
+             .select(_PART, *group_cols, F.col("_edge._v").alias("_edge_v")))
+    across = Window.partitionBy(*group_cols).orderBy(_PART)
+    carried = edges.select(_PART, *group_cols, shift("_edge_v").over(across).alias("_carried"))
+    return (local.join(carried, [_PART, *group_cols], "left")
+            .withColumn(out_col, F.when(F.col("_at_edge"), F.col("_carried")).otherwise(F.col("_local")))
+            .drop(_PART, "_local", "_at_edge", "_carried"))
+
+
+def running_min_in_group(df: DataFrame, group_cols: list[str], order_cols: list[str],
+                         value_col: str, out_col: str, partitions: int | None = None) -> DataFrame:
+    """Add ``out_col`` = min of ``value_col`` over earlier rows of the same group."""
+    parts = _grouped_partitions(df, group_cols, order_cols, partitions)
+    earlier = (Window.partitionBy(_PART, *group_cols).orderBy(*order_cols)
+               .rowsBetween(Window.unboundedPreceding, -1))
+    local = parts.withColumn("_local", F.min(value_col).over(earlier))
+    mins = parts.groupBy(_PART, *group_cols).agg(F.min(value_col).alias("_part_min"))
+    before = Window.partitionBy(*group_cols).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    carried = mins.select(_PART, *group_cols, F.min("_part_min").over(before).alias("_carried"))
+    return (local.join(carried, [_PART, *group_cols], "left")
+            .withColumn(out_col, F.least("_local", "_carried"))
+            .drop(_PART, "_local", "_carried"))

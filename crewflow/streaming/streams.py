@@ -24,7 +24,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -32,7 +32,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from crewflow.functions import columns as C
 from crewflow.operators import changes, intake, lifecycle, matching
-from crewflow.operators.ordering import first_at_or_above, global_rank, running_max
+from crewflow.operators.ordering import first_at_or_above, global_rank, neighbour_in_group, running_max
 from crewflow.session import ship_package
 from crewflow.sources.tables import SCHEMAS, read_stream, read_table
 from crewflow.streaming import sinks
@@ -445,9 +445,8 @@ def near_miss_alerts(rows: DataFrame, waiting: DataFrame, done: DataFrame, prior
     clocked = running_max(rows, "seq", "ts", "_c", inclusive=True).withColumn(
         "clock", F.greatest(F.col("_c"), prior_clock)).drop("_c")
     clocked = clocked.checkpoint(eager=True)
-    per_job = Window.partitionBy("job_id").orderBy("seq")
-    own = clocked.select("job_id", F.col("seq").alias("start_seq"),
-                         F.lead("seq").over(per_job).alias("end_seq"), "status", "time_window_start")
+    own = (neighbour_in_group(clocked, ["job_id"], ["seq"], "seq", "end_seq", following=True)
+           .select("job_id", F.col("seq").alias("start_seq"), "end_seq", "status", "time_window_start"))
     firsts = clocked.groupBy("job_id").agg(F.min("seq").alias("end_seq"))
     carried = (waiting.join(firsts, "job_id", "left")
                .select("job_id", F.lit(_BEFORE_ALL).alias("start_seq"), "end_seq", "status",
