@@ -108,55 +108,50 @@ def current_selections(toggles: DataFrame) -> DataFrame:
 def user_visible_jobs(toggles: DataFrame, jobs: DataFrame, technicians: DataFrame) -> DataFrame:
     """``(user_id, visible_jobs)``: how many jobs each dispatcher's selection shows.
 
-    Jobs are first reduced to counts per (location, required_skill,
-    technician name). Each user is joined to those counts through one facet
-    they restrict (regions first, then job types, then names) and the other
-    facets are tested against the user's selection arrays; users without any
-    restriction see every job. No user is ever paired with every job.
+    Jobs are first reduced to counts per cell (location, required_skill,
+    technician name). Each user reaches the cells through one facet they
+    restrict: the one whose selected values cover the fewest cells, found
+    from per-value cell counts. The user's other facets are then tested
+    against their selection arrays. Users without any restriction see every
+    job. No user is paired with every job, and a user who also selected a
+    rare value never expands through a common one.
     """
     chosen = (selected_items(toggles).where(F.col("selected") & F.col("facet").isin(*FACETS))
-              .groupBy("user_id")
-              .agg(*[F.collect_set(F.when(F.col("facet") == f, F.col("item"))).alias(f)
-                     for f in FACETS]))
-    users = (toggles.select("user_id").distinct()
-             .join(chosen, "user_id", "left")
-             .select("user_id", *[F.coalesce(F.col(f), F.array().cast("array<string>")).alias(f)
-                                  for f in FACETS]))
+              .select("user_id", "facet", "item"))
+    arrays = (chosen.groupBy("user_id")
+              .agg(*[F.collect_set(F.when(F.col("facet") == f, F.col("item"))).alias(f) for f in FACETS]))
     names = technicians.select(F.col("id").alias("assigned_technician_id"),
                                F.col("name").alias("_tech_name"))
     cells = (jobs.join(names, "assigned_technician_id", "left")
              .groupBy("location", "required_skill", "_tech_name")
              .agg(F.count(F.lit(1)).alias("_jobs")))
-    total = jobs.select(F.count(F.lit(1))).scalar()
-
-    def restricted(f):
-        return F.size(F.col(f)) > 0
-
-    def passes(f, value):
-        return ~restricted(f) | F.coalesce(F.array_contains(F.col(f), F.col(value)), F.lit(False))
-
-    driver = (F.when(restricted(REGION), F.lit(REGION))
-              .when(restricted(JOB_TYPE), F.lit(JOB_TYPE))
-              .when(restricted(TECHNICIAN), F.lit(TECHNICIAN)))
-    keyed = users.withColumn("_driver", driver)
-    free = keyed.where(F.col("_driver").isNull()).select("user_id", total.alias("visible_jobs"))
-    probes = (keyed.where(F.col("_driver").isNotNull())
-              .withColumn("_key", F.explode(
-                  F.when(F.col("_driver") == REGION, F.col(REGION))
-                  .when(F.col("_driver") == JOB_TYPE, F.col(JOB_TYPE))
-                  .otherwise(F.col(TECHNICIAN)))))
-    exploded_cells = cells.select(
+    by_value = cells.select(
         F.inline(F.array(
-            F.struct(F.lit(REGION).alias("_driver"), F.col("location").alias("_key")),
-            F.struct(F.lit(JOB_TYPE).alias("_driver"), F.col("required_skill").alias("_key")),
-            F.struct(F.lit(TECHNICIAN).alias("_driver"), F.col("_tech_name").alias("_key")))),
-        "location", "required_skill", "_tech_name", "_jobs").where(F.col("_key").isNotNull())
-    matched = (probes.join(exploded_cells, ["_driver", "_key"])
+            F.struct(F.lit(REGION).alias("facet"), F.col("location").alias("item")),
+            F.struct(F.lit(JOB_TYPE).alias("facet"), F.col("required_skill").alias("item")),
+            F.struct(F.lit(TECHNICIAN).alias("facet"), F.col("_tech_name").alias("item")))),
+        "location", "required_skill", "_tech_name", "_jobs").where(F.col("item").isNotNull())
+    value_cells = by_value.groupBy("facet", "item").agg(F.count(F.lit(1)).alias("_cells"))
+    facet_sizes = (chosen.join(value_cells, ["facet", "item"], "left")
+                   .groupBy("user_id", "facet")
+                   .agg(F.sum(F.coalesce("_cells", F.lit(0))).alias("_size")))
+    driver = (facet_sizes.groupBy("user_id")
+              .agg(F.min(F.struct("_size", "facet")).alias("_d"))
+              .select("user_id", F.col("_d.facet").alias("facet")))
+    probes = chosen.join(driver, ["user_id", "facet"])
+
+    def passes(f: str, value: str):
+        return (F.size(F.col(f)) == 0) | F.coalesce(F.array_contains(F.col(f), F.col(value)), F.lit(False))
+
+    matched = (probes.join(by_value, ["facet", "item"]).join(arrays, "user_id")
                .where(passes(REGION, "location") & passes(JOB_TYPE, "required_skill")
                       & passes(TECHNICIAN, "_tech_name"))
-               .groupBy("user_id").agg(F.sum("_jobs").alias("visible_jobs")))
-    restricted_users = (probes.select("user_id").distinct()
-                        .join(matched, "user_id", "left")
-                        .select("user_id", F.coalesce("visible_jobs", F.lit(0)).cast("long")
-                                .alias("visible_jobs")))
-    return free.unionByName(restricted_users)
+               .groupBy("user_id").agg(F.sum("_jobs").alias("_visible")))
+    total = jobs.select(F.count(F.lit(1))).scalar()
+    restricted = driver.select("user_id", F.lit(True).alias("_restricted"))
+    return (toggles.select("user_id").distinct()
+            .join(restricted, "user_id", "left")
+            .join(matched, "user_id", "left")
+            .select("user_id",
+                    F.when(F.col("_restricted").isNull(), total)
+                    .otherwise(F.coalesce("_visible", F.lit(0))).cast("long").alias("visible_jobs")))
