@@ -90,9 +90,9 @@ def ship_package(spark: SparkSession) -> None:
     """Make ``crewflow`` importable by Python workers, once per session.
 
     Only jobs that run Python on the executors (the pandas state function of
-    the assign-outcome stream) need it. The package is zipped on the driver
-    and handed to ``SparkContext.addPyFile``, which serves it to every
-    executor, including ones that join later.
+    the assign-outcome stream) need it. On a cluster the package is expected
+    to be installed on the nodes or passed with ``--py-files``; in local mode
+    it is zipped next to the driver and handed to ``SparkContext.addPyFile``.
     """
     import shutil
     from pathlib import Path
@@ -100,7 +100,7 @@ def ship_package(spark: SparkSession) -> None:
     import crewflow
 
     sc = spark.sparkContext
-    if getattr(sc, "_crewflow_shipped", False):
+    if getattr(sc, "_crewflow_shipped", False) or not _is_local(spark):
         return
     package = Path(crewflow.__file__).resolve().parent
     staging = tempfile.mkdtemp(prefix="crewflow-pyfiles-")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
 from conftest import CLOCK, frame
 from crewflow.functions import columns as C
 from crewflow.sources import payloads
@@ -49,3 +51,47 @@ def test_captured_bodies_load_and_broken_ones_are_quarantined(spark):
     assert broken == {3: "unparsable_body", 4: "not_ok_status", 5: "null_body", 6: "not_an_array"}
     techs = [tuple(r) for r in payloads.captured_technicians(df).collect()]
     assert techs == [(7, 0, 4, "Ana", None, "")]
+
+
+def brute_force_captures(rows, endpoint, fields):
+    """Parse each recorded body with Python's json module and apply the loading rules."""
+    out, broken = [], set()
+    for capture_id, _, ep, status, body in rows:
+        if ep != endpoint:
+            continue
+        try:
+            doc = json.loads(body) if body is not None else None
+        except ValueError:
+            doc = None
+        if status != 200 or not isinstance(doc, list):
+            broken.add(capture_id)
+            continue
+        for position, element in enumerate(doc):
+            if not isinstance(element, dict):
+                continue
+            values = []
+            for key, kind in fields:
+                v = element.get(key)
+                if kind == "BIGINT":
+                    ok = isinstance(v, int) and not isinstance(v, bool) and -2**63 <= v < 2**63
+                else:
+                    ok = isinstance(v, str)
+                values.append(v if ok else None)
+            out.append((capture_id, position, *values))
+    return out, broken
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])
+def test_loaders_match_python_json_on_recorded_bodies(spark, folder):
+    from conftest import rows_of, spark_rows, tables_dir
+    from crewflow.sources.tables import read_table
+
+    captures = read_table(spark, tables_dir(folder), "api_captures")
+    rows = [tuple(r) for r in captures.collect()]
+    for endpoint, fields, load in ((payloads.JOBS_ENDPOINT, payloads.JOB_FIELDS, payloads.captured_jobs),
+                                   (payloads.TECHNICIANS_ENDPOINT, payloads.TECHNICIAN_FIELDS,
+                                    payloads.captured_technicians)):
+        want, broken = brute_force_captures(rows, endpoint, fields)
+        assert spark_rows(load(captures)) == rows_of(want)
+        got_broken = {r.capture_id for r in payloads.broken_captures(captures, endpoint).collect()}
+        assert got_broken == broken
