@@ -278,8 +278,11 @@ def replay_outcomes(jobs: DataFrame, technicians: DataFrame, commands: DataFrame
         classified = classify_commands(jobs, technicians, commands)
     if timeline is None:
         timeline = status_timeline(classified)
-    rows = classified.join(timeline.select(*_TIMELINE_COLUMNS), "job_id", "left")
-    before = _status_before(F.col("seq"))
+    # Status-before and code are their own columns: each is used several
+    # times below, and as separate projections they are computed once a row.
+    rows = (classified.join(timeline.select(*_TIMELINE_COLUMNS), "job_id", "left")
+            .withColumn("_before", _status_before(F.col("seq"))))
+    before = F.col("_before")
     a = F.col("action")
     accepted_from = (F.when(a == C.ASSIGN, before == C.PENDING)
                      .when(a == C.MANUAL_ASSIGN, before == C.PENDING)
@@ -296,13 +299,15 @@ def replay_outcomes(jobs: DataFrame, technicians: DataFrame, commands: DataFrame
             .when(~F.coalesce(accepted_from, F.lit(False)), F.lit(400))
             .when(~found_target, F.lit(404))
             .otherwise(F.lit(200)))
+    rows = rows.withColumn("_code", code.cast("int"))
+    code = F.col("_code")
     tech_after = (F.when(a == C.CANCEL, F.lit(None).cast("long"))
                   .when(a.isin(C.ASSIGN, C.MANUAL_ASSIGN, C.REASSIGN), F.col("_to_tech"))
                   .when(a == C.START, F.col("_tech_assigned_end"))
                   .when(a == C.COMPLETE,
                         F.when(F.col("_s0") == _S_IN_PROGRESS, F.col("_tech0"))
                         .otherwise(F.col("_tech_assigned_end"))))
-    return rows.select("seq", "job_id", "action", code.cast("int").alias("code"),
+    return rows.select("seq", "job_id", "action", code.alias("code"),
                        F.when(code == 200, tech_after).alias("technician_id"), "ts")
 
 
