@@ -135,10 +135,10 @@ def user_visible_jobs(toggles: DataFrame, jobs: DataFrame, technicians: DataFram
     facet_sizes = (chosen.join(value_cells, ["facet", "item"], "left")
                    .groupBy("user_id", "facet")
                    .agg(F.sum(F.coalesce("_cells", F.lit(0))).alias("_size")))
-    driver = (facet_sizes.groupBy("user_id")
+    narrowest = (facet_sizes.groupBy("user_id")
               .agg(F.min(F.struct("_size", "facet")).alias("_d"))
               .select("user_id", F.col("_d.facet").alias("facet")))
-    probes = chosen.join(driver, ["user_id", "facet"])
+    probes = chosen.join(narrowest, ["user_id", "facet"])
 
     def passes(f: str, value: str):
         return (F.size(F.col(f)) == 0) | F.coalesce(F.array_contains(F.col(f), F.col(value)), F.lit(False))
@@ -148,7 +148,7 @@ def user_visible_jobs(toggles: DataFrame, jobs: DataFrame, technicians: DataFram
                       & passes(TECHNICIAN, "_tech_name"))
                .groupBy("user_id").agg(F.sum("_jobs").alias("_visible")))
     total = jobs.select(F.count(F.lit(1))).scalar()
-    restricted = driver.select("user_id", F.lit(True).alias("_restricted"))
+    restricted = narrowest.select("user_id", F.lit(True).alias("_restricted"))
     return (toggles.select("user_id").distinct()
             .join(restricted, "user_id", "left")
             .join(matched, "user_id", "left")

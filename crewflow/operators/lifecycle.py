@@ -24,7 +24,7 @@ A job's status only moves forward along pending -> assigned -> in_progress
 -> completed, with cancelled reachable from the first three, so a job
 changes status at most three times. Each change is the *first* command,
 after the previous change, that is a valid move out of the current status.
-So the replay is three rounds of "lowest seq per job among applicable
+So the replay is three passes of "lowest seq per job among applicable
 commands after a threshold", each a join with a per-job threshold followed
 by a partial ``min`` aggregate. No job's history is ever gathered into one
 task or one array, which matters because one job may draw a large share of

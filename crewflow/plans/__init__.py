@@ -16,12 +16,12 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def job_sql(name: str) -> str:
     """The SQL statement of job ``name``, from ``crewflow/plans/<name>.sql``."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 
 
-def sql_names() -> list[str]:
+def sql_job_names() -> list[str]:
     """Names of the jobs that have a SQL statement."""
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir()
                   if p.name.endswith(".sql"))

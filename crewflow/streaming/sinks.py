@@ -100,7 +100,7 @@ class UpsertLog:
         return latest_by_key(base.unionByName(recent), self.keys)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        """Upsert one batch's rows, compacting when the batch count comes round."""
+        """Upsert one batch's rows, compacting every ``compact_every`` batches."""
         write_batch(df, self.root, batch_id)
         if self.compact_every and (int(batch_id) + 1) % self.compact_every == 0:
             self.compact(batch_id)
