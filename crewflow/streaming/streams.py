@@ -210,25 +210,48 @@ _CLICK_COUNTS = T.StructType([T.StructField("user_id", T.LongType()), T.StructFi
                               T.StructField("last_seq", T.LongType())])
 
 
+_SELECTIONS = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("facet", T.StringType()),
+                            T.StructField("items", T.ArrayType(T.StringType()))])
+
+
+def _selections_from_counts(counts: DataFrame) -> DataFrame:
+    kept = F.when(F.col("clicks") % 2 == 1, F.struct("last_seq", "item"))
+    return (counts.groupBy("user_id", "facet")
+            .agg(F.array_sort(F.collect_list(kept)).alias("_picked"))
+            .select("user_id", "facet", F.transform("_picked", lambda s: s["item"]).alias("items")))
+
+
+def _selections_batch(counts_log: sinks.UpsertLog, selections_log: sinks.UpsertLog):
+    def process(batch: DataFrame, batch_id: int) -> None:
+        counts_log.write(batch, batch_id)
+        touched = batch.select("user_id", "facet").distinct()
+        counts = counts_log.current(before=batch_id + 1).join(touched, ["user_id", "facet"], "left_semi")
+        selections_log.write(_selections_from_counts(counts), batch_id)
+    return process
+
+
 def start_stream_current_selections(spark: SparkSession, tables_dir: str, out_dir: str,
                                     trigger: dict | None = None,
                                     max_files_per_trigger: int | None = None,
                                     redelivery_window: str | None = None) -> StreamingQuery:
-    """Click counts per (user, facet, item), upserted each micro-batch."""
+    """Keep each dispatcher's selection per facet as an upserted table.
+
+    A streaming aggregate keeps the click count and last click per (user,
+    facet, item); each micro-batch upserts the changed counts, then rebuilds
+    and upserts the selections of just the (user, facet) pairs it touched.
+    """
     clicks = _deduped(read_stream(spark, tables_dir, "toggles", max_files_per_trigger),
                       redelivery_window).where(F.col("item").isNotNull())
     counts = (clicks.groupBy("user_id", "facet", "item")
               .agg(F.count(F.lit(1)).alias("clicks"), F.max("seq").alias("last_seq")))
-    log = _log(spark, out_dir, "click_counts", _CLICK_COUNTS, ["user_id", "facet", "item"])
-    return _upsert_query(counts, log, out_dir, trigger)
+    counts_log = _log(spark, out_dir, "click_counts", _CLICK_COUNTS, ["user_id", "facet", "item"])
+    selections_log = _log(spark, out_dir, "selections", _SELECTIONS, ["user_id", "facet"])
+    return (_writer(counts, out_dir, trigger).outputMode("update")
+            .foreachBatch(_selections_batch(counts_log, selections_log)).start())
 
 
 def read_stream_current_selections(spark: SparkSession, out_dir: str) -> DataFrame:
-    counts = _current(spark, out_dir, "click_counts", _CLICK_COUNTS, ["user_id", "facet", "item"])
-    kept = F.when(F.col("clicks") % 2 == 1, F.struct("last_seq", "item"))
-    return (counts.groupBy("user_id", "facet")
-            .agg(F.array_sort(F.collect_list(kept)).alias("_picked"))
-            .select("user_id", "facet", F.transform("_picked", lambda s: s["item"]).alias("items")))
+    return _current(spark, out_dir, "selections", _SELECTIONS, ["user_id", "facet"])
 
 
 _LATEST_PINGS = T.StructType([T.StructField("technician_id", T.LongType()),
