@@ -48,6 +48,21 @@ def _deduped(stream: DataFrame, redelivery_window: str | None) -> DataFrame:
     return stream.dropDuplicates(["seq"])
 
 
+def _persisted(process):
+    """Run a ``foreachBatch`` function with its micro-batch cached.
+
+    The batch feeds several writes; caching it keeps the source files from
+    being read once per write. The cache is dropped when the batch is done.
+    """
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            process(batch, batch_id)
+        finally:
+            batch.unpersist()
+    return run
+
+
 def _drain(query: StreamingQuery) -> StreamingQuery:
     query.awaitTermination()
     return query
@@ -247,7 +262,7 @@ def start_stream_current_selections(spark: SparkSession, tables_dir: str, out_di
     counts_log = _log(spark, out_dir, "click_counts", _CLICK_COUNTS, ["user_id", "facet", "item"])
     selections_log = _log(spark, out_dir, "selections", _SELECTIONS, ["user_id", "facet"])
     return (_writer(counts, out_dir, trigger).outputMode("update")
-            .foreachBatch(_selections_batch(counts_log, selections_log)).start())
+            .foreachBatch(_persisted(_selections_batch(counts_log, selections_log))).start())
 
 
 def read_stream_current_selections(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -368,7 +383,7 @@ def start_stream_job_intake(spark: SparkSession, tables_dir: str, out_dir: str,
     calls = read_stream(spark, tables_dir, "job_requests", max_files_per_trigger)
     jobs = read_table(spark, tables_dir, "jobs")
     return (_writer(calls, out_dir, trigger)
-            .foreachBatch(_intake_batch(spark, jobs, out_dir)).start())
+            .foreachBatch(_persisted(_intake_batch(spark, jobs, out_dir))).start())
 
 
 def read_stream_job_intake(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -427,7 +442,7 @@ def start_stream_lifecycle(spark: SparkSession, tables_dir: str, out_dir: str,
     jobs = read_table(spark, tables_dir, "jobs")
     technicians = read_table(spark, tables_dir, "technicians")
     return (_writer(commands, out_dir, trigger)
-            .foreachBatch(_lifecycle_batch(spark, jobs, technicians, out_dir, late_after)).start())
+            .foreachBatch(_persisted(_lifecycle_batch(spark, jobs, technicians, out_dir, late_after))).start())
 
 
 def read_stream_lifecycle(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
@@ -537,7 +552,7 @@ def start_stream_near_miss(spark: SparkSession, tables_dir: str, out_dir: str,
     feed = _deduped(read_stream(spark, tables_dir, "job_changes", max_files_per_trigger),
                     redelivery_window)
     return (_writer(feed, out_dir, trigger)
-            .foreachBatch(_near_miss_batch(spark, out_dir, minutes)).start())
+            .foreachBatch(_persisted(_near_miss_batch(spark, out_dir, minutes))).start())
 
 
 def read_stream_near_miss(spark: SparkSession, out_dir: str) -> DataFrame:
