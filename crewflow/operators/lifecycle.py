@@ -416,3 +416,12 @@ def replay_daily_outcomes(outcomes: DataFrame) -> DataFrame:
     """Replay outcomes per UTC day of the command's ts and response code."""
     return (outcomes.groupBy(C.utc_date("ts").alias("day"), "code")
             .agg(F.count(F.lit(1)).alias("commands")))
+
+
+def technician_utilisation_daily(outcomes: DataFrame) -> DataFrame:
+    """Accepted starts and completions per technician and UTC day of the command."""
+    done = outcomes.where((F.col("code") == 200) & F.col("technician_id").isNotNull()
+                          & F.col("action").isin(C.START, C.COMPLETE))
+    return (done.groupBy("technician_id", C.utc_date("ts").alias("day"))
+            .agg(F.count(F.when(F.col("action") == C.START, F.lit(1))).alias("started"),
+                 F.count(F.when(F.col("action") == C.COMPLETE, F.lit(1))).alias("completed")))

@@ -111,3 +111,9 @@ def replay_daily_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay response codes per UTC day, to watch rejection rates over time."""
     _, outcomes = _replayed(spark, tables_dir)
     return lifecycle.replay_daily_outcomes(outcomes)
+
+
+def technician_utilisation_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Jobs each technician started and completed per UTC day in the replay."""
+    _, outcomes = _replayed(spark, tables_dir)
+    return lifecycle.technician_utilisation_daily(outcomes)

@@ -84,4 +84,5 @@ JOBS: dict[str, Job] = {
     "skill_token_variants": dispatch.skill_token_variants,
     "technician_job_counts": board.technician_job_counts,
     "replay_daily_outcomes": lifecycle.replay_daily_outcomes,
+    "technician_utilisation_daily": lifecycle.technician_utilisation_daily,
 }
