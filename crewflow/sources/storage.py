@@ -24,7 +24,7 @@ def write_version(df: DataFrame, folder: str, partitions: int | None = None) ->
 
 
 def write_report(df: DataFrame, folder: str) -> DataFrame:
-    """Write a report or quarantine table; same contract as ``write_version``."""
+    """Write a report or quarantine table; it behaves like ``write_version``."""
     return write_version(df, folder)
 
 
