@@ -128,29 +128,30 @@ def _grant(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Ite
 
     The job's calls arrive in chunks; only the best candidate so far is held,
     so a job retried many times in one micro-batch never sits in memory
-    whole. The state remembers the seq that got 200.
+    whole, and each chunk is answered with vectorised pandas operations.
+    The state remembers the seq that got 200.
     """
     granted = state.exists
     job_id = key[0]
     candidate, winner = None, None
 
-    def rejected(seqs) -> pd.DataFrame:
-        return pd.DataFrame({"seq": list(seqs), "job_id": job_id, "code": 400,
+    def rejected(seqs: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame({"seq": seqs.to_numpy(), "job_id": job_id, "code": 400,
                              "detail": C.NOT_ASSIGNABLE, "technician_id": None})
 
     for chunk in chunks:
-        seqs = chunk["seq"].tolist()
+        seqs = chunk["seq"]
         winner = int(chunk["_winner"].iloc[0])
         if granted:
             yield rejected(seqs)
             continue
-        low = min(seqs)
-        others = [s for s in seqs if s != low]
+        low = int(seqs.min())
+        others = seqs[seqs != low]
         if candidate is not None:
-            others.append(max(candidate, low))
+            others = pd.concat([others, pd.Series([max(candidate, low)])], ignore_index=True)
             low = min(candidate, low)
         candidate = low
-        if others:
+        if len(others):
             yield rejected(others)
     if candidate is not None and not granted:
         state.update((candidate,))

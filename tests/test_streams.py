@@ -214,3 +214,33 @@ def test_compacted_near_miss_state(spark, monkeypatch):
         "seq", "ts", "id", "status", "time_window_start").collect()
     expected = rows_of(near_miss_model([tuple(r) for r in feed]))
     assert_same(spark_rows(streams.read_stream_near_miss(spark, out)), expected)
+
+
+class _State:
+    """A stand-in for Spark's per-key group state in a direct call."""
+
+    def __init__(self, value=None):
+        self.value = value
+
+    @property
+    def exists(self):
+        return self.value is not None
+
+    def update(self, value):
+        self.value = value
+
+
+def test_grant_function_over_many_chunks():
+    import pandas as pd
+
+    def chunks(*groups):
+        return iter([pd.DataFrame({"seq": g, "_winner": [4] * len(g)}) for g in groups])
+
+    state = _State()
+    out = pd.concat(list(streams._grant((7,), chunks([5, 3, 9], [4, 1], [7]), state)))
+    codes = dict(zip(out["seq"], out["code"]))
+    assert codes == {1: 200, 3: 400, 4: 400, 5: 400, 7: 400, 9: 400}
+    assert out.loc[out["code"] == 200, "technician_id"].tolist() == [4]
+    assert state.value == (1,)
+    again = pd.concat(list(streams._grant((7,), chunks([0, 12]), state)))
+    assert set(again["code"]) == {400}
