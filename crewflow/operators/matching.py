@@ -16,7 +16,7 @@ are split by the skew-join rule.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewflow.functions import columns as C
@@ -144,11 +144,14 @@ def assign_requests(commands: DataFrame) -> DataFrame:
             .select("seq", "job_id").distinct())
 
 
-def _outcome(code: F.Column, technician: F.Column) -> list:
-    return [code.alias("code"),
-            F.when(code == 400, F.lit(C.NOT_ASSIGNABLE))
-             .when(code == 404, F.lit(C.NO_MATCH)).alias("detail"),
-            F.when(code == 200, technician).alias("technician_id")]
+def _answer(calls: DataFrame, code: Column, technician: Column) -> DataFrame:
+    """``(seq, job_id, code, detail, technician_id)``; the code is computed once per call."""
+    coded = calls.withColumn("code", code.cast("int"))
+    c = F.col("code")
+    return coded.select("seq", "job_id", "code",
+                        F.when(c == 400, F.lit(C.NOT_ASSIGNABLE))
+                        .when(c == 404, F.lit(C.NO_MATCH)).alias("detail"),
+                        F.when(c == 200, technician).alias("technician_id"))
 
 
 def assign_outcomes(jobs: DataFrame, technicians: DataFrame, commands: DataFrame) -> DataFrame:
@@ -172,7 +175,7 @@ def assign_outcomes(jobs: DataFrame, technicians: DataFrame, commands: DataFrame
             .when(F.col("_winner").isNull(), F.lit(404))
             .when(F.col("seq") == F.col("_first_seq"), F.lit(200))
             .otherwise(F.lit(400)))
-    return calls.select("seq", "job_id", *_outcome(code, F.col("_winner")))
+    return _answer(calls, code, F.col("_winner"))
 
 
 def holder_timeline(technicians: DataFrame) -> DataFrame:
@@ -240,7 +243,7 @@ def assign_outcomes_as_of(jobs: DataFrame, technicians: DataFrame, commands: Dat
             .when(~visible, F.lit(404))
             .when(F.col("seq") == F.col("_first_seq"), F.lit(200))
             .otherwise(F.lit(400)))
-    return calls.select("seq", "job_id", *_outcome(code, F.col("_winner")))
+    return _answer(calls, code, F.col("_winner"))
 
 
 def skill_token_variants(technicians: DataFrame) -> DataFrame:
