@@ -29,9 +29,15 @@ BATCH = "batch_id"
 _THROUGH = "through"
 
 
+def _files(df: DataFrame) -> DataFrame:
+    # Adaptive execution does not coalesce shuffle partitions inside
+    # micro-batches, so cap the file count at the cluster's parallelism.
+    return df.coalesce(df.sparkSession.sparkContext.defaultParallelism)
+
+
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     """Write one micro-batch's rows, replacing any earlier attempt of it."""
-    df.write.mode("overwrite").parquet(f"{root}/{BATCH}={int(batch_id)}")
+    _files(df).write.mode("overwrite").parquet(f"{root}/{BATCH}={int(batch_id)}")
 
 
 def _with_batch(schema: T.StructType, name: str = BATCH) -> T.StructType:
@@ -107,6 +113,6 @@ class UpsertLog:
 
     def compact(self, through: int) -> None:
         table = self.current(before=int(through) + 1, base_before=int(through))
-        table.write.mode("overwrite").parquet(f"{self.root}_compacted/{_THROUGH}={int(through)}")
+        _files(table).write.mode("overwrite").parquet(f"{self.root}_compacted/{_THROUGH}={int(through)}")
         mark = self.spark.createDataFrame([(int(through),)], f"{_THROUGH} long")
         mark.write.mode("overwrite").parquet(f"{self.root}_marks/{_THROUGH}_mark={int(through)}")
