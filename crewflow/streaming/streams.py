@@ -48,18 +48,31 @@ def _deduped(stream: DataFrame, redelivery_window: str | None) -> DataFrame:
     return stream.dropDuplicates(["seq"])
 
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
+
 def _persisted(process):
     """Run a ``foreachBatch`` function with its micro-batch cached.
 
     The batch feeds several writes; caching it keeps the source files from
     being read once per write. The cache is dropped when the batch is done.
+
+    The stream runs in its own session copy with adaptive execution off, as
+    stateful streaming plans need a fixed partition count. The jobs run here
+    are ordinary batch queries, so adaptive execution is switched on for
+    them (coalescing small shuffles, splitting skewed joins) and the
+    stream's setting is put back before the next micro-batch is planned.
     """
     def run(batch: DataFrame, batch_id: int) -> None:
+        conf = batch.sparkSession.conf
+        before = conf.get(_ADAPTIVE)
+        conf.set(_ADAPTIVE, "true")
         batch.persist()
         try:
             process(batch, batch_id)
         finally:
             batch.unpersist()
+            conf.set(_ADAPTIVE, before)
     return run
 
 
