@@ -8,7 +8,9 @@ start from the written files, not from a re-run of the whole plan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def write_version(df: DataFrame, folder: str, partitions: int | None = None) -> DataFrame:
@@ -28,8 +30,17 @@ def write_report(df: DataFrame, folder: str) -> DataFrame:
     return write_version(df, folder)
 
 
-def read_version(spark: SparkSession, folder: str, schema=None) -> DataFrame:
+def read_version(spark: SparkSession, folder: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read one written version; a folder that does not exist yet is an error."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(folder)
+
+
+def load_table(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """Read a table version, or an empty table of ``schema`` if nothing is there yet."""
+    try:
+        return spark.read.schema(schema).parquet(folder)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)

@@ -54,3 +54,14 @@ def test_payload_folders_hold_one_json_object_per_line(spark):
     assert sorted(os.listdir(folder)) == ["jobs", "technicians"]
     lines = spark.read.text(f"{folder}/jobs").count()
     assert lines == out.where(F.col("endpoint") == "/jobs/").count()
+
+
+def test_absent_table_loads_empty_and_round_trips(spark, tmp_path):
+    from crewflow.sources.storage import load_table, write_version
+    from crewflow.sources.tables import JOBS
+
+    folder = str(tmp_path / "jobs_v1")
+    assert load_table(spark, folder, JOBS).count() == 0
+    jobs = spark.read.parquet(f"{tables_dir('sf0.001')}/jobs.parquet")
+    written = write_version(jobs, folder)
+    assert spark_rows(load_table(spark, folder, JOBS)) == spark_rows(written) == spark_rows(jobs)
