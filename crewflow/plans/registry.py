@@ -81,6 +81,7 @@ JOBS: dict[str, Job] = {
     "stream_job_intake": streams.stream_job_intake,
     "stream_lifecycle": streams.stream_lifecycle,
     "stream_near_miss": streams.stream_near_miss,
+    "stream_late_commands": streams.stream_late_commands,
     "skill_token_variants": dispatch.skill_token_variants,
     "technician_job_counts": board.technician_job_counts,
     "replay_daily_outcomes": lifecycle.replay_daily_outcomes,

@@ -72,3 +72,10 @@ def stream_near_miss(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_output_dir(spark, "stream_near_miss")
     _run(streams.start_stream_near_miss(spark, tables_dir, out))
     return streams.read_stream_near_miss(spark, out)
+
+
+def stream_late_commands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The commands a streaming lifecycle run dropped as over an hour late."""
+    out = new_output_dir(spark, "stream_lifecycle")
+    _run(streams.start_stream_lifecycle(spark, tables_dir, out))
+    return streams.read_stream_lifecycle_late(spark, out)

@@ -244,3 +244,14 @@ def test_grant_function_over_many_chunks():
     assert state.value == (1,)
     again = pd.concat(list(streams._grant((7,), chunks([0, 12]), state)))
     assert set(again["code"]) == {400}
+
+
+def test_late_commands_reported_by_the_stream_equal_the_batch_report(spark):
+    from crewflow.operators import lifecycle as batch_lifecycle
+
+    folder = split_folder(spark, tables_dir(SF), "commands", 5)
+    out = out_dir()
+    run(streams.start_stream_lifecycle, spark, folder, out, max_files_per_trigger=1)
+    got = streams.read_stream_lifecycle_late(spark, out)
+    want = batch_lifecycle.late_commands(read_table(spark, folder, "commands"), 1)
+    assert spark_rows(got) == spark_rows(want)
