@@ -114,16 +114,38 @@ def assign_arrivals(job_rows: DataFrame, technicians: DataFrame) -> DataFrame:
                     .alias("assigned_technician_id")))
 
 
+def _assign_batch(spark: SparkSession, tables_dir: str, out_dir: str):
+    def process(batch: DataFrame, batch_id: int) -> None:
+        roster = read_table(spark, tables_dir, "technicians")
+        sinks.write_batch(assign_arrivals(batch, roster), f"{out_dir}/assigned_batches", batch_id)
+    return process
+
+
 def start_stream_assign(spark: SparkSession, tables_dir: str, out_dir: str,
                         trigger: dict | None = None, max_files_per_trigger: int | None = None,
-                        redelivery_window: str | None = None) -> StreamingQuery:
+                        redelivery_window: str | None = None,
+                        refresh_roster: bool = False) -> StreamingQuery:
+    """Assign arriving job rows against the technician roster.
+
+    By default the roster is read when the stream starts and joined to each
+    micro-batch (a stream-static join into the file sink). With
+    ``refresh_roster`` every micro-batch reads the roster afresh inside
+    ``foreachBatch``, so technicians added while the stream runs are matched
+    from the next batch on; each batch then writes its own folder.
+    """
     rows = _deduped(read_stream(spark, tables_dir, "job_changes", max_files_per_trigger),
                     redelivery_window)
+    if refresh_roster:
+        return (_writer(rows, out_dir, trigger)
+                .foreachBatch(_persisted(_assign_batch(spark, tables_dir, out_dir))).start())
     out = assign_arrivals(rows, read_table(spark, tables_dir, "technicians"))
     return _file_sink(out, out_dir, "assigned", trigger)
 
 
-def read_stream_assign(spark: SparkSession, out_dir: str) -> DataFrame:
+def read_stream_assign(spark: SparkSession, out_dir: str, refresh_roster: bool = False) -> DataFrame:
+    """The assigned rows written so far; pass the ``refresh_roster`` the stream ran with."""
+    if refresh_roster:
+        return sinks.read_batches(spark, f"{out_dir}/assigned_batches", ASSIGNED_ROWS).drop(sinks.BATCH)
     return _read_sink(spark, out_dir, "assigned", ASSIGNED_ROWS)
 
 

@@ -255,3 +255,40 @@ def test_late_commands_reported_by_the_stream_equal_the_batch_report(spark):
     got = streams.read_stream_lifecycle_late(spark, out)
     want = batch_lifecycle.late_commands(read_table(spark, folder, "commands"), 1)
     assert spark_rows(got) == spark_rows(want)
+
+
+def test_refreshed_roster_matches_batch_and_sees_new_technicians(spark):
+    import shutil
+
+    import pyarrow as pa
+
+    folder = split_folder(spark, tables_dir(SF), "job_changes", 4, upto=2)
+    # Give the folder its own technicians table, as a folder that can grow.
+    roster = table_path(folder, "technicians")
+    os.remove(roster)
+    os.makedirs(roster)
+    shutil.copy(table_path(tables_dir(SF), "technicians"), f"{roster}/part-0000.parquet")
+    out = out_dir()
+    start = streams.start_stream_assign
+    run(start, spark, folder, out, max_files_per_trigger=1, refresh_roster=True)
+    first = spark_rows(streams.read_stream_assign(spark, out, refresh_roster=True))
+    assert first == spark_rows(batch_assign_arrivals(spark, folder))
+    # A new technician (made up for the test) holding every pending skill of the next rows.
+    later = pq.read_table(table_path(folder, "job_changes"))
+    split_folder(spark, tables_dir(SF), "job_changes", 4, into=folder)
+    skills = sorted({s for s in pq.read_table(table_path(folder, "job_changes")).column("required_skill")
+                     .to_pylist() if s and "," not in s})
+    assert later.num_rows > 0 and skills
+    extra = pa.table({"id": [1], "name": ["New"], "location": ["x"], "skills": [",".join(skills)],
+                      "created_seq": [0]})
+    existing = pq.read_table(f"{roster}/part-0000.parquet")
+    lowest = min(existing.column("id").to_pylist())
+    extra = extra.set_column(0, "id", pa.array([lowest - 1], pa.int64()))
+    pq.write_table(extra.cast(existing.schema), f"{roster}/part-0001.parquet")
+    run(start, spark, folder, out, max_files_per_trigger=1, refresh_roster=True)
+    got = streams.read_stream_assign(spark, out, refresh_roster=True)
+    winners = {r.seq: r.assigned_technician_id for r in got.collect()}
+    newer = [r["seq"] for r in pq.read_table(f"{table_path(folder, 'job_changes')}/part-0003.parquet")
+             .select(["seq", "status", "required_skill"]).to_pylist()
+             if r["status"] == "pending" and r["required_skill"] in skills]
+    assert newer and all(winners[s] == lowest - 1 for s in newer)
