@@ -22,7 +22,8 @@ FACETS = (REGION, JOB_TYPE, TECHNICIAN)
 
 def technician_options(technicians: DataFrame) -> DataFrame:
     """``(position, name)``: every technician name in id order, namesakes kept."""
-    ranked = global_rank(technicians.select("id", "name"), ["id"], "position")
+    # The name breaks ties, so a repeated id still gives a fixed order.
+    ranked = global_rank(technicians.select("id", "name"), ["id", "name"], "position")
     return ranked.select("position", "name")
 
 
