@@ -1,2 +1,2 @@
--- Technician names with their 1-based rank by id.
-SELECT row_number() OVER (ORDER BY id) AS position, name FROM technicians
+-- Technician names with their 1-based rank by id (name breaks ties, nulls first).
+SELECT row_number() OVER (ORDER BY id, name NULLS FIRST) AS position, name FROM technicians
