@@ -50,24 +50,31 @@ def _is_local(spark: SparkSession) -> bool:
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for outputs and checkpoints.
 
-    Read from ``spark.checkpoint.dir``. A local session without it gets a new
-    private folder, which also becomes its checkpoint folder; a cluster session
-    without it is an error, since a machine-local folder would lose data when
-    an executor goes away.
+    Read from ``spark.checkpoint.dir``, else from the folder already given to
+    ``SparkContext.setCheckpointDir``. A local session with neither gets a
+    new private folder, which also becomes its checkpoint folder; a cluster
+    session with neither is an error, since a machine-local folder would
+    lose data when an executor goes away.
     """
+    sc = spark.sparkContext
     base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        current = spark.sparkContext.getCheckpointDir()
-        if current:
-            return current.rstrip("/")
-        if not _is_local(spark):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a shared folder")
-        base = tempfile.mkdtemp(prefix="crewflow-")
-        spark.conf.set("spark.checkpoint.dir", base)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(base.rstrip("/") + "/rdd")
-    return base.rstrip("/")
+    if base:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(base.rstrip("/") + "/rdd")
+        return base.rstrip("/")
+    chosen = getattr(sc, "_crewflow_work_dir", None)
+    if chosen:
+        return chosen
+    current = sc.getCheckpointDir()
+    if current:
+        chosen = current.rstrip("/")
+    elif _is_local(spark):
+        chosen = tempfile.mkdtemp(prefix="crewflow-")
+        sc.setCheckpointDir(chosen + "/rdd")
+    else:
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+    sc._crewflow_work_dir = chosen
+    return chosen
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:

@@ -13,7 +13,8 @@ from crewflow.session import work_dir
 
 
 def newest_run(spark, job: str) -> str:
-    runs = sorted(glob.glob(f"{work_dir(spark)}/crewflow/{job}/run-*"))
+    base = work_dir(spark).removeprefix("file:")
+    runs = sorted(glob.glob(f"{base}/crewflow/{job}/run-*"))
     assert runs, job
     return runs[-1]
 
