@@ -7,6 +7,11 @@ every input file has been processed the result equals the batch job over
 the whole table, whatever the micro-batch boundaries, redeliveries and
 restarts in between.
 
+The file source takes new files in modification-time order, and the jobs
+that depend on order (assign outcomes, lifecycle, near-miss alerts) take
+that as arrival order: log files must land in the order their rows arrived,
+as an ingest gateway writes them.
+
 Redelivered rows share a ``seq``. They are removed with a stateful
 ``dropDuplicates("seq")``, which is exact; when the redelivery delay is
 known to be bounded, ``redelivery_window`` switches to

@@ -41,6 +41,9 @@ def split_folder(spark, source: str, log: str, parts: int, upto: int | None = No
         path = f"{target}/part-{i:04d}.parquet"
         if not os.path.exists(path):
             pq.write_table(rows.slice(i * size, size), path)
+            # The file source takes files in modification-time order; parts
+            # written within one clock tick would otherwise arrive in any order.
+            os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
     return folder
 
 
