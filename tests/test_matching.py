@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from conftest import TECHNICIAN_ROWS, commands_of, frame
 from crewflow.operators import intake, matching
 
@@ -116,3 +118,39 @@ def test_technician_load_counts_open_jobs(jobs, technicians):
     load = as_dict(matching.technician_load_after_assign(jobs, technicians), "technician_id", "open_jobs")
     assert load == {1: 2, 2: 1, 3: 1, 4: 0, 5: 2, 6: 0}
     assert len(TECHNICIAN_ROWS) == len(load)
+
+
+def model_as_of(jobs, technicians, calls):
+    """Each call sees technicians created before it; first answerable call per job wins."""
+    status = {j[0]: j[4] for j in jobs}
+    skill = {j[0]: j[3] for j in jobs}
+    granted, out = set(), {}
+    for seq, job in sorted(calls):
+        if status.get(job) != "pending" or job in granted:
+            out[seq] = (400, None)
+            continue
+        holders = [t[0] for t in technicians
+                   if t[4] < seq and t[3] is not None and skill[job] in t[3].split(",")]
+        if not holders:
+            out[seq] = (404, None)
+            continue
+        granted.add(job)
+        out[seq] = (200, min(holders))
+    return out
+
+
+@pytest.mark.parametrize("seed", [21, 22, 23])
+def test_as_of_outcomes_equal_a_direct_model(spark, seed):
+    import random
+
+    rng = random.Random(seed)
+    skills = ["a", "b", "c", " a", ""]
+    techs = [(tid, "t", "x", rng.choice([",".join(rng.sample(skills, 2)), "a", None, "c,a"]),
+              rng.randrange(0, 200)) for tid in rng.sample(range(1, 60), 25)]
+    jobs_rows = [(j, "c", "x", rng.choice(skills + [None, "a,b"]),
+                  rng.choice(["pending", "pending", "assigned", None]), None, None, j) for j in range(1, 15)]
+    calls = [(seq, rng.choice(list(range(1, 15)) + [99])) for seq in rng.sample(range(1, 250), 80)]
+    cmds = commands_of(spark, [(seq, job, "assign", None) for seq, job in calls])
+    got = {r.seq: (r.code, r.technician_id) for r in matching.assign_outcomes_as_of(
+        frame(spark, jobs_rows, "jobs"), frame(spark, techs, "technicians"), cmds).collect()}
+    assert got == model_as_of(jobs_rows, techs, calls)
