@@ -111,3 +111,41 @@ def test_user_visible_jobs_matches_brute_force(spark, jobs, technicians):
     assert got == {1: 1, 2: 1, 3: 10, 4: 10, 5: 0, 6: 0}
     assigned = (jobs.where(F.col("assigned_technician_id").isNotNull()).count())
     assert assigned == 1
+
+
+def test_user_visible_jobs_random_selections_match_brute_force(spark):
+    import random
+
+    rng = random.Random(8)
+    regions, skills = ["n", "s", "e", None], ["hvac", "roof", "x", None]
+    tech_rows = [(t, rng.choice(["Ana", "Ben", "Cy", None]), "x", "s", t) for t in range(1, 9)]
+    job_rows = [(j, "c", rng.choice(regions), rng.choice(skills), "pending",
+                 rng.choice([None, 1, 2, 3, 4, 5, 6, 7, 8, 99]), None, j) for j in range(1, 120)]
+    items = {"region": ["n", "s", "e", "w"], "job_type": ["hvac", "roof", "x", "zz"],
+             "technician": ["Ana", "Ben", "Cy", "Dee"], "other": ["q"]}
+    clicks, seq = [], 0
+    for user in range(1, 40):
+        for _ in range(rng.randrange(0, 9)):
+            seq += 1
+            facet = rng.choice(list(items))
+            clicks.append((seq, user, facet, rng.choice(items[facet] + [None])))
+    toggles = toggles_of(spark, clicks)
+    got = {r.user_id: r.visible_jobs for r in facets.user_visible_jobs(
+        toggles, frame(spark, job_rows, "jobs"), frame(spark, tech_rows, "technicians")).collect()}
+
+    names = {t[0]: t[1] for t in tech_rows}
+    want = {}
+    for user in {c[1] for c in clicks}:
+        counts = {}
+        for _, u, facet, item in clicks:
+            if u == user and item is not None:
+                counts[(facet, item)] = counts.get((facet, item), 0) + 1
+        chosen = {f: {i for (ff, i), n in counts.items() if ff == f and n % 2} for f in items}
+
+        def ok(facet, value):
+            return not chosen[facet] or (value is not None and value in chosen[facet])
+
+        want[user] = sum(1 for j in job_rows
+                         if ok("region", j[2]) and ok("job_type", j[3])
+                         and ok("technician", names.get(j[5])))
+    assert got == want
