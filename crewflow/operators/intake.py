@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewflow.functions import columns as C
-from crewflow.operators.ordering import global_rank
+from crewflow.operators.ordering import global_rank, neighbour_in_group
 
 JOB_PARAMETERS = ["customer_name", "location", "required_skill"]
 TECHNICIAN_PARAMETERS = ["name", "location", "skills"]
@@ -100,3 +100,22 @@ def duplicate_job_requests(job_requests: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("requests"),
                  F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
             .where(F.col("requests") >= 2))
+
+
+def double_submissions(jobs: DataFrame) -> DataFrame:
+    """Jobs repeating the customer, location and skill of the job just before them by id.
+
+    ``(id, previous_id, customer_name, location, required_skill)``; all three
+    values must be present and equal exactly. The previous job comes from a
+    lag over the whole table in id order, taken across range partitions
+    (``ordering.neighbour_in_group`` with one group), so no single task
+    holds the table.
+    """
+    rows = jobs.select("id", *JOB_PARAMETERS, F.lit(0).alias("_all"),
+                       F.struct("id", *JOB_PARAMETERS).alias("_this"))
+    paired = neighbour_in_group(rows, ["_all"], ["id"], "_this", "_prev")
+    same = F.lit(True)
+    for p in JOB_PARAMETERS:
+        same = same & F.col(p).isNotNull() & (F.col(p) == F.col(f"_prev.{p}"))
+    return (paired.where(F.col("_prev").isNotNull() & same)
+            .select("id", F.col("_prev.id").alias("previous_id"), *JOB_PARAMETERS))

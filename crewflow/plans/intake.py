@@ -51,3 +51,8 @@ def technician_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
                  new_output_dir(spark, "quarantine/technician_requests"))
     return write_version(intake.technician_intake(t.technicians, t.technician_requests),
                          new_output_dir(spark, "technicians"))
+
+
+def double_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Jobs that repeat the job just before them by id: double submissions."""
+    return intake.double_submissions(Tables(spark, tables_dir).jobs)

@@ -50,6 +50,7 @@ JOBS: dict[str, Job] = {
     "validate_technician_requests": intake.validate_technician_requests,
     "allocate_job_ids": intake.allocate_job_ids,
     "duplicate_job_requests": intake.duplicate_job_requests,
+    "double_submissions": intake.double_submissions,
     "job_intake": intake.job_intake,
     "technician_intake": intake.technician_intake,
     "distinct_commands": lifecycle.distinct_commands,
