@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewflow.llm import html_text, mixing, quality_rules, sharding, warc
+from crewflow.llm import decontamination, html_text, mixing, quality_rules, sharding, warc
 from crewflow.sources.tables import table_path
 
 SHARDS = 40
@@ -43,3 +43,9 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each document is taken so that the sources meet their target weights."""
     return (mixing.with_copies(_read(spark, tables_dir, "documents"))
             .withColumn("taken", F.col("size") * F.col("copies")))
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document belong to passages of ten words that a benchmark item has too."""
+    tests = decontamination.TestSet(_read(spark, tables_dir, "benchmark"))
+    return decontamination.digest(decontamination.find_passages(_read(spark, tables_dir, "documents"), tests))
