@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewflow.llm import decontamination, html_text, mixing, quality_rules, sharding, warc
+from crewflow.llm.near_duplicates import near_duplicate_groups
 from crewflow.sources.tables import table_path
 
 SHARDS = 40
@@ -49,3 +50,8 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document belong to passages of ten words that a benchmark item has too."""
     tests = decontamination.TestSet(_read(spark, tables_dir, "benchmark"))
     return decontamination.digest(decontamination.find_passages(_read(spark, tables_dir, "documents"), tests))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group the documents that share at least 80 % of their five-word shingles."""
+    return near_duplicate_groups(_read(spark, tables_dir, "documents"))
