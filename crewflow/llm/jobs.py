@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewflow.llm import decontamination, html_text, mixing, quality_rules, sharding, warc
+from crewflow.llm import decontamination, html_text, line_quality, mixing, quality_rules, sharding, warc
 from crewflow.llm.near_duplicates import near_duplicate_groups
 from crewflow.sources.tables import table_path
 
 SHARDS = 40
+GOOD_SCORE = 0.3
+FOLDS = 5
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -55,3 +57,12 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group the documents that share at least 80 % of their five-word shingles."""
     return near_duplicate_groups(_read(spark, tables_dir, "documents"))
+
+
+def line_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, learned from the labels of four folds in five."""
+    docs, labels = _read(spark, tables_dir, "documents"), _read(spark, tables_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == 0
+    field = line_quality.train(docs, labels.where(~held_out))
+    return (docs.select("doc_id", held_out.alias("held_out"), line_quality.quality_score(F.col("text"), field)
+                        .alias("score")).withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int")))
