@@ -7,7 +7,9 @@ from a pivot are at least ``|x - y|`` apart.
 2. Two sets that are similar enough share a shingle among the first ones of
    each, whatever order all shingles are put in. With frequent shingles last,
    hardly any others are shared. The lowest set with such a shingle is the
-   pivot of all that have it, and the sets around a pivot are its region.
+   pivot of all that have it, and the sets around a pivot are its region. Sets
+   whose sizes alone keep them apart are put into separate cells of a region,
+   with those near a boundary copied across it.
 3. A region is cut into rings by distance from the pivot. Sets in the next
    ring are copied into each ring, since a pair may lie across the boundary.
    Rings are joined in the same way, with pivots of their own, until they are
@@ -26,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,6 +46,11 @@ BROADCAST_SETS = 2_000_000
 # A region with more shingles than this is dealt out in blocks, and a ring of so few sets is compared directly.
 REGION_SHINGLES = 4_000_000
 SMALL_RING = 48
+# Sizes in a cell differ by this factor at most, which has to exceed the one that similar sets can differ by.
+CELL_FACTOR = 1.5
+# From this many sets on, those with a shingle are spread over so many tasks before their pivot is known.
+CROWDED_SETS = 20_000
+SPREAD = 64
 
 
 def shingles(text: str | None, size: int = SHINGLE_WORDS) -> np.ndarray:
@@ -78,10 +85,11 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([none, none, pa.array(counts, pa.int64()), pa.array(every)], names)
 
 
-def _frequent(counted: DataFrame) -> np.ndarray:
-    """The most frequent shingles, sorted: as many as ``FREQUENT_SHINGLES`` allows.
+def _frequent(counted: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent shingles, sorted, and how many sets were found to have each.
 
-    Any choice gives right results; this one keeps regions small.
+    There are as many as ``FREQUENT_SHINGLES`` allows. Any choice gives right
+    results; this one keeps regions small.
     """
     totals = counted.groupBy("shingle").agg(F.sum("n_shingles").alias("sets")).where(F.col("sets") >= FREQUENT_SETS)
     totals = totals.checkpoint()
@@ -92,14 +100,18 @@ def _frequent(counted: DataFrame) -> np.ndarray:
             break
         least = row.sets
     if least == math.inf:
-        return np.empty(0, np.uint64)
-    return np.sort(totals.where(F.col("sets") >= int(least)).select("shingle").toArrow()["shingle"].to_numpy()
-                   .astype(np.uint64))
+        return np.empty(0, np.uint64), np.empty(0, np.int64)
+    told = totals.where(F.col("sets") >= int(least)).toArrow()
+    values = told["shingle"].to_numpy().astype(np.uint64)
+    order = np.argsort(values)
+    return values[order], told["sets"].to_numpy()[order]
 
 
-def _first_shingles(frequent: np.ndarray, percent: int):
+def _first_shingles(frequent: np.ndarray, counts: np.ndarray, percent: int):
+    crowded = frequent[counts >= CROWDED_SETS]
+
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """``shingle, set`` for the first shingles of each set, which a similar set must share one of."""
+        """``shingle, set, part`` for the first shingles of each set, which a similar set must share one of."""
         seen: set[int] = set()
         for batch in batches:
             chosen, keys, lengths = [np.empty(0, np.uint64)], [], []
@@ -117,13 +129,26 @@ def _first_shingles(frequent: np.ndarray, percent: int):
                 chosen.append(part)
                 keys.append(key)
                 lengths.append(len(part))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(chosen).astype(np.int64)),
-                 pa.array(np.repeat(np.array(keys, np.int64), np.array(lengths, np.int64)))], ["shingle", "set"])
+            values = np.concatenate(chosen)
+            sets = np.repeat(np.array(keys, np.int64), np.array(lengths, np.int64))
+            part = np.where(np.isin(values, crowded), sets % SPREAD + 1, 0) if len(crowded) else np.zeros(len(sets))
+            yield pa.RecordBatch.from_arrays([pa.array(values.astype(np.int64)), pa.array(sets),
+                                              pa.array(part.astype(np.int8))], ["shingle", "set", "part"])
 
     return first
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """The upper 48 bits of each shingle hash, which still tell two sets' shingles apart."""
+    return (values >> np.uint64(32)).astype(np.uint32).tobytes() + (values >> np.uint64(16)).astype(np.uint16).tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    count = len(data) // 6
+    high = np.frombuffer(data, np.uint32, count).astype(np.uint64)
+    return (high << np.uint64(16)) | np.frombuffer(data, np.uint16, count, 4 * count).astype(np.uint64)
+
+
 # --- joining a region -----------------------------------------------------------
 
 class Region:
@@ -188,7 +213,7 @@ class Region:
 def _join_regions(percent: int):
     def links(rows: list[tuple[int, bytes]]) -> Iterator[tuple[int, int]]:
         rows = sorted(dict(rows).items())
-        region = Region([np.frombuffer(values, np.uint64) for _, values in rows], percent)
+        region = Region([_unpacked(values) for _, values in rows], percent)
         region.join()
         lowest: dict[int, int] = {}
         for (node, _), group in zip(rows, region.group.tolist()):
@@ -217,24 +242,38 @@ def _join_regions(percent: int):
 def _shingle_bytes(texts: pa.Array, sets: pa.Array) -> pa.Array:
     """The shingles of each text, or null if it does not have the given set."""
     found = ((shingles(text.as_py()), wanted) for text, wanted in zip(texts, sets.to_pylist()))
-    return pa.array([values.tobytes() if set_key(values) == wanted else None for values, wanted in found], pa.binary())
+    return pa.array([_packed(values) if set_key(values) == wanted else None for values, wanted in found], pa.binary())
 
 
-def _regions(first: DataFrame, sizes: DataFrame) -> DataFrame:
-    """``set, region``: which sets have to meet, from rows of ``shingle, set``.
+def _regions(first: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """``set, region``: which sets have to meet, from rows of ``shingle, set, part``.
 
-    A region of more than ``REGION_SHINGLES`` is cut into blocks. Every pair of
+    A cell of more than ``REGION_SHINGLES`` is cut into blocks. Every pair of
     blocks is then a region of its own, and a set goes to all that have its block.
     """
-    pivots = (first.groupBy("shingle").agg(F.min("set").alias("pivot"), F.max("set").alias("last"))
-              .where(F.col("pivot") != F.col("last")).select("shingle", "pivot"))
-    members = first.join(pivots, "shingle").select("pivot", "set").distinct().checkpoint()
-    blocks = (members.join(sizes, "set").groupBy("pivot")
-              .agg(F.ceil(F.sum("n_shingles") / REGION_SHINGLES).cast("int").alias("blocks")))
+    together = Window.partitionBy("shingle", "part")
+    shared = (first.withColumns({"pivot": F.min("set").over(together), "last": F.max("set").over(together)})
+              .where((F.col("pivot") != F.col("last")) | (F.col("part") > 0))
+              .select("shingle", "part", "pivot", "set").checkpoint())
+    crowded = shared.where(F.col("part") > 0)
+    pivots = crowded.groupBy("shingle").agg(F.min("pivot").alias("pivot"))
+    members = (shared.where(F.col("part") == 0).select("pivot", "set")
+               .unionByName(crowded.drop("pivot").join(pivots, "shingle").select("pivot", "set")).distinct())
+    size_class = lambda size: F.floor(F.log(size) / math.log(CELL_FACTOR)).cast("int")
+    smallest = F.greatest(F.col("n_shingles") * (percent / 100 - 1e-9), F.lit(0.5))
+    cells = (members.join(sizes.select("set", "n_shingles"), "set")
+             .withColumn("home", size_class(F.col("n_shingles")))
+             .withColumn("cell", F.explode(F.array_distinct(F.array("home", size_class(smallest))))).checkpoint())
+    blocks = (cells.groupBy("pivot", "cell")
+              .agg(F.count(F.lit(1)).alias("sets"), F.bool_or(F.col("home") == F.col("cell")).alias("owned"),
+                   F.ceil(F.sum("n_shingles") / REGION_SHINGLES).cast("int").alias("blocks"))
+              .where("owned AND sets > 1").drop("owned", "sets"))
     own = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
-    return (members.join(blocks, "pivot")
-            .select("set", "pivot", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("with"))
-            .select("set", F.xxhash64("pivot", F.least("own", "with"), F.greatest("own", "with")).alias("region")))
+    return (cells.join(blocks, ["pivot", "cell"])
+            .select("set", "pivot", "cell", own.alias("own"),
+                    F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("with"))
+            .select("set", F.xxhash64("pivot", "cell", F.least("own", "with"), F.greatest("own", "with"))
+                    .alias("region")))
 
 
 def similar_sets(texts: DataFrame, sets: DataFrame, regions: DataFrame, percent: int) -> DataFrame:
@@ -266,11 +305,11 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     described = texts.mapInArrow(_describe, "id long, set long, n_shingles long, shingle long").checkpoint()
     rows = described.where(F.col("shingle").isNull()).drop("shingle")
-    frequent = _frequent(described.where(F.col("shingle").isNotNull()))
+    frequent, counts = _frequent(described.where(F.col("shingle").isNotNull()))
     sets = (rows.where(F.col("n_shingles") > 0).groupBy("set")
             .agg(F.min("id").alias("id"), F.max("n_shingles").alias("n_shingles")).checkpoint())
-    first = texts.select("text").mapInArrow(_first_shingles(frequent, percent), "shingle long, set long")
-    links = similar_sets(texts, sets, _regions(first, sets), percent)
+    first = texts.select("text").mapInArrow(_first_shingles(frequent, counts, percent), "shingle long, set long, part byte")
+    links = similar_sets(texts, sets, _regions(first, sets, percent), percent)
     labelled = (sets.join(components(links), sets["set"] == F.col("node"), "left")
                 .select("set", "id", F.coalesce("component", "set").alias("component")))
     lowest = labelled.groupBy("component").agg(F.min("id").alias("component_id"))
