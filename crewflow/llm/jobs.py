@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crewflow.llm import decontamination, html_text, line_quality, mixing, quality_rules, sharding, warc
 from crewflow.llm.near_duplicates import near_duplicate_groups
+from crewflow.llm.repeated_text import remove_repeats
 from crewflow.sources.tables import table_path
 
 SHARDS = 40
@@ -66,3 +67,9 @@ def line_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     field = line_quality.train(docs, labels.where(~held_out))
     return (docs.select("doc_id", held_out.alias("held_out"), line_quality.quality_score(F.col("text"), field)
                         .alias("score")).withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int")))
+
+
+def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the 100-byte strings that occurred before."""
+    return (remove_repeats(_read(spark, tables_dir, "documents"))
+            .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
