@@ -50,11 +50,15 @@ def _propagate(linked: DataFrame, capacity: np.ndarray, rounds: int) -> DataFram
                   .withColumn("target", F.when(F.array_contains("homes", F.col("shard")), F.col("shard"))
                               .otherwise(F.get("homes", pick))).drop("homes").checkpoint())
         flows = wanted.groupBy("shard", "target").agg(F.count(F.lit(1)).alias("rows")).collect()
-        held, asking = np.zeros(len(capacity)), np.zeros(len(capacity))
+        moves = np.zeros((len(capacity), len(capacity)))
         for flow in flows:
-            held[flow.shard] += flow.rows
-            asking[flow.target] += flow.rows * (flow.shard != flow.target)
-        admitted = np.clip((capacity - held) / np.maximum(asking, 1), 0, 1)
+            moves[flow.shard, flow.target] += flow.rows
+        held = moves.sum(axis=1)
+        np.fill_diagonal(moves, 0)
+        asking, admitted = moves.sum(axis=0), np.ones(len(capacity))
+        # What leaves a shard makes room in it, and how much leaves depends on the room elsewhere.
+        for _ in range(len(capacity)):
+            admitted = np.clip((capacity - held + moves @ admitted) / np.maximum(asking, 1), 0, 1)
         if not (asking * admitted >= 1).any():
             return linked
         admit = F.element_at(F.lit(admitted.tolist()), F.col("target") + 1)

@@ -137,7 +137,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
             for row in zip(*(column.to_pylist() for column in batch.columns)):
                 if out is None:
                     name = f"pages-{uuid.uuid4().hex}.warc.zst"
-                    out = file_system.open_output_stream(f"{path}/{name}")
+                    out = file_system.open_output_stream(f"{path}/{name}", compression=None)
                     out.write(struct.pack("<II", DICTIONARY_MAGIC, len(dictionary)) + dictionary)
                 out.write(compressor.compress(record_bytes(*row)))
                 if out.tell() >= archive_bytes:
@@ -245,7 +245,7 @@ def read_archives(spark: SparkSession, folder: str, names: list[str], payloads:
     def records(file_system: pyarrow.fs.FileSystem, path: str, name: str) -> Iterator[dict]:
         position = 0
         try:
-            with file_system.open_input_stream(f"{path}/{name}") as stream:
+            with file_system.open_input_stream(f"{path}/{name}", compression=None) as stream:
                 for record in split_frames(stream):
                     try:
                         fields = parse_record(record)

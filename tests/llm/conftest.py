@@ -1,0 +1,35 @@
+"""Texts made up for the tests, with the odd rows that every corpus operator has to bear."""
+
+from __future__ import annotations
+
+import random
+
+import pytest
+
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id long, size long, statistics string"
+
+
+def prose(seed: int, words: int) -> str:
+    dealt = random.Random(seed)
+    return " ".join("".join(dealt.choices("abcdefgh", k=dealt.randint(2, 7))) for _ in range(words))
+
+
+def made_up_rows() -> list[tuple]:
+    """Near and exact copies, shared passages, short, blank, long and null texts, and a repeated row."""
+    base, passage = prose(1, 120), prose(2, 40)
+    texts = [base, base, base + " one more", base.replace(" ", "\n", 3).upper(), prose(3, 60) + "\n" + passage,
+             passage + " " + prose(4, 50), None, "", "  \n\t", "two words", "Two  Words", "é ü ß 漢字 " * 30,
+             "x" * 500, prose(5, 30_000), "a | b & c # " * 12 + prose(6, 60), "same line here\n" * 20]
+    rows = [(i, text, None if i % 5 == 0 else "en", None if i % 4 == 0 else f"s{i % 3}", None, -i, 7, "taken")
+            for i, text in enumerate(texts)]
+    return rows + [rows[4]]
+
+
+@pytest.fixture(scope="session")
+def docs(spark):
+    return spark.createDataFrame(made_up_rows(), SCHEMA).repartition(3).cache()
+
+
+@pytest.fixture(scope="session")
+def no_docs(spark):
+    return spark.createDataFrame([], SCHEMA)
