@@ -53,7 +53,6 @@ def near_miss_jobs(jobs: DataFrame, as_of: datetime, minutes: int = C.NEAR_MISS_
             .select("id", "customer_name", "location", "required_skill", "time_window_start"))
 
 
-FILTER_MODES = ("all", "unassigned", "soon")
 
 
 def filter_job_ids(jobs: DataFrame, mode: str, as_of: datetime | None = None,

@@ -12,7 +12,7 @@ scalar subquery, evaluated once and inlined.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewflow.functions import columns as C
@@ -29,13 +29,14 @@ def _all_present(params: list[str]):
     return cond
 
 
+def _verdict(params: list[str]) -> list[Column]:
+    missing = F.array_compact(F.array(*[F.when(F.col(p).isNull(), F.lit(p)) for p in params]))
+    return [F.when(_all_present(params), F.lit(200)).otherwise(F.lit(422)).alias("code"), missing.alias("missing")]
+
+
 def validate_requests(requests: DataFrame, params: list[str]) -> DataFrame:
     """``(seq, code, missing)``: 200 or 422 and the null parameters in order."""
-    missing = F.array_compact(F.array(*[F.when(F.col(p).isNull(), F.lit(p)) for p in params]))
-    return requests.select(
-        "seq",
-        F.when(_all_present(params), F.lit(200)).otherwise(F.lit(422)).alias("code"),
-        missing.alias("missing"))
+    return requests.select("seq", *_verdict(params))
 
 
 def validate_job_requests(job_requests: DataFrame) -> DataFrame:
@@ -48,8 +49,7 @@ def validate_technician_requests(technician_requests: DataFrame) -> DataFrame:
 
 def rejected_requests(requests: DataFrame, params: list[str]) -> DataFrame:
     """Invalid calls with code 422 and what they miss, for the quarantine."""
-    checked = validate_requests(requests, params).where(F.col("code") == 422)
-    return requests.join(checked, "seq")
+    return requests.select("*", *_verdict(params)).where(F.col("code") == 422)
 
 
 def allocate_ids(existing: DataFrame, requests: DataFrame, params: list[str]) -> DataFrame:

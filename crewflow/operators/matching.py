@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from crewflow.functions import columns as C
 from crewflow.operators.ordering import running_min_in_group
+from crewflow.session import ensure_checkpoint_dir
 
 
 def technician_skills(technicians: DataFrame) -> DataFrame:
@@ -154,37 +155,45 @@ def _answer(calls: DataFrame, code: Column, technician: Column) -> DataFrame:
                         F.when(c == 200, technician).alias("technician_id"))
 
 
-def assign_outcomes(jobs: DataFrame, technicians: DataFrame, commands: DataFrame) -> DataFrame:
-    """The response to each assign call in the log, against this snapshot.
+def answer_calls(jobs: DataFrame, technicians: DataFrame, calls: DataFrame) -> DataFrame:
+    """The response to each distinct call ``(seq, job_id)`` against this snapshot.
 
-    400 when the job is missing or not pending, 404 when nobody holds its
-    skill, else 200 for the job's lowest-seq call and 400 for later ones.
-    The lowest seq per job is a partial ``min`` joined back, not a window, so
-    a job retried millions of times is not gathered into one task.
+    Whether a job can be assigned depends on the job alone. So its lowest seq
+    is a partial ``min`` over all calls, stored with the job's facts in one row
+    per job, and the calls are joined once. Nothing else needs a job's calls
+    together, so Spark can split a job that is retried millions of times.
     """
+    ensure_checkpoint_dir(jobs.sparkSession)
+    first = calls.groupBy("job_id").agg(F.min("seq").alias("_first_seq"))
     facts = _with_winner(
         jobs.select(F.col("id").alias("job_id"), "required_skill",
                     C.is_pending("status").alias("_pending")),
         technicians)
-    calls = assign_requests(commands).join(facts, "job_id", "left")
-    eligible = F.coalesce(F.col("_pending"), F.lit(False)) & F.col("_winner").isNotNull()
-    first = (calls.where(eligible).groupBy("job_id")
-             .agg(F.min("seq").alias("_first_seq")))
-    calls = calls.join(first, "job_id", "left")
-    code = (F.when(~F.coalesce(F.col("_pending"), F.lit(False)), F.lit(400))
+    facts = first.join(facts, "job_id").where("_pending").select("job_id", "_first_seq", "_pending", "_winner")
+    calls = calls.join(facts.checkpoint(), "job_id", "left")
+    code = (F.when(F.col("_pending").isNull(), F.lit(400))
             .when(F.col("_winner").isNull(), F.lit(404))
             .when(F.col("seq") == F.col("_first_seq"), F.lit(200))
             .otherwise(F.lit(400)))
     return _answer(calls, code, F.col("_winner"))
 
 
+def assign_outcomes(jobs: DataFrame, technicians: DataFrame, commands: DataFrame) -> DataFrame:
+    """The response to each assign call in the log, against this snapshot.
+
+    400 when the job is missing or not pending, 404 when nobody holds its
+    skill, else 200 for the job's lowest-seq call and 400 for later ones.
+    """
+    return answer_calls(jobs, technicians, assign_requests(commands))
+
+
 def holder_timeline(technicians: DataFrame) -> DataFrame:
     """``(skill, technician_id, created_seq)`` for every holder of every skill.
 
     ``technicians`` carries ``id``, ``skills`` and ``created_seq``.
     """
-    return technician_skills(technicians.select("id", "skills")).join(
-        technicians.select(F.col("id").alias("technician_id"), "created_seq"), "technician_id")
+    return technicians.select(F.explode(F.array_distinct(C.skill_pieces("skills"))).alias("skill"),
+                              F.col("id").alias("technician_id"), "created_seq")
 
 
 def skill_first_available(technicians: DataFrame) -> DataFrame:

@@ -20,11 +20,10 @@ def distinct_commands(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_commands(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check each command for missing fields; quarantine the ones with a problem."""
     t = Tables(spark, tables_dir)
-    checked = lifecycle.validate_commands(t.commands)
-    bad = lifecycle.distinct_commands(t.commands).join(
-        checked.where(~F.col("valid")).select("seq", "problem"), "seq")
+    bad = (lifecycle.distinct_commands(t.commands).withColumn("problem", lifecycle.command_problem())
+           .where(F.col("problem").isNotNull()))
     write_report(bad, new_output_dir(spark, "quarantine/commands"))
-    return checked
+    return lifecycle.validate_commands(t.commands)
 
 
 def command_volume_daily(spark: SparkSession, tables_dir: str) -> DataFrame:

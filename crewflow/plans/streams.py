@@ -64,6 +64,7 @@ def stream_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the command stream to jobs, dropping commands over an hour late."""
     out = new_output_dir(spark, "stream_lifecycle")
     _run(streams.start_stream_lifecycle(spark, tables_dir, out))
+    streams.finish_stream_lifecycle(spark, tables_dir, out)
     return streams.read_stream_lifecycle(spark, tables_dir, out)
 
 
@@ -78,4 +79,5 @@ def stream_late_commands(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The commands a streaming lifecycle run dropped as over an hour late."""
     out = new_output_dir(spark, "stream_lifecycle")
     _run(streams.start_stream_lifecycle(spark, tables_dir, out))
+    streams.finish_stream_lifecycle(spark, tables_dir, out)
     return streams.read_stream_lifecycle_late(spark, out)

@@ -28,6 +28,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -91,26 +92,3 @@ def run_id() -> str:
 def new_output_dir(spark: SparkSession, job_name: str) -> str:
     """A fresh folder under the work folder for one run of ``job_name``."""
     return f"{work_dir(spark)}/crewflow/{job_name}/{run_id()}"
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make ``crewflow`` importable by Python workers, once per session.
-
-    Only jobs that run Python on the executors (the pandas state function of
-    the assign-outcome stream) need it. On a cluster the package is expected
-    to be installed on the nodes or passed with ``--py-files``; in local mode
-    it is zipped next to the driver and handed to ``SparkContext.addPyFile``.
-    """
-    import shutil
-    from pathlib import Path
-
-    import crewflow
-
-    sc = spark.sparkContext
-    if getattr(sc, "_crewflow_shipped", False) or not _is_local(spark):
-        return
-    package = Path(crewflow.__file__).resolve().parent
-    staging = tempfile.mkdtemp(prefix="crewflow-pyfiles-")
-    archive = shutil.make_archive(f"{staging}/crewflow", "zip", package.parent, package.name)
-    sc.addPyFile(archive)
-    sc._crewflow_shipped = True

@@ -52,8 +52,17 @@ def write_payloads(payloads: DataFrame, folder: str) -> dict[str, str]:
 
 
 def _parsed(captures: DataFrame, endpoint: str) -> DataFrame:
+    """Captures with ``_doc``, the body's only JSON value, and ``_items``, its elements if it is an array.
+
+    The parser stops after the first value. Inside an array that ends with a 0
+    of its own, a body followed by other text no longer parses or is not the
+    first of exactly two elements. Objects may repeat a key; the last one counts.
+    """
+    captures.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    alone = F.expr("try_variant_get(try_parse_json(concat('[', body, '\\n,0]')), '$', 'array<variant>')")
     return (captures.where(F.col("endpoint") == endpoint)
-            .withColumn("_doc", F.expr("try_parse_json(body)"))
+            .withColumn("_wrapped", alone)
+            .withColumn("_doc", F.when(F.size("_wrapped") == 2, F.get("_wrapped", F.lit(0)))).drop("_wrapped")
             .withColumn("_items", F.expr("try_variant_get(_doc, '$', 'array<variant>')")))
 
 

@@ -30,14 +30,6 @@ def write_report(df: DataFrame, folder: str) -> DataFrame:
     return write_version(df, folder)
 
 
-def read_version(spark: SparkSession, folder: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read one written version; a folder that does not exist yet is an error."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(folder)
-
-
 def load_table(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """Read a table version, or an empty table of ``schema`` if nothing is there yet."""
     try:

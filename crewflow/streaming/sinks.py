@@ -30,9 +30,8 @@ _THROUGH = "through"
 
 
 def _files(df: DataFrame) -> DataFrame:
-    # Adaptive execution does not coalesce shuffle partitions inside
-    # micro-batches, so cap the file count at the cluster's parallelism.
-    return df.coalesce(df.sparkSession.sparkContext.defaultParallelism)
+    # Evens out the files without narrowing the stages before the write.
+    return df.hint("rebalance")
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:

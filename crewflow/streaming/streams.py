@@ -8,15 +8,13 @@ the whole table, whatever the micro-batch boundaries, redeliveries and
 restarts in between.
 
 The file source takes new files in modification-time order, and the jobs
-that depend on order (assign outcomes, lifecycle, near-miss alerts) take
-that as arrival order: log files must land in the order their rows arrived,
-as an ingest gateway writes them.
+that depend on order (near-miss alerts, and the lifecycle beyond the hour for
+which it holds commands) take that as arrival order: log files must land in
+the order their rows arrived, as an ingest gateway writes them.
 
 Redelivered rows share a ``seq``. They are removed with a stateful
-``dropDuplicates("seq")``, which is exact; when the redelivery delay is
-known to be bounded, ``redelivery_window`` switches to
-``dropDuplicatesWithinWatermark``, whose state is evicted behind the
-watermark.
+``dropDuplicates("seq")``, which is exact. Its state is not bounded by event
+time: that would drop first deliveries that arrive late.
 
 Outputs that only grow go to the file sink, which commits each batch once
 through its metadata log. Outputs that change per key go through
@@ -26,19 +24,15 @@ Parquet has no MERGE.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from crewflow.functions import columns as C
 from crewflow.operators import changes, intake, lifecycle, matching
 from crewflow.operators.ordering import first_at_or_above, global_rank, neighbour_in_group, running_max
-from crewflow.session import ship_package
+from crewflow.session import ensure_checkpoint_dir
 from crewflow.sources.tables import SCHEMAS, read_stream, read_table
 from crewflow.streaming import sinks
 
@@ -47,12 +41,6 @@ from crewflow.streaming import sinks
 COMPACT_EVERY = 20
 
 
-def _deduped(stream: DataFrame, redelivery_window: str | None) -> DataFrame:
-    if redelivery_window:
-        return stream.withWatermark("ts", redelivery_window).dropDuplicatesWithinWatermark(["seq"])
-    return stream.dropDuplicates(["seq"])
-
-
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
@@ -81,11 +69,6 @@ def _persisted(process):
     return run
 
 
-def _drain(query: StreamingQuery) -> StreamingQuery:
-    query.awaitTermination()
-    return query
-
-
 def _writer(df: DataFrame, out_dir: str, trigger: dict | None):
     writer = df.writeStream.option("checkpointLocation", f"{out_dir}/checkpoint")
     return writer.trigger(**(trigger or {"availableNow": True}))
@@ -128,7 +111,6 @@ def _assign_batch(spark: SparkSession, tables_dir: str, out_dir: str):
 
 def start_stream_assign(spark: SparkSession, tables_dir: str, out_dir: str,
                         trigger: dict | None = None, max_files_per_trigger: int | None = None,
-                        redelivery_window: str | None = None,
                         refresh_roster: bool = False) -> StreamingQuery:
     """Assign arriving job rows against the technician roster.
 
@@ -138,8 +120,7 @@ def start_stream_assign(spark: SparkSession, tables_dir: str, out_dir: str,
     ``foreachBatch``, so technicians added while the stream runs are matched
     from the next batch on; each batch then writes its own folder.
     """
-    rows = _deduped(read_stream(spark, tables_dir, "job_changes", max_files_per_trigger),
-                    redelivery_window)
+    rows = read_stream(spark, tables_dir, "job_changes", max_files_per_trigger).dropDuplicates(["seq"])
     if refresh_roster:
         return (_writer(rows, out_dir, trigger)
                 .foreachBatch(_persisted(_assign_batch(spark, tables_dir, out_dir))).start())
@@ -160,86 +141,48 @@ OUTCOME_ROWS = T.StructType([T.StructField("seq", T.LongType()), T.StructField("
                              T.StructField("code", T.IntegerType()),
                              T.StructField("detail", T.StringType()),
                              T.StructField("technician_id", T.LongType())])
-_GRANT_STATE = "first_seq long"
+_FIRST_CALLS = T.StructType([T.StructField("job_id", T.LongType()), T.StructField("first_seq", T.LongType())])
 
 
-def _grant(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per job: the first answerable assign call gets 200, every other one 400.
+def _outcome_logs(spark: SparkSession, out_dir: str) -> tuple[sinks.UpsertLog, sinks.UpsertLog]:
+    return (sinks.UpsertLog(spark, f"{out_dir}/outcomes", OUTCOME_ROWS, ["seq"], COMPACT_EVERY),
+            sinks.UpsertLog(spark, f"{out_dir}/first_calls", _FIRST_CALLS, ["job_id"], COMPACT_EVERY))
 
-    The job's calls arrive in chunks; only the best candidate so far is held,
-    so a job retried many times in one micro-batch never sits in memory
-    whole, and each chunk is answered with vectorised pandas operations.
-    The state remembers the seq that got 200.
-    """
-    granted = state.exists
-    job_id = key[0]
-    candidate, winner = None, None
-
-    def rejected(seqs: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame({"seq": seqs.to_numpy(), "job_id": job_id, "code": 400,
-                             "detail": C.NOT_ASSIGNABLE, "technician_id": None})
-
-    for chunk in chunks:
-        seqs = chunk["seq"]
-        winner = int(chunk["_winner"].iloc[0])
-        if granted:
-            yield rejected(seqs)
-            continue
-        low = int(seqs.min())
-        others = seqs[seqs != low]
-        if candidate is not None:
-            others = pd.concat([others, pd.Series([max(candidate, low)])], ignore_index=True)
-            low = min(candidate, low)
-        candidate = low
-        if len(others):
-            yield rejected(others)
-    if candidate is not None and not granted:
-        state.update((candidate,))
-        yield pd.DataFrame({"seq": [candidate], "job_id": job_id, "code": 200,
-                            "detail": [None], "technician_id": [winner]})
-
-
-def assign_outcome_stream(calls: DataFrame, jobs: DataFrame, technicians: DataFrame) -> DataFrame:
-    """Assign responses for a stream of distinct calls ``(seq, job_id)``.
-
-    Missing, non-pending and unmatched jobs are answered by a stream-static
-    join alone; only answerable calls reach the per-job state, which holds
-    one seq per job that got its 200.
-    """
-    winners = matching.first_qualified(technicians).select(
-        F.col("skill").alias("required_skill"), F.col("technician_id").alias("_winner"))
-    facts = (jobs.select(F.col("id").alias("job_id"), "required_skill",
-                         C.is_pending("status").alias("_pending"))
-             .join(winners, "required_skill", "left"))
-    joined = calls.join(facts, "job_id", "left")
-    answerable = F.coalesce(F.col("_pending"), F.lit(False)) & F.col("_winner").isNotNull()
-    code = F.when(~F.coalesce(F.col("_pending"), F.lit(False)), F.lit(400)).otherwise(F.lit(404))
-    direct = joined.where(~answerable).select(
-        "seq", "job_id", code.cast("int").alias("code"),
-        F.when(code == 400, F.lit(C.NOT_ASSIGNABLE)).otherwise(F.lit(C.NO_MATCH)).alias("detail"),
-        F.lit(None).cast("long").alias("technician_id"))
-    granted = (joined.where(answerable).select("seq", "job_id", "_winner")
-               .groupBy("job_id")
-               .applyInPandasWithState(_grant, OUTCOME_ROWS, _GRANT_STATE, "append",
-                                       GroupStateTimeout.NoTimeout))
-    return direct.unionByName(granted)
+
+def _outcomes_batch(spark: SparkSession, tables_dir: str, out_dir: str):
+    def process(batch: DataFrame, batch_id: int) -> None:
+        outcomes, first_calls = _outcome_logs(spark, out_dir)
+        touched = batch.select("job_id").distinct()
+        # Calls answered 200 before join the batch again, so a smaller seq takes the 200 from them.
+        earlier = first_calls.current(before=batch_id).join(touched, "job_id", "left_semi")
+        calls = batch.select("seq", "job_id").unionByName(
+            earlier.select(F.col("first_seq").alias("seq"), "job_id"))
+        answers = matching.answer_calls(read_table(spark, tables_dir, "jobs"),
+                                        read_table(spark, tables_dir, "technicians"), calls).checkpoint()
+        outcomes.write(answers, batch_id)
+        first_calls.write(answers.where(F.col("code") == 200)
+                          .select("job_id", F.col("seq").alias("first_seq")), batch_id)
+    return process
 
 
 def start_stream_assign_outcomes(spark: SparkSession, tables_dir: str, out_dir: str,
                                  trigger: dict | None = None,
-                                 max_files_per_trigger: int | None = None,
-                                 redelivery_window: str | None = None) -> StreamingQuery:
-    ship_package(spark)
+                                 max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Answer assign calls as they arrive, in whatever order.
+
+    The lowest seq that got 200 is kept per job. A call with a smaller one
+    takes the 200 over, and the answer it displaces is written again as 400.
+    """
+    ensure_checkpoint_dir(spark)
     commands = read_stream(spark, tables_dir, "commands", max_files_per_trigger)
-    calls = _deduped(commands.where((F.col("action") == C.ASSIGN) & F.col("job_id").isNotNull()),
-                     redelivery_window).select("seq", "job_id")
-    out = assign_outcome_stream(calls, read_table(spark, tables_dir, "jobs"),
-                                read_table(spark, tables_dir, "technicians"))
-    return _file_sink(out, out_dir, "outcomes", trigger)
+    calls = (commands.where((F.col("action") == C.ASSIGN) & F.col("job_id").isNotNull())
+             .dropDuplicates(["seq"]).select("seq", "job_id"))
+    return (_writer(calls, out_dir, trigger)
+            .foreachBatch(_persisted(_outcomes_batch(spark, tables_dir, out_dir))).start())
 
 
 def read_stream_assign_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _read_sink(spark, out_dir, "outcomes", OUTCOME_ROWS)
+    return _outcome_logs(spark, out_dir)[0].current()
 
 
 # --- keyed aggregates upserted per micro-batch ------------------------------
@@ -288,16 +231,14 @@ def _selections_batch(counts_log: sinks.UpsertLog, selections_log: sinks.UpsertL
 
 def start_stream_current_selections(spark: SparkSession, tables_dir: str, out_dir: str,
                                     trigger: dict | None = None,
-                                    max_files_per_trigger: int | None = None,
-                                    redelivery_window: str | None = None) -> StreamingQuery:
+                                    max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep each dispatcher's selection per facet as an upserted table.
 
     A streaming aggregate keeps the click count and last click per (user,
     facet, item); each micro-batch upserts the changed counts, then rebuilds
     and upserts the selections of just the (user, facet) pairs it touched.
     """
-    clicks = _deduped(read_stream(spark, tables_dir, "toggles", max_files_per_trigger),
-                      redelivery_window).where(F.col("item").isNotNull())
+    clicks = read_stream(spark, tables_dir, "toggles", max_files_per_trigger).dropDuplicates(["seq"]).where(F.col("item").isNotNull())
     counts = (clicks.groupBy("user_id", "facet", "item")
               .agg(F.count(F.lit(1)).alias("clicks"), F.max("seq").alias("last_seq")))
     counts_log = _log(spark, out_dir, "click_counts", _CLICK_COUNTS, ["user_id", "facet", "item"])
@@ -438,38 +379,69 @@ _LATE_ROWS = T.StructType([T.StructField("seq", T.LongType()), T.StructField("jo
                            T.StructField("watermark_ts", T.TimestampType())])
 
 
-def _lifecycle_batch(spark: SparkSession, jobs: DataFrame, technicians: DataFrame,
-                     out_dir: str, late_after: str):
+def _apply_commands(spark: SparkSession, tables_dir: str, out_dir: str, late_after: str,
+                    commands: DataFrame, batch_id: int) -> None:
+    """Report the late ones among ``commands`` and replay the others from the jobs' current state."""
+    jobs, technicians = (read_table(spark, tables_dir, name) for name in ("jobs", "technicians"))
+    high_marks = _mark_log(spark, out_dir, "high_marks", _HIGH_MARKS)
+    job_log = sinks.UpsertLog(spark, f"{out_dir}/job_log", _JOB_STATE, ["id"], COMPACT_EVERY)
+    prior_high = high_marks.current(before=batch_id).select(F.max("high_ts")).scalar()
+    marked = running_max(commands, "seq", "ts", "_high", inclusive=False)
+    watermark = F.greatest(F.col("_high"), prior_high) - F.expr(f"INTERVAL {late_after}")
+    marked = marked.withColumn("watermark_ts", watermark).checkpoint(eager=True)
+    late = F.coalesce(F.col("ts") < F.col("watermark_ts"), F.lit(False))
+    sinks.write_batch(marked.where(late).select("seq", "job_id", "action", "ts", "watermark_ts"),
+                      f"{out_dir}/late", batch_id)
+    high = marked.select(F.lit(0).alias("_k"), F.greatest(F.max("ts"), prior_high).alias("high_ts"))
+    high_marks.write(high.where(F.col("high_ts").isNotNull()), batch_id)
+    on_time = marked.where(~late).select(*SCHEMAS["commands"].fieldNames())
+    touched = on_time.where(F.col("job_id").isNotNull()).select(F.col("job_id").alias("id")).distinct()
+    earlier = job_log.current(before=batch_id).join(touched, "id", "left_semi")
+    current = (jobs.join(touched, "id", "left_semi").join(earlier.select("id"), "id", "left_anti")
+               .unionByName(earlier))
+    final, outcomes = lifecycle.replay(current, technicians, on_time)
+    sinks.write_batch(outcomes.drop("ts"), f"{out_dir}/outcomes", batch_id)
+    job_log.write(final, batch_id)
+
+
+def _held_commands(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame:
+    held = sinks.read_batches(spark, f"{out_dir}/held", SCHEMAS["commands"])
+    return held.where(F.col(sinks.BATCH) == batch_id).drop(sinks.BATCH)
+
+
+def _lifecycle_batch(spark: SparkSession, tables_dir: str, out_dir: str, late_after: str):
     def process(batch: DataFrame, batch_id: int) -> None:
-        high_marks = _mark_log(spark, out_dir, "high_marks", _HIGH_MARKS)
-        job_log = sinks.UpsertLog(spark, f"{out_dir}/job_log", _JOB_STATE, ["id"], COMPACT_EVERY)
-        marks = high_marks.current(before=batch_id)
-        prior_high = marks.select(F.max("high_ts")).scalar()
-        marked = running_max(batch, "seq", "ts", "_high", inclusive=False)
-        watermark = F.greatest(F.col("_high"), prior_high) - F.expr(f"INTERVAL {late_after}")
-        marked = marked.withColumn("watermark_ts", watermark).checkpoint(eager=True)
-        late = F.coalesce(F.col("ts") < F.col("watermark_ts"), F.lit(False))
-        sinks.write_batch(marked.where(late).select("seq", "job_id", "action", "ts", "watermark_ts"),
-                          f"{out_dir}/late", batch_id)
-        high = marked.select(F.lit(0).alias("_k"), F.greatest(F.max("ts"), prior_high).alias("high_ts"))
-        high_marks.write(high.where(F.col("high_ts").isNotNull()), batch_id)
-        on_time = marked.where(~late).select(*SCHEMAS["commands"].fieldNames())
-        touched = on_time.where(F.col("job_id").isNotNull()).select(F.col("job_id").alias("id")).distinct()
-        earlier = job_log.current(before=batch_id)
-        current = (jobs.join(earlier.select("id"), "id", "left_anti").unionByName(earlier)
-                   .join(touched, "id", "left_semi"))
-        final, outcomes = lifecycle.replay(current, technicians, on_time)
-        sinks.write_batch(outcomes.drop("ts"), f"{out_dir}/outcomes", batch_id)
-        job_log.write(final, batch_id)
+        waiting = _held_commands(spark, out_dir, batch_id - 1).unionByName(batch).checkpoint()
+        clock = waiting.agg(F.max("ts")).first()[0]
+        # Up to the last command that is old enough, all are due: they come in seq order.
+        due = waiting.where(F.col("ts") <= F.lit(clock) - F.expr(f"INTERVAL {late_after}")).agg(F.max("seq")).first()[0]
+        released = F.lit(False) if due is None else F.col("seq") <= due
+        sinks.write_batch(waiting.where(~released), f"{out_dir}/held", batch_id)
+        _apply_commands(spark, tables_dir, out_dir, late_after, waiting.where(released), batch_id)
     return process
 
 
+def finish_stream_lifecycle(spark: SparkSession, tables_dir: str, out_dir: str, late_after: str = "1 HOUR") -> None:
+    """Apply the commands still held once the stream is drained.
+
+    They are written as the batch after the last one. A stream that is started
+    again writes that batch anew, from the commands held and what has arrived,
+    so finishing in between neither repeats nor loses a command.
+    """
+    held = sinks.read_batches(spark, f"{out_dir}/held", SCHEMAS["commands"])
+    last = held.agg(F.max(sinks.BATCH)).first()[0]
+    if last is not None:
+        _apply_commands(spark, tables_dir, out_dir, late_after, _held_commands(spark, out_dir, last), last + 1)
+
+
 def start_stream_lifecycle(spark: SparkSession, tables_dir: str, out_dir: str,
                            late_after: str = "1 HOUR", trigger: dict | None = None,
-                           max_files_per_trigger: int | None = None,
-                           redelivery_window: str | None = None) -> StreamingQuery:
+                           max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Apply the command stream to jobs in seq order, dropping late commands.
 
+    Commands are held until one ``late_after`` older than the newest has
+    arrived, so that those that overtook each other are applied in seq order;
+    call ``finish_stream_lifecycle`` after draining the stream for the rest.
     A command is late when its ts trails the greatest ts of all earlier
     commands by more than ``late_after``; late ones are reported and change
     nothing. Each micro-batch marks lateness with a running maximum carried
@@ -478,12 +450,10 @@ def start_stream_lifecycle(spark: SparkSession, tables_dir: str, out_dir: str,
     log) and upserts the changed jobs into the log, so a finished job is
     never reset to its snapshot row.
     """
-    commands = _deduped(read_stream(spark, tables_dir, "commands", max_files_per_trigger),
-                        redelivery_window)
-    jobs = read_table(spark, tables_dir, "jobs")
-    technicians = read_table(spark, tables_dir, "technicians")
+    commands = read_stream(spark, tables_dir, "commands", max_files_per_trigger).dropDuplicates(["seq"])
+    ensure_checkpoint_dir(spark)
     return (_writer(commands, out_dir, trigger)
-            .foreachBatch(_persisted(_lifecycle_batch(spark, jobs, technicians, out_dir, late_after))).start())
+            .foreachBatch(_persisted(_lifecycle_batch(spark, tables_dir, out_dir, late_after))).start())
 
 
 def read_stream_lifecycle(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
@@ -582,16 +552,14 @@ def _near_miss_batch(spark: SparkSession, out_dir: str, minutes: int):
 
 def start_stream_near_miss(spark: SparkSession, tables_dir: str, out_dir: str,
                            minutes: int = C.NEAR_MISS_MINUTES, trigger: dict | None = None,
-                           max_files_per_trigger: int | None = None,
-                           redelivery_window: str | None = None) -> StreamingQuery:
+                           max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Alert once per job when its pending state comes within ``minutes`` of its start.
 
     The clock is the greatest ts seen so far. State between micro-batches is
     one clock row per batch and an upsert log of each job's latest state and
     whether it has alerted, so a restart neither repeats nor loses alerts.
     """
-    feed = _deduped(read_stream(spark, tables_dir, "job_changes", max_files_per_trigger),
-                    redelivery_window)
+    feed = read_stream(spark, tables_dir, "job_changes", max_files_per_trigger).dropDuplicates(["seq"])
     return (_writer(feed, out_dir, trigger)
             .foreachBatch(_persisted(_near_miss_batch(spark, out_dir, minutes))).start())
 

@@ -95,3 +95,15 @@ def test_loaders_match_python_json_on_recorded_bodies(spark, folder):
         assert spark_rows(load(captures)) == rows_of(want)
         got_broken = {r.capture_id for r in payloads.broken_captures(captures, endpoint).collect()}
         assert got_broken == broken
+
+
+def test_text_after_the_array_is_quarantined_and_repeated_keys_are_not(spark):
+    # Made-up bodies: one with text after the array, one whose object repeats a key.
+    rows = [(1, None, "/jobs/", 200, '[{"id":1}] oops'), (2, None, "/jobs/", 200, '[{"id":1,"note":"a","note":"b"},{"id":3}]'),
+            (3, None, "/jobs/", 200, '[{"id":1}],2'), (4, None, "/jobs/", 200, "[]")]
+    captures = spark.createDataFrame(rows, "capture_id long, captured_at timestamp, endpoint string, http_status int, body string")
+    from crewflow.sources import payloads
+
+    assert sorted((r.capture_id, r.id) for r in payloads.captured_jobs(captures).collect()) == [(2, 1), (2, 3)]
+    broken = payloads.broken_captures(captures, "/jobs/").collect()
+    assert sorted((r.capture_id, r.reason) for r in broken) == [(1, "unparsable_body"), (3, "unparsable_body")]

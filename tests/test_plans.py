@@ -67,7 +67,11 @@ def test_no_pairing_without_keys_and_no_python(frames, name):
 def test_matching_never_tests_membership_per_pair(frames, name):
     plan = frames[name]._jdf.queryExecution().executedPlan().toString()
     assert "array_contains" not in plan
-    assert "Generate explode" in plan and "Join" in plan
+    if name == "assign_outcomes":
+        # Skills are matched before the stored table of one row per job; the calls then join it once.
+        assert plan.count("Join") == 1
+    else:
+        assert "Generate explode" in plan and "Join" in plan
 
 
 def test_replay_aggregates_are_hash_based(frames):

@@ -26,14 +26,19 @@ STATIC = ["jobs", "technicians", "job_requests", "technician_requests", "command
 
 
 def split_folder(spark, source: str, log: str, parts: int, upto: int | None = None,
-                 into: str | None = None) -> str:
-    """A tables folder whose ``log`` is ``parts`` files in seq order (the first ``upto``)."""
+                 into: str | None = None, reach=0) -> str:
+    """A tables folder whose ``log`` is ``parts`` files in seq order (the first ``upto``).
+
+    With ``reach``, rows up to so many places apart arrive in another order.
+    """
     folder = into or tempfile.mkdtemp(prefix="crewflow-split-", dir="/tmp")
     for name in STATIC:
         if name != log and not os.path.exists(table_path(folder, name)):
             os.symlink(table_path(source, name), table_path(folder, name))
     rows = pq.read_table(table_path(source, log))
     rows = rows.take(pc.sort_indices(rows, sort_keys=[("seq", "ascending")]))
+    if reach:
+        rows = rows.take(sorted(range(rows.num_rows), key=lambda index: jittered(index, reach)))
     target = table_path(folder, log)
     os.makedirs(target, exist_ok=True)
     size = -(-rows.num_rows // parts)
@@ -90,6 +95,11 @@ def batch_lifecycle(spark, folder):
     return final
 
 
+def drained_lifecycle(spark, folder, out):
+    streams.finish_stream_lifecycle(spark, folder, out)
+    return streams.read_stream_lifecycle(spark, folder, out)
+
+
 CASES = {
     "assign": (streams.start_stream_assign, lambda s, f, o: streams.read_stream_assign(s, o),
                batch_assign_arrivals, "job_changes"),
@@ -102,7 +112,7 @@ CASES = {
                   batch_latest_positions, "positions"),
     "merge": (streams.start_stream_merge_job_changes, streams.read_stream_merge_job_changes,
               batch_merge, "job_changes"),
-    "lifecycle": (streams.start_stream_lifecycle, streams.read_stream_lifecycle, batch_lifecycle,
+    "lifecycle": (streams.start_stream_lifecycle, drained_lifecycle, batch_lifecycle,
                   "commands"),
 }
 
@@ -219,34 +229,21 @@ def test_compacted_near_miss_state(spark, monkeypatch):
     assert_same(spark_rows(streams.read_stream_near_miss(spark, out)), expected)
 
 
-class _State:
-    """A stand-in for Spark's per-key group state in a direct call."""
-
-    def __init__(self, value=None):
-        self.value = value
-
-    @property
-    def exists(self):
-        return self.value is not None
-
-    def update(self, value):
-        self.value = value
-
+def jittered(index: int, reach: int) -> float:
+    """A place near ``index``, so that rows up to ``reach`` apart change order."""
+    return index + (index * 7919 % 101) / 101 * reach
 
-def test_grant_function_over_many_chunks():
-    import pandas as pd
 
-    def chunks(*groups):
-        return iter([pd.DataFrame({"seq": g, "_winner": [4] * len(g)}) for g in groups])
-
-    state = _State()
-    out = pd.concat(list(streams._grant((7,), chunks([5, 3, 9], [4, 1], [7]), state)))
-    codes = dict(zip(out["seq"], out["code"]))
-    assert codes == {1: 200, 3: 400, 4: 400, 5: 400, 7: 400, 9: 400}
-    assert out.loc[out["code"] == 200, "technician_id"].tolist() == [4]
-    assert state.value == (1,)
-    again = pd.concat(list(streams._grant((7,), chunks([0, 12]), state)))
-    assert set(again["code"]) == {400}
+@pytest.mark.parametrize("case, reach", [("outcomes", 100_000), ("lifecycle", 6)])
+def test_calls_that_overtake_each_other_give_the_batch_result(spark, case, reach):
+    start, read, batch, log = CASES[case]
+    folder = split_folder(spark, tables_dir(SF), log, 6, upto=4, reach=reach)
+    out = out_dir()
+    run(start, spark, folder, out, max_files_per_trigger=1)
+    read(spark, folder, out).count()  # what a drained stream gives must not spoil a later restart
+    split_folder(spark, tables_dir(SF), log, 6, into=folder, reach=reach)
+    run(start, spark, folder, out, max_files_per_trigger=1)
+    assert_same(spark_rows(read(spark, folder, out)), spark_rows(batch(spark, folder)))
 
 
 def test_late_commands_reported_by_the_stream_equal_the_batch_report(spark):
@@ -255,6 +252,7 @@ def test_late_commands_reported_by_the_stream_equal_the_batch_report(spark):
     folder = split_folder(spark, tables_dir(SF), "commands", 5)
     out = out_dir()
     run(streams.start_stream_lifecycle, spark, folder, out, max_files_per_trigger=1)
+    streams.finish_stream_lifecycle(spark, folder, out)
     got = streams.read_stream_lifecycle_late(spark, out)
     want = batch_lifecycle.late_commands(read_table(spark, folder, "commands"), 1)
     assert spark_rows(got) == spark_rows(want)
