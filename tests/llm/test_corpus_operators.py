@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from crewflow.llm import (decontamination, html_text, line_quality, mixing, near_duplicates, quality_rules,
@@ -17,6 +19,35 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 
 
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id long, size long, statistics string"
+
+
+def prose(seed: int, words: int) -> str:
+    dealt = random.Random(seed)
+    return " ".join("".join(dealt.choices("abcdefgh", k=dealt.randint(2, 7))) for _ in range(words))
+
+
+def made_up_rows() -> list[tuple]:
+    """Near and exact copies, shared passages, short, blank, long and null texts, and a repeated row."""
+    base, passage = prose(1, 120), prose(2, 40)
+    texts = [base, base, base + " one more", base.replace(" ", "\n", 3).upper(), prose(3, 60) + "\n" + passage,
+             passage + " " + prose(4, 50), None, "", "  \n\t", "two words", "Two  Words", "é ü ß 漢字 " * 30,
+             "x" * 500, prose(5, 30_000), "a | b & c # " * 12 + prose(6, 60), "same line here\n" * 20]
+    rows = [(i, text, None if i % 5 == 0 else "en", None if i % 4 == 0 else f"s{i % 3}", None, -i, 7, "taken")
+            for i, text in enumerate(texts)]
+    return rows + [rows[4]]
+
+
+@pytest.fixture(scope="session")
+def docs(spark):
+    return spark.createDataFrame(made_up_rows(), SCHEMA).repartition(3).cache()
+
+
+@pytest.fixture(scope="session")
+def no_docs(spark):
+    return spark.createDataFrame([], SCHEMA)
+
+
 def texts_of(docs) -> list[tuple]:
     return [(row.doc_id, row.text) for row in docs.collect()]
 
@@ -69,10 +100,10 @@ def test_near_duplicates_equal_all_pairs(docs, no_docs):
 
 
 def test_a_large_region_connects_what_all_pairs_connect():
-    random = np.random.default_rng(3)
-    base = np.sort(random.choice(1 << 40, 60, replace=False).astype(np.uint64))
-    sets = [np.unique(np.concatenate([base[random.random(60) > share], random.choice(1 << 40, 4).astype(np.uint64)]))
-            for share in random.uniform(0, 0.35, 150)]
+    dealt = np.random.default_rng(3)
+    base = np.sort(dealt.choice(1 << 40, 60, replace=False).astype(np.uint64))
+    sets = [np.unique(np.concatenate([base[dealt.random(60) > share], dealt.choice(1 << 40, 4).astype(np.uint64)]))
+            for share in dealt.uniform(0, 0.35, 150)]
     region = near_duplicates.Region(sets, 80)
     region.join()
     group = list(range(len(sets)))
@@ -172,9 +203,9 @@ def test_line_quality_learns_the_labels(spark, docs):
 
 
 def test_field_probabilities_equal_a_sum_over_all_labellings():
-    random = np.random.default_rng(5)
-    field = line_quality.Field(random.normal(size=3), random.normal(size=(2, 2)))
-    lines = random.normal(size=(4, 3))
+    dealt = np.random.default_rng(5)
+    field = line_quality.Field(dealt.normal(size=3), dealt.normal(size=(2, 2)))
+    lines = dealt.normal(size=(4, 3))
     total, good = 0.0, np.zeros(4)
     for number in range(16):
         labels = [number >> i & 1 for i in range(4)]
