@@ -42,6 +42,8 @@ PUBLIC_TECHNICIAN_COLUMNS = TECHNICIAN_COLUMNS[:4]
 
 NEAR_MISS_MINUTES = 30
 
+EARTH_RADIUS_KM = 6371.0088
+
 
 def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -114,6 +116,14 @@ def is_null_island(lat: str | Column = "lat", lon: str | Column = "lon") -> Colu
     return (col(lat) == 0.0) & (col(lon) == 0.0)
 
 
+def distance_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
+    """Great-circle distance of two points given in degrees (haversine formula); null if a coordinate is."""
+    across = F.pow(F.sin(F.radians(lat_b - lat_a) / 2), F.lit(2.0))
+    along = F.pow(F.sin(F.radians(lon_b - lon_a) / 2), F.lit(2.0))
+    chord = across + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * along
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(chord > 1, 1.0).otherwise(chord)))
+
+
 def normalized_text(text: str | Column) -> Column:
     """Lower case without leading or trailing Unicode white space.
 

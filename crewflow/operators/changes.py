@@ -8,11 +8,12 @@ many changes costs one row per map task before the shuffle.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from crewflow.functions import columns as C
 from crewflow.operators.ordering import neighbour_in_group
 
 
@@ -91,3 +92,30 @@ def invalid_transitions(jobs: DataFrame, changes: DataFrame) -> DataFrame:
     return (ordered.select("seq", "id", prev.alias("from_status"), F.col("status").alias("to_status"))
             .where(~F.col("from_status").eqNullSafe(F.col("to_status"))
                    & ~_allowed(F.col("from_status"), F.col("to_status"))))
+
+
+def pending_backlog_daily(jobs: DataFrame, changes: DataFrame, first_day: date) -> DataFrame:
+    """Pending jobs at the end of each UTC day from the snapshot's day to the last change's.
+
+    Per job and day only the last state is kept, by partial ``max``. The
+    snapshot row counts as a state of the first day before all changes, since
+    a null time sorts first. A day then adds the jobs that became pending and
+    takes away those that ceased to be, so a job costs one row for each day
+    on which it changed.
+    """
+    pending = C.is_pending().cast("int").alias("pending")
+    start = F.lit(first_day)
+    snapshot = jobs.select("id", start.alias("day"), F.lit(None).cast("timestamp").alias("ts"),
+                           F.lit(None).cast("long").alias("seq"), pending)
+    feed = changes.select("id", F.greatest(C.utc_date("ts"), start).alias("day"), "ts", "seq", pending)
+    states = (snapshot.unionByName(feed).groupBy("id", "day")
+              .agg(F.max(F.struct("ts", "seq", "pending"))["pending"].alias("pending")))
+    before = F.lag("pending", 1, 0).over(Window.partitionBy("id").orderBy("day"))
+    moves = (states.withColumn("change", F.col("pending") - before)
+             .groupBy("day").agg(F.sum("change").alias("change")))
+    last_day = F.greatest(start, F.coalesce(F.max(C.utc_date("ts")), start))
+    days = changes.agg(F.explode(F.sequence(start, last_day)).alias("day"))
+    # One row per calendar day is left here.
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (days.join(moves, "day", "left")
+            .select("day", F.sum(F.coalesce("change", F.lit(0))).over(so_far).alias("pending_jobs")))

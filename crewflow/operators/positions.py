@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewflow.functions import columns as C
+from crewflow.operators.ordering import neighbour_in_group
 
 PING_COLUMNS = ["seq", "ts", "technician_id", "lat", "lon", "source", "accuracy_m"]
 
@@ -58,3 +59,18 @@ def silent_technicians(technicians: DataFrame, positions: DataFrame, as_of: date
             .join(clean, "technician_id", "left")
             .where(F.col("last_ts").isNull() | (F.col("last_ts") < F.lit(as_of - timedelta(hours=hours))))
             .select("technician_id", "last_ts"))
+
+
+def technician_travel_daily(technicians: DataFrame, positions: DataFrame) -> DataFrame:
+    """Clean pings and kilometres travelled per technician and UTC day.
+
+    A leg between two neighbouring pings counts for the day of the later one.
+    Neighbours come from a global range order, so the track of a device that
+    sends a large share of all pings is spread over many tasks.
+    """
+    pings = (clean_positions(technicians, positions)
+             .select("technician_id", "ts", "seq", F.struct("lat", "lon").alias("_here")))
+    tracks = neighbour_in_group(pings, ["technician_id"], ["ts", "seq"], "_here", "_before")
+    leg = C.distance_km(F.col("_before.lat"), F.col("_before.lon"), F.col("_here.lat"), F.col("_here.lon"))
+    return (tracks.groupBy("technician_id", C.utc_date("ts").alias("day"))
+            .agg(F.count(F.lit(1)).alias("pings"), F.coalesce(F.sum(leg), F.lit(0.0)).alias("km")))

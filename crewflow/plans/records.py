@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crewflow.operators import changes, positions, quality
+from crewflow.operators import changes, map_tiles, positions, quality
 from crewflow.plans import params
 from crewflow.session import new_output_dir
 from crewflow.sources.storage import write_report, write_version
@@ -59,3 +59,21 @@ def silent_technicians(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return positions.silent_technicians(t.technicians, t.positions,
                                         params.SILENCE_AS_OF, params.SILENCE_HOURS)
+
+
+def technician_travel_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pings and kilometres travelled per technician and UTC day."""
+    t = Tables(spark, tables_dir)
+    return positions.technician_travel_daily(t.technicians, t.positions)
+
+
+def map_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open jobs and technicians per web-map tile at every zoom level."""
+    t = Tables(spark, tables_dir)
+    return map_tiles.map_view(t.jobs, t.technicians, t.positions, t.job_sites)
+
+
+def pending_backlog_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pending jobs at the end of each UTC day since the snapshot."""
+    t = Tables(spark, tables_dir)
+    return changes.pending_backlog_daily(t.jobs, t.job_changes, params.SNAPSHOT_AS_OF.date())

@@ -74,6 +74,9 @@ JOBS: dict[str, Job] = {
     "latest_positions": records.latest_positions,
     "clean_positions": records.clean_positions,
     "silent_technicians": records.silent_technicians,
+    "technician_travel_daily": records.technician_travel_daily,
+    "map_view": records.map_view,
+    "pending_backlog_daily": records.pending_backlog_daily,
     "stream_assign": streams.stream_assign,
     "stream_assign_outcomes": streams.stream_assign_outcomes,
     "stream_current_selections": streams.stream_current_selections,

@@ -52,6 +52,8 @@ JOB_CHANGES = _schema(("seq", _L), ("ts", _TS), ("id", _L),
 API_CAPTURES = _schema(("capture_id", _L), ("captured_at", _TS),
                        ("endpoint", _S), ("http_status", _I), ("body", _S))
 
+JOB_SITES = _schema(("job_id", _L), ("lat", _D), ("lon", _D))
+
 SCHEMAS: dict[str, T.StructType] = {
     "jobs": JOBS,
     "technicians": TECHNICIANS,
@@ -62,6 +64,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "toggles": TOGGLES,
     "job_changes": JOB_CHANGES,
     "api_captures": API_CAPTURES,
+    "job_sites": JOB_SITES,
 }
 
 

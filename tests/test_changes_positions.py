@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import timedelta
 
 from conftest import CLOCK, frame
-from crewflow.operators import changes, positions
+from crewflow.operators import changes, map_tiles, positions
 
 
 def change(seq, minutes, job, status, tech=None):
@@ -50,3 +50,33 @@ def test_latest_clean_and_silent_positions(spark, technicians):
     silent = {r.technician_id for r in positions.silent_technicians(
         technicians, pings, CLOCK + timedelta(hours=2), 24).collect()}
     assert silent == {2, 3, 4, 5, 6}
+
+
+def test_backlog_counts_the_last_state_of_each_day(spark):
+    start = CLOCK.date()
+    jobs = frame(spark, [(1, "c", "l", "s", "pending", None, None, 1), (2, "c", "l", "s", "assigned", 3, None, 2)], "jobs")
+    day = 24 * 60
+    feed = frame(spark, [change(1, -60, 2, "pending"), change(2, day + 5, 1, "assigned"),
+                         change(3, day + 9, 1, "pending"), change(4, 3 * day, 1, "cancelled"),
+                         change(4, 3 * day, 1, "cancelled"), change(5, day, 70, "pending")], "job_changes")
+    got = {(r.day - start).days: r.pending_jobs for r in changes.pending_backlog_daily(jobs, feed, start).collect()}
+    assert got == {0: 2, 1: 3, 2: 3, 3: 2}
+    none = changes.pending_backlog_daily(jobs, feed.limit(0), start).collect()
+    assert [tuple(r) for r in none] == [(start, 1)]
+
+
+def test_travel_takes_late_pings_in_time_order(spark, technicians):
+    day = 24 * 60
+    log = frame(spark, [ping(1, 0, 1, 0.0, 1.0), ping(2, day, 1, 0.0, 3.0), ping(3, 10, 1, 0.0, 2.0),
+                        ping(3, 10, 1, 0.0, 2.0), ping(4, 20, 1, 0.0, 0.0)], "positions")
+    got = sorted(tuple(r) for r in positions.technician_travel_daily(technicians, log).collect())
+    degree = 111.19508
+    assert [(r[0], r[2], round(r[3] / degree, 5)) for r in got] == [(1, 2, 1.0), (1, 1, 1.0)]
+
+
+def test_map_places_poles_and_edges_on_the_map(spark, jobs, technicians):
+    sites = spark.createDataFrame([(1, 90.0, 180.0), (1, -90.0, -180.0), (1, 0.0, 0.0), (1, None, 5.0)],
+                                  "job_id long, lat double, lon double")
+    got = {(r.zoom, r.x, r.y): (r.jobs, r.technicians) for r in map_tiles.map_view(
+        jobs.where("id = 1"), technicians, frame(spark, [ping(1, 0, 1, 0.0, 10.0)], "positions"), sites, 1).collect()}
+    assert got == {(0, 0, 0): (2, 1), (1, 1, 0): (1, 0), (1, 0, 1): (1, 0), (1, 1, 1): (0, 1)}
