@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewflow.functions import columns as C
-from crewflow.operators.ordering import neighbour_in_group
+from crewflow.operators.ordering import global_rank, neighbour_in_group
 
 
 DATA_COLUMNS = ["customer_name", "location", "required_skill", "status",
@@ -66,6 +66,35 @@ def jobs_as_of(jobs: DataFrame, changes: DataFrame, as_of: datetime) -> DataFram
     return overlay(jobs, latest_changes(changes, as_of)).select("id", *DATA_COLUMNS)
 
 
+def jobs_history(jobs: DataFrame, changes: DataFrame) -> DataFrame:
+    """One row per version of each job with its period ``[valid_from, valid_to)``.
+
+    States are the snapshot row and then the changes by ts; of changes with
+    the same ts the greatest seq counts. Neighbouring states with equal data
+    are one version. Versions are ranked once over the whole table in (id, ts)
+    order: the number within the job and the next version follow from that rank
+    by equi-joins, so a job with very many changes is never sorted in one task.
+    """
+    data = F.struct(*DATA_COLUMNS).alias("_data")
+    snapshot = jobs.select("id", F.lit(None).cast("timestamp").alias("valid_from"),
+                           F.lit(None).cast("long").alias("change_seq"), data)
+    feed = (changes.groupBy("id", F.col("ts").alias("valid_from"))
+            .agg(F.max(F.struct("seq", *DATA_COLUMNS)).alias("_c"))
+            .select("id", "valid_from", F.col("_c.seq").alias("change_seq"),
+                    F.struct(*[F.col(f"_c.{c}").alias(c) for c in DATA_COLUMNS]).alias("_data")))
+    states = neighbour_in_group(snapshot.unionByName(feed), ["id"], ["valid_from"], "_data", "_before")
+    begins = states.where(F.col("_before").isNull() | ~F.col("_data").eqNullSafe(F.col("_before")))
+    versions = global_rank(begins.drop("_before"), ["id", "valid_from"], "_rank")
+    firsts = versions.groupBy("id").agg(F.min("_rank").alias("_first"))
+    # The row that follows in the order ends this version if it is of the same job.
+    following = versions.select((F.col("_rank") - 1).alias("_rank"), F.col("id").alias("_next_id"),
+                                F.col("valid_from").alias("_next_from"))
+    return (versions.join(firsts, "id").join(following, "_rank", "left")
+            .select("id", (F.col("_rank") - F.col("_first") + 1).cast("int").alias("version"), "_data.*",
+                    "valid_from", F.when(F.col("_next_id") == F.col("id"), F.col("_next_from")).alias("valid_to"),
+                    "change_seq"))
+
+
 def _allowed(prev, new):
     cond = F.lit(False)
     for a, b in ALLOWED_MOVES:

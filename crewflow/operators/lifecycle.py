@@ -38,7 +38,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewflow.functions import columns as C
-from crewflow.operators.matching import first_qualified
+from crewflow.operators.matching import holder_timeline
 
 _MIN_SEQ = -(2 ** 63)
 
@@ -149,7 +149,8 @@ _S_OTHER, _S_PENDING, _S_ASSIGNED, _S_IN_PROGRESS = -1, 0, 1, 2
 _K_TO_ASSIGNED, _K_CANCEL, _K_START, _K_COMPLETE, _K_REASSIGN = 1, 2, 3, 4, 5
 
 
-def classify_commands(jobs: DataFrame, technicians: DataFrame, commands: DataFrame) -> DataFrame:
+def classify_commands(jobs: DataFrame, technicians: DataFrame, commands: DataFrame,
+                      in_arrival_order: bool = False) -> DataFrame:
     """Distinct commands with everything their code depends on besides order.
 
     Adds ``problem``, ``_found`` (the job exists), ``_status0`` and ``_tech0``
@@ -158,9 +159,17 @@ def classify_commands(jobs: DataFrame, technicians: DataFrame, commands: DataFra
     technician exists), ``_kind``: the move the command makes when its job is
     in the right status (null when it can never be accepted), and
     ``_to_tech``: the technician such a move sets.
+
+    With ``in_arrival_order`` a command sees only jobs and technicians whose
+    ``created_seq`` is below its own seq. Ids rise with ``created_seq`` for all
+    rows made after the snapshot, so the lowest-id holder of a skill is also the
+    first one to be seen, and one winner per skill is enough.
     """
-    winners = first_qualified(technicians).select(
-        F.col("skill").alias("required_skill"), F.col("technician_id").alias("_winner"))
+    since = F.col("created_seq") if in_arrival_order else F.lit(None).cast("long")
+    technicians = technicians.withColumn("created_seq", since)
+    winners = (holder_timeline(technicians).groupBy(F.col("skill").alias("required_skill"))
+               .agg(F.min("technician_id").alias("_winner"),
+                    F.min_by("created_seq", "technician_id").alias("_winner_since")))
     status_code = (F.when(F.col("status") == C.PENDING, F.lit(_S_PENDING))
                    .when(F.col("status") == C.ASSIGNED, F.lit(_S_ASSIGNED))
                    .when(F.col("status") == C.IN_PROGRESS, F.lit(_S_IN_PROGRESS))
@@ -168,15 +177,22 @@ def classify_commands(jobs: DataFrame, technicians: DataFrame, commands: DataFra
     facts = (jobs.select(F.col("id").alias("job_id"), F.col("status").alias("_status0"),
                          status_code.alias("_s0"),
                          F.col("assigned_technician_id").alias("_tech0"), "required_skill",
-                         F.lit(True).alias("_found"))
+                         F.lit(True).alias("_found"), since.alias("_job_since"))
              .join(winners, "required_skill", "left")
              .drop("required_skill"))
-    known = technicians.select(F.col("id").alias("technician_id"), F.lit(True).alias("_known"))
+    known = (technicians.groupBy(F.col("id").alias("technician_id"))
+             .agg(F.min("created_seq").alias("_known_since")).withColumn("_known", F.lit(True)))
+
+    def seen(since_col: str) -> Column:
+        return F.col(since_col).isNull() | (F.col(since_col) < F.col("seq"))
+
     cmds = distinct_commands(commands).withColumn("problem", command_problem())
     joined = (cmds.join(facts, "job_id", "left")
-              .join(known.distinct(), "technician_id", "left")
-              .withColumn("_found", F.coalesce("_found", F.lit(False)))
-              .withColumn("_known", F.coalesce("_known", F.lit(False))))
+              .join(known, "technician_id", "left")
+              .withColumn("_found", F.coalesce("_found", F.lit(False)) & seen("_job_since"))
+              .withColumn("_known", F.coalesce("_known", F.lit(False)) & seen("_known_since"))
+              .withColumn("_winner", F.when(seen("_winner_since"), F.col("_winner")))
+              .drop("_job_since", "_known_since", "_winner_since"))
     a = F.col("action")
     ok = F.col("problem").isNull() & F.col("_found")
     kind = (F.when(~ok, F.lit(None))
@@ -332,14 +348,16 @@ def replay_final_jobs(jobs: DataFrame, timeline: DataFrame) -> DataFrame:
 
 
 def replay(jobs: DataFrame, technicians: DataFrame, commands: DataFrame,
-           materialize: bool = True) -> tuple[DataFrame, DataFrame]:
+           materialize: bool = True, in_arrival_order: bool = False) -> tuple[DataFrame, DataFrame]:
     """Replay the command log; returns ``(final_jobs, outcomes)``.
 
+    ``in_arrival_order`` hides jobs and technicians from commands that came before them.
+
     With ``materialize`` the classified commands and the per-job timeline are
     checkpointed: the passes and the outcome join all read them, and a lost
     executor recomputes from the checkpoint rather than from the raw log.
     """
-    classified = classify_commands(jobs, technicians, commands)
+    classified = classify_commands(jobs, technicians, commands, in_arrival_order)
     if materialize:
         classified = classified.checkpoint(eager=True)
     timeline = status_timeline(classified)
@@ -349,6 +367,53 @@ def replay(jobs: DataFrame, technicians: DataFrame, commands: DataFrame,
     return replay_final_jobs(jobs, timeline), outcomes
 
 
+def _by_create_call(new_jobs: DataFrame, new_job_commands: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """New jobs and their commands in the form of ``jobs`` and ``commands``.
+
+    Callers of new jobs know no job id, so the seq of the create call is the id on both sides.
+    """
+    return (new_jobs.withColumn("id", F.col("created_seq")),
+            new_job_commands.withColumnRenamed("created_seq", "job_id"))
+
+
+def rebuild_from_calls(jobs: DataFrame, new_jobs: DataFrame, technicians: DataFrame, commands: DataFrame,
+                       new_job_commands: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Snapshot and new jobs after every logged call; returns ``(final_jobs, outcomes)``.
+
+    ``technicians`` holds those of the snapshot and the new ones. Jobs do not
+    affect each other, so the two command logs are replayed side by side. An
+    outcome names its job by ``job_id`` or, for new jobs, by ``created_seq``.
+    """
+    old_final, old_outcomes = replay(jobs, technicians, commands, in_arrival_order=True)
+    keyed, calls = _by_create_call(new_jobs, new_job_commands)
+    new_final, new_outcomes = replay(keyed, technicians, calls, in_arrival_order=True)
+    new_final = new_final.drop("id").join(new_jobs.select("id", "created_seq"), "created_seq")
+    outcomes = old_outcomes.unionByName(new_outcomes.withColumnRenamed("job_id", "created_seq"),
+                                        allowMissingColumns=True)
+    return old_final.unionByName(new_final), outcomes
+
+
+def assignment_latency(new_jobs: DataFrame, job_requests: DataFrame, technicians: DataFrame,
+                       new_job_commands: DataFrame) -> DataFrame:
+    """Per new job, the time from its create call to its first accepted assign or manual_assign.
+
+    A new job is pending, so the first command able to move it on decides: if
+    that is a cancel, the job is never assigned. One partial ``min`` per job
+    finds it, however many calls a job draws.
+    """
+    keyed, calls = _by_create_call(new_jobs, new_job_commands)
+    moves = (classify_commands(keyed, technicians, calls, in_arrival_order=True)
+             .where(F.col("_kind").isin(_K_TO_ASSIGNED, _K_CANCEL)))
+    first = (moves.groupBy(F.col("job_id").alias("created_seq"))
+             .agg(*_first(F.lit(True), "t1", ("_kind", "ts"))))
+    created = job_requests.select(F.col("seq").alias("created_seq"), F.col("ts").alias("created_ts"))
+    return (new_jobs.select("created_seq", F.col("id").alias("job_id"))
+            .join(created, "created_seq").join(first, "created_seq", "left")
+            .withColumn("assigned_ts", F.when(F.col("t1_kind") == _K_TO_ASSIGNED, F.col("t1_ts")))
+            .select("created_seq", "job_id", "created_ts", "assigned_ts",
+                    C.minutes_between(F.col("created_ts"), F.col("assigned_ts")).alias("minutes_to_assign")))
+
+
 def replay_code_summary(outcomes: DataFrame) -> DataFrame:
     """Replay outcomes per stored action and code."""
     return outcomes.groupBy("action", "code").agg(F.count(F.lit(1)).alias("commands"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewflow.operators import lifecycle
+from crewflow.operators import intake, lifecycle
 from crewflow.plans import params
 from crewflow.session import new_output_dir
 from crewflow.sources.storage import write_report, write_version
@@ -116,3 +116,27 @@ def technician_utilisation_daily(spark: SparkSession, tables_dir: str) -> DataFr
     """Jobs each technician started and completed per UTC day in the replay."""
     _, outcomes = _replayed(spark, tables_dir)
     return lifecycle.technician_utilisation_daily(outcomes)
+
+
+def rebuild_from_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The jobs table after every logged call, new jobs and technicians included.
+
+    Publishes the jobs and technicians tables and the outcome of every
+    command; commands with code 422 also go to a quarantine folder.
+    """
+    t = Tables(spark, tables_dir)
+    technicians = write_version(intake.technician_intake(t.technicians, t.technician_requests),
+                                new_output_dir(spark, "technicians"))
+    final, outcomes = lifecycle.rebuild_from_calls(t.jobs, intake.new_jobs(t.jobs, t.job_requests), technicians,
+                                                   t.commands, t.new_job_commands)
+    written = write_version(outcomes, new_output_dir(spark, "call_outcomes"))
+    write_report(written.where(F.col("code") == 422), new_output_dir(spark, "quarantine/calls"))
+    return write_version(final, new_output_dir(spark, "jobs"))
+
+
+def assignment_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per job created after the snapshot: time from its create call to its first accepted assign."""
+    t = Tables(spark, tables_dir)
+    return lifecycle.assignment_latency(intake.new_jobs(t.jobs, t.job_requests), t.job_requests,
+                                        intake.technician_intake(t.technicians, t.technician_requests),
+                                        t.new_job_commands)

@@ -77,3 +77,9 @@ def pending_backlog_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pending jobs at the end of each UTC day since the snapshot."""
     t = Tables(spark, tables_dir)
     return changes.pending_backlog_daily(t.jobs, t.job_changes, params.SNAPSHOT_AS_OF.date())
+
+
+def jobs_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every job with its period of validity; written as a table."""
+    t = Tables(spark, tables_dir)
+    return write_version(changes.jobs_history(t.jobs, t.job_changes), new_output_dir(spark, "jobs_history"))

@@ -67,6 +67,8 @@ JOBS: dict[str, Job] = {
     "replay_code_summary": lifecycle.replay_code_summary,
     "job_cycle_times": lifecycle.job_cycle_times,
     "rejected_request_hotspots": lifecycle.rejected_request_hotspots,
+    "rebuild_from_calls": lifecycle.rebuild_from_calls,
+    "assignment_latency": lifecycle.assignment_latency,
     "merge_job_changes": records.merge_job_changes,
     "jobs_as_of": records.jobs_as_of,
     "invalid_transitions": records.invalid_transitions,
@@ -77,6 +79,7 @@ JOBS: dict[str, Job] = {
     "technician_travel_daily": records.technician_travel_daily,
     "map_view": records.map_view,
     "pending_backlog_daily": records.pending_backlog_daily,
+    "jobs_history": records.jobs_history,
     "stream_assign": streams.stream_assign,
     "stream_assign_outcomes": streams.stream_assign_outcomes,
     "stream_current_selections": streams.stream_current_selections,

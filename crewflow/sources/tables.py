@@ -52,6 +52,9 @@ JOB_CHANGES = _schema(("seq", _L), ("ts", _TS), ("id", _L),
 API_CAPTURES = _schema(("capture_id", _L), ("captured_at", _TS),
                        ("endpoint", _S), ("http_status", _I), ("body", _S))
 
+NEW_JOB_COMMANDS = _schema(("seq", _L), ("ts", _TS), ("created_seq", _L),
+                           ("action", _S), ("technician_id", _L))
+
 JOB_SITES = _schema(("job_id", _L), ("lat", _D), ("lon", _D))
 
 SCHEMAS: dict[str, T.StructType] = {
@@ -65,6 +68,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "job_changes": JOB_CHANGES,
     "api_captures": API_CAPTURES,
     "job_sites": JOB_SITES,
+    "new_job_commands": NEW_JOB_COMMANDS,
 }
 
 

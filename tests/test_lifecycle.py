@@ -96,6 +96,40 @@ def test_replay_equals_sequential_model_on_random_logs(spark, seed):
     assert got_final == want_final
 
 
+@pytest.mark.parametrize("seed", [1, 2])
+def test_rebuild_shows_each_call_only_what_existed_by_then(spark, seed):
+    """Each call is replayed by the model with the jobs and technicians created before it."""
+    rng = random.Random(seed)
+    old_techs = [(1, "t1", "x", "a", -2)]
+    new_techs = [(2, "t2", "x", "b,a", 30), (3, "t3", "x", "b,c", 60)]
+    old_jobs = [(j, "c", "x", rng.choice("abc"), rng.choice(STATUSES), None, None, -9 + j) for j in (1, 2, 3)]
+    new_jobs = [(j, "c", "x", rng.choice("abc"), "pending", None, None, 10 * j + 5) for j in (4, 5, 6, 7)]
+    seqs = [s for s in range(1, 160) if s not in {r[-1] for r in new_techs + new_jobs}]
+    log = [(s, CLOCK + timedelta(seconds=s), rng.choice([1, 2, 3, 4, 45, 55, 65, 75, 99, None]),
+            rng.choice(ACTIONS[:6]), rng.choice([1, 2, 3, 9, None])) for s in seqs]
+    commands = [c for c in log if c[0] % 2]
+    calls = [c for c in log if c[0] % 2 == 0]
+
+    final, outcomes = lifecycle.rebuild_from_calls(
+        frame(spark, old_jobs, "jobs"), frame(spark, new_jobs, "jobs"),
+        frame(spark, old_techs + new_techs, "technicians"), frame(spark, commands, "commands"),
+        frame(spark, calls, "new_job_commands"))
+
+    want_final, want_codes = {}, {}
+    for jobs, part in ((old_jobs, commands), ([(j[-1], *j[1:]) for j in new_jobs], calls)):
+        state = {j[0]: j for j in jobs}
+        for call in part:
+            there = [j for j in state.values() if j[-1] < call[0]]
+            after, codes = model_replay(there, [t for t in old_techs + new_techs if t[-1] < call[0]], [call])
+            want_codes |= codes
+            state |= {j[0]: (*j[:4], *after[j[0]], *j[6:]) for j in there}
+        want_final |= {j[-1]: j[4:6] for j in state.values()}
+    assert {r.seq: (r.code, r.technician_id) for r in outcomes.collect()} == want_codes
+    rows = final.collect()
+    assert {r.created_seq: (r.status, r.assigned_technician_id) for r in rows} == want_final
+    assert {r.id for r in rows} == set(range(1, 8))
+
+
 def test_simple_actions_judge_each_call_against_the_snapshot(spark, jobs, technicians):
     cmds = commands_of(spark, [(1, 9, "start", None), (2, 9, "start", None), (3, 1, "cancel", None),
                                (4, 10, "cancel", None), (5, 1, "manual_assign", 77),
