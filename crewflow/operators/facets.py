@@ -110,10 +110,11 @@ def user_visible_jobs(toggles: DataFrame, jobs: DataFrame, technicians: DataFram
     """``(user_id, visible_jobs)``: how many jobs each dispatcher's selection shows.
 
     Jobs are first reduced to counts per cell (location, required_skill,
-    technician name). Each user reaches the cells through one facet they
-    restrict: the one whose selected values cover the fewest cells, found
-    from per-value cell counts. The user's other facets are then tested
-    against their selection arrays. Users without any restriction see every
+    technician name), and these to counts for every subset of the three. A user
+    reads only the counts for the facets they restrict, so one who picks
+    regions reads one row per region. With several facets, the user reaches the
+    cells through the one whose selected values cover the fewest, and the
+    others are tested against their selection arrays. Users without any restriction see every
     job. No user is paired with every job, and a user who also selected a
     rare value never expands through a common one.
     """
@@ -121,19 +122,24 @@ def user_visible_jobs(toggles: DataFrame, jobs: DataFrame, technicians: DataFram
               .select("user_id", "facet", "item"))
     arrays = (chosen.groupBy("user_id")
               .agg(*[F.collect_set(F.when(F.col("facet") == f, F.col("item"))).alias(f) for f in FACETS]))
+    # As in grouping_id(), a bit is set for each facet that is left out.
+    left_out = sum((F.size(f) == 0).cast("long") * bit for f, bit in zip(FACETS, (4, 2, 1)))
+    chosen = chosen.join(arrays.select("user_id", left_out.alias("_left_out")), "user_id")
     names = technicians.select(F.col("id").alias("assigned_technician_id"),
                                F.col("name").alias("_tech_name"))
     cells = (jobs.join(names, "assigned_technician_id", "left")
              .groupBy("location", "required_skill", "_tech_name")
-             .agg(F.count(F.lit(1)).alias("_jobs")))
+             .agg(F.count(F.lit(1)).alias("_count"))
+             .cube("location", "required_skill", "_tech_name")
+             .agg(F.sum("_count").alias("_jobs"), F.grouping_id().alias("_left_out")))
     by_value = cells.select(
         F.inline(F.array(
             F.struct(F.lit(REGION).alias("facet"), F.col("location").alias("item")),
             F.struct(F.lit(JOB_TYPE).alias("facet"), F.col("required_skill").alias("item")),
             F.struct(F.lit(TECHNICIAN).alias("facet"), F.col("_tech_name").alias("item")))),
-        "location", "required_skill", "_tech_name", "_jobs").where(F.col("item").isNotNull())
-    value_cells = by_value.groupBy("facet", "item").agg(F.count(F.lit(1)).alias("_cells"))
-    facet_sizes = (chosen.join(value_cells, ["facet", "item"], "left")
+        "location", "required_skill", "_tech_name", "_left_out", "_jobs").where(F.col("item").isNotNull())
+    value_cells = by_value.groupBy("_left_out", "facet", "item").agg(F.count(F.lit(1)).alias("_cells"))
+    facet_sizes = (chosen.join(value_cells, ["_left_out", "facet", "item"], "left")
                    .groupBy("user_id", "facet")
                    .agg(F.sum(F.coalesce("_cells", F.lit(0))).alias("_size")))
     narrowest = (facet_sizes.groupBy("user_id")
@@ -144,7 +150,7 @@ def user_visible_jobs(toggles: DataFrame, jobs: DataFrame, technicians: DataFram
     def passes(f: str, value: str):
         return (F.size(F.col(f)) == 0) | F.coalesce(F.array_contains(F.col(f), F.col(value)), F.lit(False))
 
-    matched = (probes.join(by_value, ["facet", "item"]).join(arrays, "user_id")
+    matched = (probes.join(by_value, ["_left_out", "facet", "item"]).join(arrays, "user_id")
                .where(passes(REGION, "location") & passes(JOB_TYPE, "required_skill")
                       & passes(TECHNICIAN, "_tech_name"))
                .groupBy("user_id").agg(F.sum("_jobs").alias("_visible")))

@@ -317,7 +317,8 @@ NEW_JOB_ROWS = T.StructType([T.StructField("created_seq", T.LongType()), T.Struc
                              T.StructField("location", T.StringType()),
                              T.StructField("required_skill", T.StringType()),
                              T.StructField("status", T.StringType()),
-                             T.StructField("assigned_technician_id", T.LongType())])
+                             T.StructField("assigned_technician_id", T.LongType()),
+                             T.StructField("time_window_start", T.TimestampType())])
 _ID_MARKS = T.StructType([T.StructField("_k", T.IntegerType()), T.StructField("last_id", T.LongType())])
 
 
@@ -340,7 +341,8 @@ def _intake_batch(spark: SparkSession, jobs: DataFrame, out_dir: str):
         rows = ranked.select(F.col("seq").alias("created_seq"), (base + F.col("_rank")).alias("id"),
                              "customer_name", "location", "required_skill",
                              F.lit(C.PENDING).alias("status"),
-                             F.lit(None).cast("long").alias("assigned_technician_id"))
+                             F.lit(None).cast("long").alias("assigned_technician_id"),
+                             F.lit(None).cast("timestamp").alias("time_window_start"))
         sinks.write_batch(rows, f"{out_dir}/new_jobs", batch_id)
         written = sinks.read_batches(spark, f"{out_dir}/new_jobs", NEW_JOB_ROWS).where(
             F.col(sinks.BATCH) == batch_id)
@@ -369,9 +371,19 @@ def start_stream_job_intake(spark: SparkSession, tables_dir: str, out_dir: str,
 
 
 def read_stream_job_intake(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The rows created so far, without the start time that no create call sets."""
+    return _new_jobs(spark, out_dir).drop("time_window_start")
+
+
+def _new_jobs(spark: SparkSession, out_dir: str) -> DataFrame:
     return sinks.read_batches(spark, f"{out_dir}/new_jobs", NEW_JOB_ROWS).drop(sinks.BATCH)
 
 
+def read_stream_jobs_table(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """The jobs table with the rows that ``start_stream_job_intake`` appended so far."""
+    return read_table(spark, tables_dir, "jobs").unionByName(_new_jobs(spark, out_dir))
+
+
 _JOB_STATE = T.StructType([f for f in SCHEMAS["jobs"].fields])
 _HIGH_MARKS = T.StructType([T.StructField("_k", T.IntegerType()), T.StructField("high_ts", T.TimestampType())])
 _LATE_ROWS = T.StructType([T.StructField("seq", T.LongType()), T.StructField("job_id", T.LongType()),
@@ -524,7 +536,10 @@ def _near_miss_batch(spark: SparkSession, out_dir: str, minutes: int):
         prior_clock = marks.select(F.max("clock")).scalar()
         state = job_state.current(before=batch_id)
         done = state.where(F.col("alerted"))
-        waiting = state.where(~F.col("alerted")).drop("alerted")
+        # Only jobs whose alert is due by the end of the batch take part in it.
+        clock = F.greatest(batch.select(F.max("ts")).scalar(), prior_clock)
+        due = F.col("time_window_start") - F.expr(f"INTERVAL {int(minutes)} MINUTES") <= clock
+        waiting = state.where(~F.col("alerted") & (F.col("status") == C.PENDING) & due).drop("alerted")
         alerts = near_miss_alerts(rows, waiting, done, prior_clock, minutes)
         sinks.write_batch(alerts, f"{out_dir}/alerts", batch_id)
         fresh = sinks.read_batches(spark, f"{out_dir}/alerts", ALERT_ROWS).where(

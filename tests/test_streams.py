@@ -146,6 +146,9 @@ def test_job_intake_stream_numbers_every_valid_call_once(spark):
     split_folder(spark, tables_dir(SF), "job_requests", parts, into=folder)
     run(streams.start_stream_job_intake, spark, folder, out, max_files_per_trigger=1)
     got = streams.read_stream_job_intake(spark, out)
+    table = streams.read_stream_jobs_table(spark, folder, out)
+    assert table.columns == read_table(spark, folder, "jobs").columns
+    assert table.select("id").distinct().count() == read_table(spark, folder, "jobs").count() + got.count()
     requests = read_table(spark, folder, "job_requests")
     expected = intake.new_jobs(read_table(spark, folder, "jobs"), requests)
     cols = ["created_seq", "customer_name", "location", "required_skill", "status",
