@@ -2,21 +2,27 @@
 
 A page becomes a list of lines, one per block element (paragraph, heading,
 list item, table cell and so on) in page order. Text lengths are summed over
-a sliding window of lines. The article starts where that sum surges and ends
-where it dives, and the lines between the two points are its text.
-
-Lines that markup names as something else than the article weigh nothing:
-menus, page headers and footers, sidebars, notices, adverts, forms and reader
-comments. If a page has an ``<article>`` or ``<main>`` element, lines outside
-it weigh nothing either. Link text does not count towards a line's weight on
-pages without such an element, where only the lengths can tell.
+a sliding window of lines. Text starts where that sum surges and ends where
+it dives; a page without a surge has its text where the sum is largest.
+
+The sums find the text but not its exact ends, as a short last paragraph is
+below any threshold. So each find grows to the ends of the element that holds
+it, or to a menu: as many lines in a row as the window has, all of them links.
+
+Lines that markup names as something else than the article weigh nothing and
+are left out: menus, page headers and footers, sidebars, notices, adverts,
+forms and reader comments. If a page has an ``<article>`` or ``<main>``
+element, its lines are the text. Link text does not count towards a line's
+weight, as it may be a menu.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections.abc import Iterable
 from itertools import accumulate
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -47,6 +53,8 @@ HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.IGNORECAS
 
 ASIDE_TAGS = frozenset("aside button dialog footer form menu nav select".split())
 ARTICLE_TAGS = frozenset("article main".split())
+# Elements that can hold a whole text; others are parts of one.
+CONTAINER_TAGS = frozenset("body center div section td".split())
 INLINE_TAGS = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s "
     "samp small span strike strong sub sup time tt u var wbr".split())
@@ -55,29 +63,45 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta source trac
 SELF_ENDING = frozenset("dd dt li option p td th tr".split())
 
 
-def page_lines(page: str) -> tuple[list[tuple[str, int, bool]], bool]:
-    """The page's lines as (text, weight, in an article), and whether it has an article element.
+class Line(NamedTuple):
+    text: str
+    plain: int  # characters outside links
+    aside: bool  # named as something else than the article
+    article: int  # outermost article element around it, 0 for none
+    element: int
 
-    ``weight`` is the number of characters outside links, 0 for lines that
-    are named as something else than the article.
-    """
-    lines: list[tuple[str, int, bool]] = []
+
+class Element:
+    """An element of the page and the lines ``[first, end)`` in it."""
+
+    def __init__(self, tag: str, parent: int, first: int):
+        self.tag, self.parent, self.first, self.end = tag, parent, first, first
+
+
+def page_lines(page: str) -> tuple[list[Line], list[Element]]:
+    """The page's lines and the elements they are in; element 0 is the page."""
+    lines: list[Line] = []
     parts: list[str] = []
     plain = 0
-    # Open elements as (tag, aside, article, link), each including what surrounds it.
-    stack: list[tuple[str, bool, bool, bool]] = [("", False, False, False)]
-    has_article = False
+    elements = [Element("", 0, 0)]
+    # Open elements as (tag, aside, article, link, number), the middle three including what surrounds it.
+    stack: list[tuple[str, bool, int, bool, int]] = [("", False, 0, False, 0)]
 
     def end_line() -> None:
         nonlocal plain
         if parts:
             text = " ".join(html.unescape("".join(parts)).split())
             if text:
-                _, aside, article, _ = stack[-1]
-                lines.append((text, 0 if aside else plain, article and not aside))
+                _, aside, article, _, element = stack[-1]
+                lines.append(Line(text, plain, aside, article, element))
             parts.clear()
         plain = 0
 
+    def close(depth: int) -> None:
+        for *_, element in stack[depth:]:
+            elements[element].end = len(lines)
+        del stack[depth:]
+
     def add(text: str) -> None:
         nonlocal plain
         if text:
@@ -99,17 +123,17 @@ def page_lines(page: str) -> tuple[list[tuple[str, int, bool]], bool]:
         if found["close"]:
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth][0] == tag:
-                    del stack[depth:]
+                    close(depth)
                     break
             continue
         if tag in VOID_TAGS:
             continue
         if tag in SELF_ENDING and stack[-1][0] == tag:
-            stack.pop()
-        _, aside, article, link = stack[-1]
+            close(len(stack) - 1)
+        _, aside, article, link, parent = stack[-1]
         names = " ".join(filter(None, (a or b or c for a, b, c in NAMES.findall(found["attributes"]))))
-        if tag in ARTICLE_TAGS and not aside:
-            has_article = article = True
+        if tag in ARTICLE_TAGS and not aside and not article:
+            article = len(elements)
         aside = (aside or tag in ASIDE_TAGS or tag == "header" and not article
                  or tag not in ("body", "html") and bool(ASIDE_WORDS.search(LAYOUT_WORDS.sub(" ", names)))
                  or bool(HIDDEN.search(found["attributes"])))
@@ -118,13 +142,15 @@ def page_lines(page: str) -> tuple[list[tuple[str, int, bool]], bool]:
                 continue  # changes nothing for the text inside it
             if aside != stack[-1][1]:
                 end_line()
-            stack.append((tag, aside, article, link or tag == "a"))
+            stack.append((tag, aside, article, link or tag == "a", len(elements)))
+            elements.append(Element(tag, parent, len(lines)))
     add(page[at:])
     end_line()
-    return lines, has_article
+    close(0)
+    return lines, elements
 
 
-def text_between(weights: list[int], window: int, surge: int, dive: int) -> list[tuple[int, int]]:
+def text_between(weights: list[float], window: int, surge: float, dive: float) -> list[tuple[int, int]]:
     """Line ranges ``[start, end)`` from each surge of the windowed sum to its next dive."""
     before = [0, *accumulate(weights)]
     sums = [before[min(i + window, len(weights))] - before[i] for i in range(len(weights))]
@@ -140,19 +166,59 @@ def text_between(weights: list[int], window: int, surge: int, dive: int) -> list
     return ranges
 
 
+def _container(elements: list[Element], element: int, end: int) -> int:
+    """The smallest element around ``element`` that holds all lines before ``end`` and can hold a whole text."""
+    while element:
+        found = elements[element]
+        # An element with a single line is a paragraph, whatever its tag.
+        if found.tag in CONTAINER_TAGS and found.end >= end and found.end - found.first > 1:
+            break
+        element = found.parent
+    return element
+
+
+def _until_menu(lines: list[Line], numbers: Iterable[int], window: int) -> list[int]:
+    """The numbers of lines outside article elements up to the first ``window`` links in a row."""
+    kept: list[int] = []
+    links = 0
+    for i in numbers:
+        if lines[i].aside or lines[i].article:
+            continue
+        kept.append(i)
+        links = 0 if lines[i].plain else links + 1
+        if links == window:
+            return kept[:-window]
+    return kept
+
+
 def main_text(page: str | None, window: int = WINDOW, surge: int = SURGE_CHARS, dive: int = DIVE_CHARS) -> str:
     """The article text of one page: its lines joined by newlines, or an empty string."""
     if not page:
         return ""
-    lines, has_article = page_lines(page)
-    if has_article:
-        # The element bounds the text, so its shortest line must surge and a gap of any length is not an end.
-        weights = [len(text) if inside else 0 for text, _, inside in lines]
-        ranges = text_between(weights, max(1, len(lines)), 1, 1)
-    else:
-        weights = [weight for _, weight, _ in lines]
-        ranges = text_between(weights, window, surge, dive)
-    return "\n".join(lines[i][0] for start, end in ranges for i in range(start, end) if weights[i])
+    lines, elements = page_lines(page)
+    if any(line.article for line in lines):
+        return "\n".join(line.text for line in lines if line.article and not line.aside)
+    weights = [0 if line.aside else line.plain for line in lines]
+    ranges = text_between(weights, window, surge, dive)
+    if not ranges:
+        # No surge: the text is where the sum is largest.
+        most = max((sum(weights[i:i + window]) for i in range(len(weights)) if weights[i]), default=0)
+        if not most:
+            return ""
+        ranges = text_between(weights, window, most, most)
+
+    kept: set[int] = set()
+    finds: dict[int, tuple[int, int]] = {}
+    for start, end in ranges:
+        while not weights[end - 1]:
+            end -= 1
+        container = _container(elements, lines[start].element, end)
+        finds[container] = (finds.get(container, (start, end))[0], end)
+    for container, (start, end) in finds.items():
+        kept.update(i for i in range(start, end) if not lines[i].aside and not lines[i].article)
+        kept.update(_until_menu(lines, range(start - 1, elements[container].first - 1, -1), window))
+        kept.update(_until_menu(lines, range(end, elements[container].end), window))
+    return "\n".join(lines[i].text for i in sorted(kept))
 
 
 @F.arrow_udf(T.StringType())

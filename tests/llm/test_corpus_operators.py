@@ -225,6 +225,15 @@ def test_page_text_without_an_article_element():
     assert html_text.main_text(None) == html_text.main_text("<p") [2:] == ""
 
 
+def test_page_text_keeps_short_lines_and_links_of_the_text():
+    assert html_text.main_text("<body><div><h2>Haiku</h2><p>An old pond<p>a frog leaps in<p>a splash</div>") == (
+        "Haiku\nAn old pond\na frog leaps in\na splash")
+    menu = "<ul>" + "".join(f"<li><a href='/{i}'>Item {i}</a></li>" for i in range(6)) + "</ul>"
+    long = "A long line of the text. " * 6
+    page = f"<body>{menu}<h1>Title</h1><p>{long}<p><a href='/'>The source</a><p>{long}<p>Bye.<p><a href='/'>More</a>{menu}"
+    assert html_text.main_text(page).split("\n") == ["Title", long.strip(), "The source", long.strip(), "Bye."]
+
+
 def test_archives_round_trip_and_report_damage(spark, tmp_path):
     page = "<p>" + "text " * 300
     pages = spark.createDataFrame([(1, "http://a/ b", page), (2, None, page), (3, "u", None), (4, "u", "small")],
