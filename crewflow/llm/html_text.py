@@ -11,15 +11,17 @@ it, or to a menu: as many lines in a row as the window has, all of them links.
 
 Lines that markup names as something else than the article weigh nothing and
 are left out: menus, page headers and footers, sidebars, notices, adverts,
-forms and reader comments. If a page has an ``<article>`` or ``<main>``
-element, its lines are the text. Link text does not count towards a line's
-weight, as it may be a menu.
+forms and reader comments. Lines in ``<article>`` and ``<main>`` elements have
+extra weight. Those outside weigh less where one such element holds most of the
+text, and fully where these elements are only teasers beside it. Link text
+counts only inside such elements; elsewhere it may be a menu.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterable
 from itertools import accumulate
 from typing import NamedTuple
@@ -33,6 +35,8 @@ from pyspark.sql import types as T
 WINDOW = 3
 SURGE_CHARS = 60
 DIVE_CHARS = 25
+# What a character in an article element counts.
+ARTICLE_WEIGHT = 2
 
 # Comments, declarations, whole raw-text elements, and tags with quoted attributes.
 MARKUP = re.compile(
@@ -196,21 +200,29 @@ def main_text(page: str | None, window: int = WINDOW, surge: int = SURGE_CHARS,
     if not page:
         return ""
     lines, elements = page_lines(page)
-    if any(line.article for line in lines):
-        return "\n".join(line.text for line in lines if line.article and not line.aside)
-    weights = [0 if line.aside else line.plain for line in lines]
-    ranges = text_between(weights, window, surge, dive)
-    if not ranges:
+    inside = [ARTICLE_WEIGHT * len(line.text) if line.article and not line.aside else 0 for line in lines]
+    outside = [0 if line.article or line.aside else line.plain for line in lines]
+    articles: Counter[int] = Counter()
+    for line, weight in zip(lines, inside):
+        articles[line.article] += weight
+    share = min(1, sum(outside) / max(1, *articles.values()))
+    outside = [weight * share for weight in outside]
+
+    in_articles, in_others = (text_between(weights, window, surge, dive) for weights in (inside, outside))
+    if not in_articles and not in_others:
         # No surge: the text is where the sum is largest.
+        weights = inside if any(inside) else outside
         most = max((sum(weights[i:i + window]) for i in range(len(weights)) if weights[i]), default=0)
         if not most:
             return ""
-        ranges = text_between(weights, window, most, most)
+        found = text_between(weights, window, most, most)
+        in_articles, in_others = (found, []) if weights is inside else ([], found)
 
-    kept: set[int] = set()
+    chosen = {lines[i].article for start, end in in_articles for i in range(start, end) if inside[i]}
+    kept = {i for i, line in enumerate(lines) if line.article in chosen and not line.aside}
     finds: dict[int, tuple[int, int]] = {}
-    for start, end in ranges:
-        while not weights[end - 1]:
+    for start, end in in_others:
+        while not outside[end - 1]:
             end -= 1
         container = _container(elements, lines[start].element, end)
         finds[container] = (finds.get(container, (start, end))[0], end)

@@ -225,6 +225,15 @@ def test_page_text_without_an_article_element():
     assert html_text.main_text(None) == html_text.main_text("<p") [2:] == ""
 
 
+def test_page_text_beside_article_elements_that_are_only_teasers():
+    story = "".join(f"<p>Part {i} of the story. {'It goes on and on. ' * 12}</p>" for i in range(5))
+    teasers = "".join(f"<article><h3><a href='/{i}'>Piece {i}</a></h3></article>" for i in range(4))
+    text = html_text.main_text(f"<body><div>{story}<p>The end.</p></div>{teasers}</body>")
+    assert text.startswith("Part 0 of the story.") and text.endswith("\nThe end.") and text.count("\n") == 5
+    # Beside an article that holds the text, a short line outside it is none.
+    assert html_text.main_text(f"<p>{'Our shop is open. ' * 5}</p><article>{story}<p>The end.</p></article>") == text
+
+
 def test_page_text_keeps_short_lines_and_links_of_the_text():
     assert html_text.main_text("<body><div><h2>Haiku</h2><p>An old pond<p>a frog leaps in<p>a splash</div>") == (
         "Haiku\nAn old pond\na frog leaps in\na splash")
