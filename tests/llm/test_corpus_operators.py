@@ -190,6 +190,15 @@ def test_shards_are_even_gapless_and_keep_equal_texts_together(spark, docs, no_d
     assert sharding.shard_documents(docs, 40).count() == 17 and sharding.shard_documents(no_docs, 4).count() == 0
 
 
+def test_small_groups_stay_together_beside_one_that_fills_many_shards(spark):
+    # A third of all rows are equal, a fifth are in groups of 4.
+    text = F.expr("case when id < 2000 then 'same' when id < 3200 then concat('g', id div 4) else concat('x', id) end")
+    rows = sharding.shard_documents(spark.range(6000).select(F.col("id").alias("doc_id"), text.alias("text")), 40).collect()
+    assert {sum(row.shard == shard for row in rows) for shard in range(40)} == {150}
+    assert split_groups(rows) == 1
+    assert len({row.shard for row in rows if row.doc_id < 2000}) == 14
+
+
 def test_line_quality_learns_the_labels(spark, docs):
     good = [(i, f"plain words of a line {i}\nand another calm line") for i in range(40)]
     bad = [(i, f"$$$ buy ### now {i} %%%\n&&& cheap *** stuff") for i in range(40, 80)]
