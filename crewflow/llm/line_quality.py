@@ -24,7 +24,7 @@ from crewflow.llm.words import as_bytes
 
 # At most so many labelled documents are used for training, those with the lowest hash of their id.
 TRAINING_DOCS = 4000
-# A training document counts with its first lines up to this number; scoring uses all lines.
+# A longer training document weighs as much as one with so many lines, and is read in chains of that length.
 TRAINING_LINES = 200
 STEPS = 250
 RATE = 0.1
@@ -66,17 +66,18 @@ class Field:
     weights: np.ndarray
     steps: np.ndarray
 
-    def marginals(self, features: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def marginals(self, features: np.ndarray, counts: np.ndarray,
+                  shares: np.ndarray | float = 1.0) -> tuple[np.ndarray, np.ndarray]:
         """Probability that each line is good, and how often each step is expected in all chains.
 
         ``features`` has the lines of all documents in order and ``counts`` the
         lines of each document. All documents advance together, line by line;
-        those that have ended drop out.
+        those that have ended drop out. Steps count by their document's share.
         """
         scores = np.column_stack([np.zeros(len(features)), features @ self.weights])
         starts = np.cumsum(counts) - counts
         order = np.argsort(-counts, kind="stable")
-        starts, counts = starts[order], counts[order]
+        starts, shares, counts = starts[order], np.broadcast_to(shares, counts.shape)[order], counts[order]
         running = [int(np.searchsorted(-counts, -step)) for step in range(counts[0] if len(counts) else 0)]
         forward, backward = np.zeros_like(scores), np.zeros_like(scores)
         for step, active in enumerate(running):
@@ -91,7 +92,7 @@ class Field:
             backward[at - 1] = np.logaddexp(*(after[:, label, None] + self.steps[:, label] for label in (0, 1)))
             both = forward[at - 1][:, :, None] + self.steps + after[:, None, :]
             both = np.exp(both - both.max(axis=(1, 2), keepdims=True))
-            expected += (both / both.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
+            expected += np.tensordot(shares[:len(at)], both / both.sum(axis=(1, 2), keepdims=True), 1)
         difference = (forward + backward) @ np.array([1.0, -1.0])
         return 1 / (1 + np.exp(np.clip(difference, -500, 500))), expected
 
@@ -100,26 +101,30 @@ def fit(documents: list[tuple[np.ndarray, int]], steps: int = STEPS) -> Field:
     """Maximise the likelihood of the lines' labels, with documents as (features, label).
 
     Documents of the rarer label weigh more, so that both labels count the
-    same. With one label or none in the data, the field is undecided.
+    same. All lines are used, and those of a document with more than
+    ``TRAINING_LINES`` weigh less. With one label or none in the data, the
+    field is undecided.
     """
-    documents = [(lines[:TRAINING_LINES], label) for lines, label in documents if len(lines)]
+    chains = [(lines[at:at + TRAINING_LINES], label, min(1.0, TRAINING_LINES / len(lines)))
+              for lines, label in documents for at in range(0, len(lines), TRAINING_LINES)]
     width = 3 * OWN_FEATURES + 1
     field = Field(np.zeros(width), np.zeros((2, 2)))
-    if len({label for _, label in documents}) < 2:
+    if len({label for _, label, _ in chains}) < 2:
         return field
     groups = []
     for label in (0, 1):
-        own = [lines for lines, its in documents if its == label]
+        own = [lines for lines, its, _ in chains if its == label]
+        shares = np.array([share for _, its, share in chains if its == label])
         features, counts = np.concatenate(own), np.array([len(lines) for lines in own])
         seen = np.zeros((2, 2))
-        seen[label, label] = (counts - 1).sum()
-        groups.append((features, counts, label, seen, 0.5 / len(features)))
+        seen[label, label] = (counts - 1) @ shares
+        groups.append((features, counts, shares, np.repeat(shares, counts), label, seen, 0.5 / (counts @ shares)))
     moments = [np.zeros((2, width + 4)), 0]
     for number in range(1, steps + 1):
         gradient = -PENALTY * np.concatenate([field.weights, field.steps.ravel()])
-        for features, counts, label, seen, weight in groups:
-            good, expected = field.marginals(features, counts)
-            gradient += weight * np.concatenate([(label - good) @ features, (seen - expected).ravel()])
+        for features, counts, shares, line_shares, label, seen, weight in groups:
+            good, expected = field.marginals(features, counts, shares)
+            gradient += weight * np.concatenate([((label - good) * line_shares) @ features, (seen - expected).ravel()])
         moments[0] = np.array([0.9, 0.99])[:, None] * moments[0] + np.stack([0.1 * gradient, 0.01 * gradient ** 2])
         first, second = moments[0] / (1 - np.array([0.9, 0.99]) ** number)[:, None]
         change = RATE * first / (np.sqrt(second) + 1e-8)
@@ -155,7 +160,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
     @F.arrow_udf(T.BinaryType())
     def features(texts: pa.Array) -> pa.Array:
-        return pa.array([line_features(text.as_py())[0][:TRAINING_LINES].tobytes() for text in texts], pa.binary())
+        return pa.array([line_features(text.as_py())[0].tobytes() for text in texts], pa.binary())
 
     rows = (docs.join(F.broadcast(chosen), F.col(id_col) == F.col("_id"))
             .select("_id", "_label", features(F.col(text_col)).alias("lines")).collect())

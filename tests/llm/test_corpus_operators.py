@@ -211,6 +211,14 @@ def test_line_quality_learns_the_labels(spark, docs):
     assert all(0 <= score <= 1 for score in odd) and odd.count(line_quality.EMPTY_SCORE) >= 3
 
 
+def test_line_quality_learns_from_the_end_of_long_documents():
+    calm, loud = "plain words of a line\n", "$$$ buy ### now %%%\n"
+    rows = [(calm * 5, 1), (calm * 200 + loud * 600, 0)] * 10
+    field = line_quality.fit([(line_quality.line_features(text)[0], label) for text, label in rows])
+    good, _ = field.marginals(line_quality.line_features(calm * 3 + loud * 3)[0], np.array([3, 3]))
+    assert good[:3].min() > 0.5 and good[3:].max() < 0.1
+
+
 def test_field_probabilities_equal_a_sum_over_all_labellings():
     dealt = np.random.default_rng(5)
     field = line_quality.Field(dealt.normal(size=3), dealt.normal(size=(2, 2)))
