@@ -301,6 +301,11 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     columns are ignored, and an empty table gives an empty one. Ids are
     integers; a row without one has no component unless others share its set.
     """
+    return _grouped(docs, id_col, text_col, percent).select(F.col("id").alias(id_col), "n_shingles", "component_id")
+
+
+def _grouped(docs: DataFrame, id_col: str, text_col: str, percent: int) -> DataFrame:
+    """``id, set, n_shingles, component_id, kept_set`` per row; the last is the set that stands for the component."""
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     described = texts.mapInArrow(_describe, "id long, set long, n_shingles long, shingle long").checkpoint()
@@ -312,22 +317,42 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     links = similar_sets(texts, sets, _regions(first, sets, percent), percent)
     labelled = (sets.join(components(links), sets["set"] == F.col("node"), "left")
                 .select("set", "id", F.coalesce("component", "set").alias("component")))
-    lowest = labelled.groupBy("component").agg(F.min("id").alias("component_id"))
-    named = labelled.join(lowest, "component").select("set", "component_id")
+    lowest = labelled.groupBy("component").agg(F.min("id").alias("component_id"),
+                                               F.min_by("set", F.struct("id", "set")).alias("kept_set"))
+    named = labelled.join(lowest, "component").select("set", "component_id", "kept_set")
     return (rows.join(named, "set", "left")
-            .select(F.col("id").alias(id_col), "n_shingles",
+            .select("id", "set", "n_shingles", "kept_set",
                     F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id")))
 
 
+@F.arrow_udf(T.LongType())
+def _set_keys(texts: pa.Array) -> pa.Array:
+    return pa.array([set_key(shingles(text.as_py())) for text in texts], pa.int64())
+
+
 def keep_one_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """The documents that are the first of their group by id, with all their columns unchanged.
 
-    Documents without words are in no group, so they all stay. Rows that
-    repeat an id with the same text are all kept or all removed.
+    Documents without words are in no group, so they all stay. Rows that share
+    an id are told apart by their shingles, and one of those that repeat both
+    stays. Only such rows are read again and shuffled with their texts.
     """
-    groups = near_duplicate_groups(docs.select(id_col, text_col), id_col, text_col, percent)
-    removed = groups.where(F.col("component_id") != F.col(id_col)).select(F.col(id_col).alias("_removed")).distinct()
-    removed = removed.checkpoint()
-    removed = F.broadcast(removed) if removed.count() <= BROADCAST_SETS else removed
-    return docs.join(removed, F.col(id_col) == F.col("_removed"), "left_anti")
+    rows = _grouped(docs.select(id_col, text_col), id_col, text_col, percent).where(F.col("id").isNotNull())
+    stays = (F.col("n_shingles") == 0) | (F.col("id") == F.col("component_id")) & (F.col("set") == F.col("kept_set"))
+    # Ids with a row to remove or a repeated one, and the set of theirs that stays, if any.
+    ids = (rows.groupBy(F.col("id").alias("_id"))
+           .agg(F.bool_or(stays).alias("_some"), F.bool_and(stays).alias("_all"), F.count(F.lit(1)).alias("_rows"),
+                F.max("n_shingles").alias("_most"),
+                F.max(F.when(stays & (F.col("n_shingles") > 0), F.col("set"))).alias("_kept"))
+           .where(~F.col("_all") | (F.col("_rows") > 1) & (F.col("_most") > 0))
+           .select("_id", "_some", "_kept").checkpoint())
+    few = F.broadcast if ids.count() <= BROADCAST_SETS else lambda table: table
+    alone = docs.join(few(ids.select("_id")), F.col(id_col) == F.col("_id"), "left_anti")
+    shared = ids.where("_some")
+    if shared.isEmpty():
+        return alone
+    again = (docs.join(few(shared), F.col(id_col) == F.col("_id")).withColumn("_set", _set_keys(F.col(text_col))))
+    wordless = again.where(F.col("_set") == 0)
+    first = again.where((F.col("_set") != 0) & (F.col("_set") == F.col("_kept"))).dropDuplicates(["_id"])
+    return alone.unionByName(wordless.unionByName(first).select(*docs.columns))

@@ -99,6 +99,13 @@ def test_near_duplicates_equal_all_pairs(docs, no_docs):
     assert near_duplicates.near_duplicate_groups(no_docs).count() == 0
 
 
+def test_rows_that_share_an_id_are_kept_by_their_text(spark):
+    copied, clean = prose(11, 80), prose(12, 80)
+    rows = [(1, copied), (2, copied + " more"), (2, clean), (2, clean), (3, None), (3, None), (4, copied)]
+    kept = near_duplicates.keep_one_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, copied), (2, clean), (3, None), (3, None)])
+
+
 def test_a_large_region_connects_what_all_pairs_connect():
     dealt = np.random.default_rng(3)
     base = np.sort(dealt.choice(1 << 40, 60, replace=False).astype(np.uint64))
