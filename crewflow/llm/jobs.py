@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewflow.llm import decontamination, html_text, line_quality, mixing, quality_rules, sharding, warc
+from crewflow.llm import (decontamination, html_text, line_quality, mixing, packing, quality_rules, ranked_search,
+                          sharding, warc)
+from crewflow.llm.filter_audit import audit_documents
 from crewflow.llm.near_duplicates import near_duplicate_groups
 from crewflow.llm.repeated_text import remove_repeats
+from crewflow.session import new_output_dir
+from crewflow.sources.storage import write_version
 from crewflow.sources.tables import table_path
 
 SHARDS = 40
 GOOD_SCORE = 0.3
 FOLDS = 5
+VOCABULARY = "word_bpe_49k.json"
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -73,3 +80,23 @@ def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without the 100-byte strings that occurred before."""
     return (remove_repeats(_read(spark, tables_dir, "documents"))
             .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def best_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by an index written to the work folder."""
+    docs = _read(spark, tables_dir, "documents")
+    index = write_version(ranked_search.build_index(docs), new_output_dir(spark, "search_index"))
+    return ranked_search.best_documents(docs, index, _read(spark, tables_dir, "benchmark"))
+
+
+def filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove in every order of running them, per language."""
+    return audit_documents(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "labels"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 4096 tokens, by the vocabulary in the folder ``TOKENIZER_DIR``."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), encoding="utf-8") as file:
+        pieces = packing.pack(_read(spark, tables_dir, "documents"), file.read())
+    return pieces.select(F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset")
