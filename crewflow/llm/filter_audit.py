@@ -19,7 +19,7 @@ from __future__ import annotations
 from functools import reduce
 from itertools import permutations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 _WORD_BREAK = r"[ \t\n\x0B\f\r]+"
@@ -95,14 +95,14 @@ def failure_counts(docs: DataFrame, labels: DataFrame, failures: dict[str, Colum
     held = (rows.join(marks, "doc", "left").na.fill(0, ["good", "toxic"])
             .groupBy("text", "part", "mask", "good", "toxic")
             .agg(F.sum("n").alias("n"), F.min("doc").alias("first"), F.min_by("n", "doc").alias("n_first")))
-    firsts = held.groupBy("text").agg(F.min("first").alias("original"))
+    held = held.withColumn("original", F.min("first").over(Window.partitionBy("text")))
     # Without any id there is no smaller one: then all rows are originals.
     originals = (F.when(F.col("original").isNull(), F.col("n"))
                  .when(F.col("first") == F.col("original"), F.col("n_first")).otherwise(0))
     copy_bit = 1 << len(failures)
     split = F.inline(F.array(F.struct(F.col("mask"), originals.alias("n")),
                              F.struct((F.col("mask") + copy_bit).alias("mask"), (F.col("n") - originals).alias("n"))))
-    return (held.join(firsts, "text").select("part", "good", "toxic", split).where(F.col("n") > 0)
+    return (held.select("part", "good", "toxic", split).where(F.col("n") > 0)
             .groupBy("part", "mask")
             .agg(F.sum("n").alias("documents"), F.sum(F.col("n") * F.col("good")).alias("good"),
                  F.sum(F.col("n") * F.col("toxic")).alias("toxic")))
@@ -130,9 +130,8 @@ def audit(counts: DataFrame, names: str) -> DataFrame:
                .agg(total(~fails & ~gone).alias("kept"), total(fails & ~gone).alias("removed"),
                     total(fails & gone).alias("redundant"), total(mask == own).alias("unique_fails"),
                     total(fails & ~gone, "good").alias("good_lost"), total(fails & ~gone, "toxic").alias("toxic_lost")))
-    shares = (removed.groupBy("part", "filter")
-              .agg(F.sum(F.col("orders") * F.col("removed")).cast("long").alias("shapley")))
-    return (removed.join(shares, ["part", "filter"])
+    own_edges = Window.partitionBy("part", "filter")
+    return (removed.withColumn("shapley", F.sum(F.col("orders") * F.col("removed")).over(own_edges))
             .join(F.broadcast(_steps(spark, names)), ["state", "filter"])
             .select("part", "filter_order", "step", *COUNTS, "shapley"))
 
