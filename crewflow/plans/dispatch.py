@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from crewflow.operators import intake, matching
+from crewflow.functions import columns as C
+from crewflow.operators import balancing, intake, matching, nearest, routing
 from crewflow.session import new_output_dir
 from crewflow.sources.storage import write_version
 from crewflow.sources.tables import Tables
@@ -96,3 +98,29 @@ def skill_first_available(spark: SparkSession, tables_dir: str) -> DataFrame:
 def skill_token_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Skill tokens that differ from another held token only by case or white space."""
     return matching.skill_token_variants(Tables(spark, tables_dir).technicians)
+
+
+def balanced_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Give every pending job to a holder of its skill so that work is spread evenly; publish the new jobs table."""
+    t = Tables(spark, tables_dir)
+    assigned = write_version(balancing.balanced_assign(t.jobs, t.technicians), new_output_dir(spark, "jobs"))
+    pending = t.jobs.where(F.col("status") == C.PENDING).select("id")
+    # Pending jobs that nobody can do keep the technician they named before, who is not given the job.
+    return (assigned.join(pending, "id", "left_semi")
+            .select(F.col("id").alias("job_id"),
+                    F.when(F.col("status") == C.ASSIGNED, F.col("assigned_technician_id")).alias("technician_id")))
+
+
+def nearest_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Give every pending job to the nearest holder of its skill; publish the new jobs table and the distances."""
+    t = Tables(spark, tables_dir)
+    found = write_version(nearest.nearest_holders(t.jobs, t.technicians, t.positions, t.job_sites),
+                          new_output_dir(spark, "nearest_technicians"))
+    write_version(nearest.assign_nearest(t.jobs, found), new_output_dir(spark, "jobs"))
+    return found
+
+
+def autoroute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Put each technician's assigned jobs of a day into a short visiting order."""
+    t = Tables(spark, tables_dir)
+    return routing.daily_routes(t.jobs, t.job_sites)

@@ -93,4 +93,7 @@ JOBS: dict[str, Job] = {
     "technician_job_counts": board.technician_job_counts,
     "replay_daily_outcomes": lifecycle.replay_daily_outcomes,
     "technician_utilisation_daily": lifecycle.technician_utilisation_daily,
+    "balanced_assign": dispatch.balanced_assign,
+    "nearest_assign": dispatch.nearest_assign,
+    "autoroute": dispatch.autoroute,
 }
