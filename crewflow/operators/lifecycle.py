@@ -18,18 +18,10 @@ reassign names no technician; 400 for a missing job, an unknown action or a
 wrong status; 404 when an assign finds no skill holder or a named technician
 does not exist; 200 otherwise. Rejected commands change nothing.
 
-Replay without a fold
----------------------
-A job's status only moves forward along pending -> assigned -> in_progress
--> completed, with cancelled reachable from the first three, so a job
-changes status at most three times. Each change is the *first* command,
-after the previous change, that is a valid move out of the current status.
-So the replay is three passes of "lowest seq per job among applicable
-commands after a threshold", each a join with a per-job threshold followed
-by a partial ``min`` aggregate. No job's history is ever gathered into one
-task or one array, which matters because one job may draw a large share of
-all commands. With the status timeline known, every command's code and
-technician follows from a join and column expressions.
+In the replay, a command's code depends on the status that all earlier
+commands have left its job in. ``state_scan`` works that out without gathering
+a job's history into one task, since one job may draw a large share of all
+commands. Code and technician then follow from column expressions.
 """
 
 from __future__ import annotations
@@ -38,10 +30,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewflow.functions import columns as C
+from crewflow.operators import state_scan as S
 from crewflow.operators.matching import holder_timeline
 
-_MIN_SEQ = -(2 ** 63)
-
 
 def distinct_commands(commands: DataFrame) -> DataFrame:
     """One row per seq: redelivered copies removed, everything else kept.
@@ -143,12 +134,6 @@ def reassign_jobs(jobs: DataFrame, technicians: DataFrame, commands: DataFrame)
 
 # --- full replay -------------------------------------------------------------
 
-# Integer codes used inside the replay, so its per-job aggregates hold only
-# fixed-width values and run as hash aggregates.
-_S_OTHER, _S_PENDING, _S_ASSIGNED, _S_IN_PROGRESS = -1, 0, 1, 2
-_K_TO_ASSIGNED, _K_CANCEL, _K_START, _K_COMPLETE, _K_REASSIGN = 1, 2, 3, 4, 5
-
-
 def classify_commands(jobs: DataFrame, technicians: DataFrame, commands: DataFrame,
                       in_arrival_order: bool = False) -> DataFrame:
     """Distinct commands with everything their code depends on besides order.
@@ -170,10 +155,10 @@ def classify_commands(jobs: DataFrame, technicians: DataFrame, commands: DataFra
     winners = (holder_timeline(technicians).groupBy(F.col("skill").alias("required_skill"))
                .agg(F.min("technician_id").alias("_winner"),
                     F.min_by("created_seq", "technician_id").alias("_winner_since")))
-    status_code = (F.when(F.col("status") == C.PENDING, F.lit(_S_PENDING))
-                   .when(F.col("status") == C.ASSIGNED, F.lit(_S_ASSIGNED))
-                   .when(F.col("status") == C.IN_PROGRESS, F.lit(_S_IN_PROGRESS))
-                   .otherwise(F.lit(_S_OTHER)))
+    status_code = (F.when(F.col("status") == C.PENDING, F.lit(S.PENDING))
+                   .when(F.col("status") == C.ASSIGNED, F.lit(S.ASSIGNED))
+                   .when(F.col("status") == C.IN_PROGRESS, F.lit(S.IN_PROGRESS))
+                   .otherwise(F.lit(S.OTHER)))
     facts = (jobs.select(F.col("id").alias("job_id"), F.col("status").alias("_status0"),
                          status_code.alias("_s0"),
                          F.col("assigned_technician_id").alias("_tech0"), "required_skill",
@@ -196,12 +181,12 @@ def classify_commands(jobs: DataFrame, technicians: DataFrame, commands: DataFra
     a = F.col("action")
     ok = F.col("problem").isNull() & F.col("_found")
     kind = (F.when(~ok, F.lit(None))
-            .when((a == C.ASSIGN) & F.col("_winner").isNotNull(), F.lit(_K_TO_ASSIGNED))
-            .when((a == C.MANUAL_ASSIGN) & F.col("_known"), F.lit(_K_TO_ASSIGNED))
-            .when(a == C.CANCEL, F.lit(_K_CANCEL))
-            .when(a == C.START, F.lit(_K_START))
-            .when(a == C.COMPLETE, F.lit(_K_COMPLETE))
-            .when((a == C.REASSIGN) & F.col("_known"), F.lit(_K_REASSIGN)))
+            .when((a == C.ASSIGN) & F.col("_winner").isNotNull(), F.lit(S.TO_ASSIGNED))
+            .when((a == C.MANUAL_ASSIGN) & F.col("_known"), F.lit(S.TO_ASSIGNED))
+            .when(a == C.CANCEL, F.lit(S.CANCEL))
+            .when(a == C.START, F.lit(S.START))
+            .when(a == C.COMPLETE, F.lit(S.COMPLETE))
+            .when((a == C.REASSIGN) & F.col("_known"), F.lit(S.REASSIGN)))
     target_tech = (F.when(a == C.ASSIGN, F.col("_winner"))
                    .when(a.isin(C.MANUAL_ASSIGN, C.REASSIGN), F.col("technician_id")))
     return joined.withColumn("_kind", kind).withColumn("_to_tech", target_tech)
@@ -215,156 +200,60 @@ def _first(condition: Column, prefix: str, extra: tuple[str, ...] = ("_kind", "t
         F.min_by(c, order).alias(f"{prefix}_{names[c]}") for c in extra]
 
 
-def status_timeline(classified: DataFrame) -> DataFrame:
-    """Per job with movable commands, when and how its status changed in the replay.
-
-    Columns: ``t1_*`` leaving pending, ``t2_*`` leaving assigned, ``t3_*``
-    leaving in_progress (seq, kind, ts, technician), the assigned phase
-    ``a_start``..``t2_seq``, the in-progress phase start ``i_start``, ``r_*``
-    the last accepted reassign of the assigned phase, and
-    ``_tech_assigned_end``, the technician when the assigned phase ends.
-    """
-    movers = (classified.where(F.col("_kind").isNotNull() & (F.col("_s0") != _S_OTHER))
-              .select("job_id", "seq", "ts", "_kind", "_to_tech", "_s0", "_tech0"))
-    leave_pending = (F.col("_s0") == _S_PENDING) & F.col("_kind").isin(_K_TO_ASSIGNED, _K_CANCEL)
-    first_pass = movers.groupBy("job_id").agg(
-        F.max("_s0").alias("s0"), F.max("_tech0").alias("tech0"), *_first(leave_pending, "t1"))
-    a_start = (F.when(F.col("s0") == _S_ASSIGNED, F.lit(_MIN_SEQ))
-               .when(F.col("t1_kind") == _K_TO_ASSIGNED, F.col("t1_seq")))
-    first_pass = first_pass.withColumn("a_start", a_start)
-
-    entered = first_pass.where(F.col("a_start").isNotNull()).select("job_id", "a_start")
-    second_pass = (movers.where(F.col("_kind").isin(_K_START, _K_CANCEL))
-                   .join(entered, "job_id")
-                   .groupBy("job_id")
-                   .agg(*_first(F.col("seq") > F.col("a_start"), "t2", ("_kind", "ts"))))
-    timeline = first_pass.join(second_pass, "job_id", "left")
-    i_start = (F.when(F.col("s0") == _S_IN_PROGRESS, F.lit(_MIN_SEQ))
-               .when(F.col("t2_kind") == _K_START, F.col("t2_seq")))
-    timeline = timeline.withColumn("i_start", i_start)
-
-    bounds = (timeline.where(F.col("a_start").isNotNull() | F.col("i_start").isNotNull())
-              .select("job_id", "a_start", F.col("t2_seq").alias("a_end"), "i_start"))
-    leave_progress = (F.col("_kind").isin(_K_COMPLETE, _K_CANCEL) & F.col("i_start").isNotNull()
-                      & (F.col("seq") > F.col("i_start")))
-    reassigned = ((F.col("_kind") == _K_REASSIGN) & F.col("a_start").isNotNull()
-                  & (F.col("seq") > F.col("a_start"))
-                  & (F.col("a_end").isNull() | (F.col("seq") < F.col("a_end"))))
-    last_reassign = F.when(reassigned, F.col("seq"))
-    third_pass = (movers.where(F.col("_kind").isin(_K_COMPLETE, _K_CANCEL, _K_REASSIGN))
-                  .join(bounds, "job_id")
-                  .groupBy("job_id")
-                  .agg(*_first(leave_progress, "t3", ("_kind", "ts")),
-                       F.max(last_reassign).alias("r_seq"),
-                       F.max_by("_to_tech", last_reassign).alias("r_tech"),
-                       F.max_by("ts", last_reassign).alias("r_ts")))
-    timeline = timeline.join(third_pass, "job_id", "left")
-    tech_at_a_start = F.when(F.col("a_start") == F.lit(_MIN_SEQ), F.col("tech0")).otherwise(F.col("t1_tech"))
-    tech_assigned_end = F.when(F.col("r_seq").isNotNull(), F.col("r_tech")).otherwise(tech_at_a_start)
-    return timeline.withColumn("_tech_assigned_end", tech_assigned_end)
-
-
-def _status_before(seq: Column) -> Column:
-    """The job's status just before command ``seq``, from the timeline columns."""
-    return (F.when((F.col("_s0") == _S_PENDING) & (F.col("t1_seq").isNull() | (seq <= F.col("t1_seq"))),
-                   F.lit(C.PENDING))
-            .when(F.col("a_start").isNotNull() & (seq > F.col("a_start"))
-                  & (F.col("t2_seq").isNull() | (seq <= F.col("t2_seq"))), F.lit(C.ASSIGNED))
-            .when(F.col("i_start").isNotNull() & (seq > F.col("i_start"))
-                  & (F.col("t3_seq").isNull() | (seq <= F.col("t3_seq"))), F.lit(C.IN_PROGRESS))
-            .when(F.col("t3_seq").isNotNull() & (seq > F.col("t3_seq")),
-                  F.when(F.col("t3_kind") == _K_CANCEL, F.lit(C.CANCELLED)).otherwise(F.lit(C.COMPLETED)))
-            .when(F.col("t2_seq").isNotNull() & (seq > F.col("t2_seq")), F.lit(C.CANCELLED))
-            .when(F.col("t1_seq").isNotNull() & (seq > F.col("t1_seq")), F.lit(C.CANCELLED))
-            .otherwise(F.col("_status0")))
-
-
-_TIMELINE_COLUMNS = ["job_id", "t1_seq", "t1_kind", "t2_seq", "t2_kind", "t3_seq", "t3_kind",
-                     "a_start", "i_start", "_tech_assigned_end"]
-
-
 def replay_outcomes(jobs: DataFrame, technicians: DataFrame, commands: DataFrame,
-                    classified: DataFrame | None = None, timeline: DataFrame | None = None) -> DataFrame:
+                    in_arrival_order: bool = False) -> DataFrame:
     """``(seq, job_id, action, code, technician_id, ts)`` for every distinct command.
 
     ``technician_id`` is the job's technician after an accepted command and
     null otherwise; ``ts`` is kept for reports built on the outcomes.
+    ``in_arrival_order`` hides jobs and technicians from commands that came before them.
     """
-    if classified is None:
-        classified = classify_commands(jobs, technicians, commands)
-    if timeline is None:
-        timeline = status_timeline(classified)
-    # Status-before and code are their own columns: each is used several
-    # times below, and as separate projections they are computed once a row.
-    rows = (classified.join(timeline.select(*_TIMELINE_COLUMNS), "job_id", "left")
-            .withColumn("_before", _status_before(F.col("seq"))))
-    before = F.col("_before")
-    a = F.col("action")
-    accepted_from = (F.when(a == C.ASSIGN, before == C.PENDING)
-                     .when(a == C.MANUAL_ASSIGN, before == C.PENDING)
-                     .when(a == C.REASSIGN, before == C.ASSIGNED)
-                     .when(a == C.START, before == C.ASSIGNED)
-                     .when(a == C.COMPLETE, before == C.IN_PROGRESS)
-                     .when(a == C.CANCEL, before.isin(*C.OPEN_STATUSES))
+    rows = S.with_states(classify_commands(jobs, technicians, commands, in_arrival_order))
+    before, a = F.col("_before"), F.col("action")
+    accepted_from = (F.when(a.isin(C.ASSIGN, C.MANUAL_ASSIGN), before == S.PENDING)
+                     .when(a.isin(C.REASSIGN, C.START), before == S.ASSIGNED)
+                     .when(a == C.COMPLETE, before == S.IN_PROGRESS)
+                     .when(a == C.CANCEL, before.isin(S.PENDING, S.ASSIGNED, S.IN_PROGRESS))
                      .otherwise(F.lit(False)))
     found_target = (F.when(a == C.ASSIGN, F.col("_winner").isNotNull())
                     .when(a.isin(C.MANUAL_ASSIGN, C.REASSIGN), F.col("_known"))
                     .otherwise(F.lit(True)))
     code = (F.when(F.col("problem").isNotNull(), F.lit(422))
-            .when(~F.col("_found"), F.lit(400))
-            .when(~F.coalesce(accepted_from, F.lit(False)), F.lit(400))
+            .when(~F.col("_found") | ~accepted_from, F.lit(400))
             .when(~found_target, F.lit(404))
             .otherwise(F.lit(200)))
-    rows = rows.withColumn("_code", code.cast("int"))
-    code = F.col("_code")
-    tech_after = (F.when(a == C.CANCEL, F.lit(None).cast("long"))
-                  .when(a.isin(C.ASSIGN, C.MANUAL_ASSIGN, C.REASSIGN), F.col("_to_tech"))
-                  .when(a == C.START, F.col("_tech_assigned_end"))
-                  .when(a == C.COMPLETE,
-                        F.when(F.col("_s0") == _S_IN_PROGRESS, F.col("_tech0"))
-                        .otherwise(F.col("_tech_assigned_end"))))
-    return rows.select("seq", "job_id", "action", code.alias("code"),
-                       F.when(code == 200, tech_after).alias("technician_id"), "ts")
-
-
-def replay_final_jobs(jobs: DataFrame, timeline: DataFrame) -> DataFrame:
-    """Every snapshot job after the replay, given its status timeline."""
-    tl = timeline.select(*_TIMELINE_COLUMNS).withColumnRenamed("job_id", "id")
-    rows = jobs.join(tl, "id", "left")
-    moved = F.col("t1_seq").isNotNull() | F.col("t2_seq").isNotNull() | F.col("t3_seq").isNotNull()
-
-    def after(kind: str, otherwise: str) -> Column:
-        return F.when(F.col(kind) == _K_CANCEL, F.lit(C.CANCELLED)).otherwise(F.lit(otherwise))
-
-    final = (F.when(F.col("t3_seq").isNotNull(), after("t3_kind", C.COMPLETED))
-             .when(F.col("t2_seq").isNotNull(), after("t2_kind", C.IN_PROGRESS))
-             .when(F.col("t1_seq").isNotNull(), after("t1_kind", C.ASSIGNED))
-             .otherwise(F.col("status")))
-    tech = (F.when(moved & (final == C.CANCELLED), F.lit(None).cast("long"))
-            .when(F.col("a_start").isNotNull(), F.col("_tech_assigned_end"))
-            .otherwise(F.col("assigned_technician_id")))
-    return rows.select("id", "customer_name", "location", "required_skill", final.alias("status"),
-                       tech.alias("assigned_technician_id"), "time_window_start", "created_seq")
+    technician = (F.when(a.isin(C.ASSIGN, C.MANUAL_ASSIGN, C.REASSIGN), F.col("_to_tech"))
+                  .when(a.isin(C.START, C.COMPLETE), F.col("_held")))
+    return (rows.withColumn("code", code.cast("int"))
+            .select("seq", "job_id", "action", "code",
+                    F.when(F.col("code") == 200, technician).alias("technician_id"), "ts"))
 
 
-def replay(jobs: DataFrame, technicians: DataFrame, commands: DataFrame,
-           materialize: bool = True, in_arrival_order: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Replay the command log; returns ``(final_jobs, outcomes)``.
+def replay_final_jobs(jobs: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Every job after the replay, from the last command that was accepted for it."""
+    a = F.col("action")
+    status = (F.when(a == C.START, F.lit(S.IN_PROGRESS)).when(a == C.COMPLETE, F.lit(S.COMPLETED))
+              .when(a == C.CANCEL, F.lit(S.CANCELLED)).otherwise(F.lit(S.ASSIGNED)))
+    # A status is a number here, so that the aggregate holds only values of fixed width.
+    last = (outcomes.where(F.col("code") == 200).select("job_id", "seq", "technician_id", status.alias("_status"))
+            .groupBy(F.col("job_id").alias("id"))
+            .agg(F.max_by("_status", "seq").alias("_status"), F.max_by("technician_id", "seq").alias("_technician")))
+    moved = F.col("_status").isNotNull()
+    names = {S.ASSIGNED: C.ASSIGNED, S.IN_PROGRESS: C.IN_PROGRESS, S.COMPLETED: C.COMPLETED, S.CANCELLED: C.CANCELLED}
+    final = F.col("status")
+    for number, name in names.items():
+        final = F.when(F.col("_status") == number, F.lit(name)).otherwise(final)
+    return (jobs.join(last, "id", "left")
+            .select("id", "customer_name", "location", "required_skill", final.alias("status"),
+                    F.when(moved, F.col("_technician")).otherwise(F.col("assigned_technician_id"))
+                    .alias("assigned_technician_id"), "time_window_start", "created_seq"))
 
-    ``in_arrival_order`` hides jobs and technicians from commands that came before them.
 
-    With ``materialize`` the classified commands and the per-job timeline are
-    checkpointed: the passes and the outcome join all read them, and a lost
-    executor recomputes from the checkpoint rather than from the raw log.
-    """
-    classified = classify_commands(jobs, technicians, commands, in_arrival_order)
-    if materialize:
-        classified = classified.checkpoint(eager=True)
-    timeline = status_timeline(classified)
-    if materialize:
-        timeline = timeline.checkpoint(eager=True)
-    outcomes = replay_outcomes(jobs, technicians, commands, classified, timeline)
-    return replay_final_jobs(jobs, timeline), outcomes
+def replay(jobs: DataFrame, technicians: DataFrame, commands: DataFrame,
+           in_arrival_order: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Replay the command log; returns ``(final_jobs, outcomes)``. The outcomes are stored, since both build on them."""
+    outcomes = replay_outcomes(jobs, technicians, commands, in_arrival_order).checkpoint()
+    return replay_final_jobs(jobs, outcomes), outcomes
 
 
 def _by_create_call(new_jobs: DataFrame, new_job_commands: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -403,13 +292,13 @@ def assignment_latency(new_jobs: DataFrame, job_requests: DataFrame, technicians
     """
     keyed, calls = _by_create_call(new_jobs, new_job_commands)
     moves = (classify_commands(keyed, technicians, calls, in_arrival_order=True)
-             .where(F.col("_kind").isin(_K_TO_ASSIGNED, _K_CANCEL)))
+             .where(F.col("_kind").isin(S.TO_ASSIGNED, S.CANCEL)))
     first = (moves.groupBy(F.col("job_id").alias("created_seq"))
              .agg(*_first(F.lit(True), "t1", ("_kind", "ts"))))
     created = job_requests.select(F.col("seq").alias("created_seq"), F.col("ts").alias("created_ts"))
     return (new_jobs.select("created_seq", F.col("id").alias("job_id"))
             .join(created, "created_seq").join(first, "created_seq", "left")
-            .withColumn("assigned_ts", F.when(F.col("t1_kind") == _K_TO_ASSIGNED, F.col("t1_ts")))
+            .withColumn("assigned_ts", F.when(F.col("t1_kind") == S.TO_ASSIGNED, F.col("t1_ts")))
             .select("created_seq", "job_id", "created_ts", "assigned_ts",
                     C.minutes_between(F.col("created_ts"), F.col("assigned_ts")).alias("minutes_to_assign")))
 

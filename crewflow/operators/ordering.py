@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from crewflow.session import ensure_checkpoint_dir
 
-_PART = "_crewflow_part"
+PARTITION = _PART = "_crewflow_part"
 _ROW = "_crewflow_row"
 
 
@@ -43,6 +43,14 @@ def _ordered_partitions(df: DataFrame, order_cols: list[str], partitions: int |
     return ordered.select("*", *extra).checkpoint(eager=True)
 
 
+def sorted_by_range(df: DataFrame, order_cols: list[str], partitions: int | None = None) -> DataFrame:
+    """The rows sorted by ``order_cols`` over all partitions, with ``PARTITION``, the number of each row's own.
+
+    The result is stored, so it keeps its partitions and their order however often it is read.
+    """
+    return _ordered_partitions(df, order_cols, partitions, with_row_number=False)
+
+
 def global_rank(df: DataFrame, order_cols: list[str], rank_col: str = "rank",
                 partitions: int | None = None) -> DataFrame:
     """Add ``rank_col`` = 1, 2, ... by ascending ``order_cols``, gap-free.

@@ -9,6 +9,7 @@ import pytest
 
 from conftest import CLOCK, commands_of, frame
 from crewflow.operators import lifecycle
+from crewflow.operators.ordering import PARTITION, sorted_by_range
 
 OPEN = ("pending", "assigned", "in_progress")
 
@@ -96,6 +97,25 @@ def test_replay_equals_sequential_model_on_random_logs(spark, seed):
     assert got_final == want_final
 
 
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_commands_of_one_job_are_replayed_over_many_partitions(spark, seed):
+    """Half of all commands go to one job, which then fills several whole partitions."""
+    rng = random.Random(seed)
+    tech_rows = [(i, f"t{i}", "x", "a", i) for i in (3, 5, 8)]
+    job_rows = [(j, "c", "x", "a", rng.choice(STATUSES[:3]), rng.choice([None, 3]), None, j) for j in range(1, 40)]
+    # Commands that can be accepted are rare, so that states last from one partition to the next.
+    cmd_rows = [(seq, CLOCK + timedelta(seconds=seq), rng.choice([20, rng.randint(1, 40)]),
+                 rng.choice(ACTIONS[:6] if rng.random() < 0.01 else ["assign", "Start"]), rng.choice([3, 5, 8, 77]))
+                for seq in range(1, 3000)]
+    commands = frame(spark, cmd_rows, "commands")
+    ordered = sorted_by_range(commands.select("job_id", "seq"), ["job_id", "seq"])
+    assert ordered.where("job_id = 20").select(PARTITION).distinct().count() >= 4
+    got_final, got_out = run_replay(spark, job_rows, tech_rows, cmd_rows)
+    want_final, want_out = model_replay(job_rows, tech_rows, cmd_rows)
+    assert got_out == want_out
+    assert got_final == want_final
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_rebuild_shows_each_call_only_what_existed_by_then(spark, seed):
     """Each call is replayed by the model with the jobs and technicians created before it."""

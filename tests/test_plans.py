@@ -16,7 +16,7 @@ from crewflow.sources.tables import Tables
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 MATCHING = ("auto_assign", "assignment_candidates", "assign_outcomes", "assign_outcomes_as_of",
-            "format_blocked_matches", "skill_coverage", "replay_outcomes")
+            "format_blocked_matches", "skill_coverage", "classify_commands")
 
 
 def operator_frames(t: Tables):
@@ -37,6 +37,8 @@ def operator_frames(t: Tables):
         "current_selections": facets.current_selections(t.toggles),
         "user_visible_jobs": facets.user_visible_jobs(t.toggles, jobs, techs),
         "job_intake": intake.job_intake(jobs, t.job_requests),
+        # Commands are matched before they are stored in order; the outcomes build on that.
+        "classify_commands": lifecycle.classify_commands(jobs, techs, cmds),
         "replay_outcomes": lifecycle.replay_outcomes(jobs, techs, cmds),
         "late_commands": lifecycle.late_commands(cmds, 1),
         "merge_job_changes": changes.merge_job_changes(jobs, t.job_changes),
@@ -55,7 +57,7 @@ def frames(spark):
     "auto_assign", "assignment_candidates", "assign_outcomes", "assign_outcomes_as_of",
     "format_blocked_matches", "skill_coverage", "near_miss_jobs", "filter_jobs", "lookup_jobs",
     "technician_jobs", "facet_filter", "current_selections", "user_visible_jobs", "job_intake",
-    "replay_outcomes", "late_commands", "merge_job_changes", "invalid_transitions",
+    "classify_commands", "replay_outcomes", "late_commands", "merge_job_changes", "invalid_transitions",
     "latest_positions", "integrity_violations"])
 def test_no_pairing_without_keys_and_no_python(frames, name):
     plan = frames[name]._jdf.queryExecution().executedPlan().toString()
@@ -74,6 +76,7 @@ def test_matching_never_tests_membership_per_pair(frames, name):
         assert "Generate explode" in plan and "Join" in plan
 
 
-def test_replay_aggregates_are_hash_based(frames):
-    plan = frames["replay_outcomes"]._jdf.queryExecution().executedPlan().toString()
+@pytest.mark.parametrize("name", ["classify_commands", "replay_outcomes"])
+def test_replay_aggregates_are_hash_based(frames, name):
+    plan = frames[name]._jdf.queryExecution().executedPlan().toString()
     assert "SortAggregate" not in plan
