@@ -424,10 +424,12 @@ def _held_commands(spark: SparkSession, out_dir: str, batch_id: int) -> DataFram
 def _lifecycle_batch(spark: SparkSession, tables_dir: str, out_dir: str, late_after: str):
     def process(batch: DataFrame, batch_id: int) -> None:
         waiting = _held_commands(spark, out_dir, batch_id - 1).unionByName(batch).checkpoint()
+        # Earlier commands may still come for an hour of event time after any command, so the first one
+        # that is newer holds back all after it. A late command has an old ts but releases nothing.
         clock = waiting.agg(F.max("ts")).first()[0]
-        # Up to the last command that is old enough, all are due: they come in seq order.
-        due = waiting.where(F.col("ts") <= F.lit(clock) - F.expr(f"INTERVAL {late_after}")).agg(F.max("seq")).first()[0]
-        released = F.lit(False) if due is None else F.col("seq") <= due
+        newer = F.col("ts") > F.lit(clock) - F.expr(f"INTERVAL {late_after}")
+        first_held = waiting.where(newer).agg(F.min("seq")).first()[0]
+        released = F.lit(False) if first_held is None else F.col("seq") < first_held
         sinks.write_batch(waiting.where(~released), f"{out_dir}/held", batch_id)
         _apply_commands(spark, tables_dir, out_dir, late_after, waiting.where(released), batch_id)
     return process
@@ -451,8 +453,8 @@ def start_stream_lifecycle(spark: SparkSession, tables_dir: str, out_dir: str,
                            max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Apply the command stream to jobs in seq order, dropping late commands.
 
-    Commands are held until one ``late_after`` older than the newest has
-    arrived, so that those that overtook each other are applied in seq order;
+    A command is held until all up to it in seq order are ``late_after`` older than
+    the newest, so that those that overtook each other are applied in seq order;
     call ``finish_stream_lifecycle`` after draining the stream for the rest.
     A command is late when its ts trails the greatest ts of all earlier
     commands by more than ``late_after``; late ones are reported and change

@@ -8,14 +8,17 @@ add the rest, and resume from the same checkpoint.
 from __future__ import annotations
 
 import os
+import random
+import shutil
 import tempfile
+from datetime import datetime, timedelta, timezone
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same, spark_rows, tables_dir
+from conftest import assert_same, frame, spark_rows, tables_dir
 from crewflow.operators import changes, facets, intake, lifecycle, matching, positions
 from crewflow.sources.tables import read_table, table_path
 from crewflow.streaming import streams
@@ -296,3 +299,33 @@ def test_refreshed_roster_matches_batch_and_sees_new_technicians(spark):
              .select(["seq", "status", "required_skill"]).to_pylist()
              if r["status"] == "pending" and r["required_skill"] in skills]
     assert newer and all(winners[s] == lowest - 1 for s in newer)
+
+
+def test_lifecycle_with_late_and_reordered_commands_in_every_file(spark, tmp_path):
+    """Commands overtake each other by up to fifty minutes, and each file has some that are hours late."""
+    rng = random.Random(7)
+    start = datetime(2026, 3, 1, tzinfo=timezone.utc)
+    frame(spark, [(i, None, None, "a", rng.choice(["pending", "assigned"]), 1, None, i) for i in range(1, 13)],
+          "jobs").write.parquet(table_path(str(tmp_path), "jobs"))
+    frame(spark, [(1, None, None, "a", 1), (2, None, None, "a", 2)],
+          "technicians").write.parquet(table_path(str(tmp_path), "technicians"))
+    actions = ["assign", "start", "complete", "cancel", "manual_assign", "reassign"]
+    log = []
+    for seq in range(1, 361):
+        lag = timedelta(hours=rng.randint(2, 9)) if seq % 11 == 0 else timedelta(0)
+        log.append((seq, start + timedelta(minutes=2 * seq) - lag, rng.randint(1, 12), rng.choice(actions), rng.choice([1, 2, 9])))
+    log.sort(key=lambda row: 2 * row[0] + rng.randint(0, 50))
+    for part in range(6):
+        folder = f"{tmp_path}/part-{part}"
+        frame(spark, log[60 * part:60 * part + 60], "commands").coalesce(1).write.parquet(folder)
+        target = f"{table_path(str(tmp_path), 'commands')}/part-{part}.parquet"
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        shutil.copy(next(f"{folder}/{name}" for name in os.listdir(folder) if name.endswith(".parquet")), target)
+        os.utime(target, (1_700_000_000 + part, 1_700_000_000 + part))
+    out = out_dir()
+    run(streams.start_stream_lifecycle, spark, str(tmp_path), out, max_files_per_trigger=1)
+    assert_same(spark_rows(drained_lifecycle(spark, str(tmp_path), out)), spark_rows(batch_lifecycle(spark, str(tmp_path))))
+    late = streams.read_stream_lifecycle_late(spark, out)
+    expected = lifecycle.late_commands(read_table(spark, str(tmp_path), "commands"), 1)
+    assert late.count() > 20
+    assert_same(spark_rows(late), spark_rows(expected.select(*late.columns)))
