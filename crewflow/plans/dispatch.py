@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewflow.functions import columns as C
-from crewflow.operators import balancing, intake, matching, nearest, routing
+from crewflow.operators import balancing, intake, matching, nearest, routing, spelling, staffing
 from crewflow.session import new_output_dir
 from crewflow.sources.storage import write_version
 from crewflow.sources.tables import Tables
@@ -124,3 +124,15 @@ def autoroute(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Put each technician's assigned jobs of a day into a short visiting order."""
     t = Tables(spark, tables_dir)
     return routing.daily_routes(t.jobs, t.job_sites)
+
+
+def standby_crew(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A small crew that can still take every pending job the whole roster can."""
+    t = Tables(spark, tables_dir)
+    return staffing.standby_crew(t.jobs, t.technicians)
+
+
+def spelling_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Likely misspellings among the skills, customers and locations typed in, with the usual spelling."""
+    t = Tables(spark, tables_dir)
+    return spelling.spelling_suggestions(spelling.typed_values(t.jobs, t.technicians))

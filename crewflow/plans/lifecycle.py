@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewflow.operators import intake, lifecycle
+from crewflow.operators import service_levels as service
 from crewflow.plans import params
 from crewflow.session import new_output_dir
 from crewflow.sources.storage import write_report, write_version
@@ -140,3 +141,10 @@ def assignment_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lifecycle.assignment_latency(intake.new_jobs(t.jobs, t.job_requests), t.job_requests,
                                         intake.technician_intake(t.technicians, t.technician_requests),
                                         t.new_job_commands)
+
+
+def service_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usual and slow completion times per skill, location and day; the daily parts are written for later reports."""
+    _, outcomes = _replayed(spark, tables_dir)
+    parts = service.daily_parts(lifecycle.job_cycle_times(outcomes), Tables(spark, tables_dir).jobs)
+    return service.service_levels(write_version(parts, new_output_dir(spark, "service_level_parts")))

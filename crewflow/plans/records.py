@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crewflow.operators import changes, map_tiles, positions, quality
+from crewflow.operators import changes, map_tiles, positions, quality, visits
 from crewflow.plans import params
 from crewflow.session import new_output_dir
 from crewflow.sources.storage import write_report, write_version
@@ -83,3 +83,9 @@ def jobs_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version of every job with its period of validity; written as a table."""
     t = Tables(spark, tables_dir)
     return write_version(changes.jobs_history(t.jobs, t.job_changes), new_output_dir(spark, "jobs_history"))
+
+
+def site_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When technicians arrived at and left the job sites, from their pings on the day of each job."""
+    t = Tables(spark, tables_dir)
+    return visits.site_visits(t.jobs, t.technicians, t.positions, t.job_sites)

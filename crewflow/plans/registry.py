@@ -96,4 +96,8 @@ JOBS: dict[str, Job] = {
     "balanced_assign": dispatch.balanced_assign,
     "nearest_assign": dispatch.nearest_assign,
     "autoroute": dispatch.autoroute,
+    "standby_crew": dispatch.standby_crew,
+    "spelling_suggestions": dispatch.spelling_suggestions,
+    "site_visits": records.site_visits,
+    "service_levels": lifecycle.service_levels,
 }
