@@ -100,4 +100,5 @@ JOBS: dict[str, Job] = {
     "spelling_suggestions": dispatch.spelling_suggestions,
     "site_visits": records.site_visits,
     "service_levels": lifecycle.service_levels,
+    "stream_silence_alerts": streams.stream_silence_alerts,
 }

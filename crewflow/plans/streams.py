@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crewflow.session import new_output_dir
-from crewflow.streaming import streams
+from crewflow.streaming import silence, streams
 
 
 def _run(query) -> None:
@@ -81,3 +81,10 @@ def stream_late_commands(spark: SparkSession, tables_dir: str) -> DataFrame:
     _run(streams.start_stream_lifecycle(spark, tables_dir, out))
     streams.finish_stream_lifecycle(spark, tables_dir, out)
     return streams.read_stream_lifecycle_late(spark, out)
+
+
+def stream_silence_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alert once whenever a technician's device falls silent for a day, as the pings stream in."""
+    out = new_output_dir(spark, "stream_silence_alerts")
+    _run(silence.start_stream_silence_alerts(spark, tables_dir, out))
+    return silence.read_stream_silence_alerts(spark, out)

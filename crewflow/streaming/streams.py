@@ -44,7 +44,7 @@ COMPACT_EVERY = 20
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
-def _persisted(process):
+def persisted(process):
     """Run a ``foreachBatch`` function with its micro-batch cached.
 
     The batch feeds several writes; caching it keeps the source files from
@@ -69,13 +69,13 @@ def _persisted(process):
     return run
 
 
-def _writer(df: DataFrame, out_dir: str, trigger: dict | None):
+def batch_writer(df: DataFrame, out_dir: str, trigger: dict | None):
     writer = df.writeStream.option("checkpointLocation", f"{out_dir}/checkpoint")
     return writer.trigger(**(trigger or {"availableNow": True}))
 
 
 def _file_sink(df: DataFrame, out_dir: str, name: str, trigger: dict | None) -> StreamingQuery:
-    return (_writer(df, out_dir, trigger).format("parquet").outputMode("append")
+    return (batch_writer(df, out_dir, trigger).format("parquet").outputMode("append")
             .option("path", f"{out_dir}/{name}").start())
 
 
@@ -122,8 +122,8 @@ def start_stream_assign(spark: SparkSession, tables_dir: str, out_dir: str,
     """
     rows = read_stream(spark, tables_dir, "job_changes", max_files_per_trigger).dropDuplicates(["seq"])
     if refresh_roster:
-        return (_writer(rows, out_dir, trigger)
-                .foreachBatch(_persisted(_assign_batch(spark, tables_dir, out_dir))).start())
+        return (batch_writer(rows, out_dir, trigger)
+                .foreachBatch(persisted(_assign_batch(spark, tables_dir, out_dir))).start())
     out = assign_arrivals(rows, read_table(spark, tables_dir, "technicians"))
     return _file_sink(out, out_dir, "assigned", trigger)
 
@@ -177,8 +177,8 @@ def start_stream_assign_outcomes(spark: SparkSession, tables_dir: str, out_dir:
     commands = read_stream(spark, tables_dir, "commands", max_files_per_trigger)
     calls = (commands.where((F.col("action") == C.ASSIGN) & F.col("job_id").isNotNull())
              .dropDuplicates(["seq"]).select("seq", "job_id"))
-    return (_writer(calls, out_dir, trigger)
-            .foreachBatch(_persisted(_outcomes_batch(spark, tables_dir, out_dir))).start())
+    return (batch_writer(calls, out_dir, trigger)
+            .foreachBatch(persisted(_outcomes_batch(spark, tables_dir, out_dir))).start())
 
 
 def read_stream_assign_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -189,7 +189,7 @@ def read_stream_assign_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def _upsert_query(df: DataFrame, log: sinks.UpsertLog, out_dir: str,
                   trigger: dict | None) -> StreamingQuery:
-    return (_writer(df, out_dir, trigger).outputMode("update")
+    return (batch_writer(df, out_dir, trigger).outputMode("update")
             .foreachBatch(lambda batch, batch_id: log.write(batch, batch_id))
             .start())
 
@@ -243,8 +243,8 @@ def start_stream_current_selections(spark: SparkSession, tables_dir: str, out_di
               .agg(F.count(F.lit(1)).alias("clicks"), F.max("seq").alias("last_seq")))
     counts_log = _log(spark, out_dir, "click_counts", _CLICK_COUNTS, ["user_id", "facet", "item"])
     selections_log = _log(spark, out_dir, "selections", _SELECTIONS, ["user_id", "facet"])
-    return (_writer(counts, out_dir, trigger).outputMode("update")
-            .foreachBatch(_persisted(_selections_batch(counts_log, selections_log))).start())
+    return (batch_writer(counts, out_dir, trigger).outputMode("update")
+            .foreachBatch(persisted(_selections_batch(counts_log, selections_log))).start())
 
 
 def read_stream_current_selections(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -366,8 +366,8 @@ def start_stream_job_intake(spark: SparkSession, tables_dir: str, out_dir: str,
     """
     calls = read_stream(spark, tables_dir, "job_requests", max_files_per_trigger)
     jobs = read_table(spark, tables_dir, "jobs")
-    return (_writer(calls, out_dir, trigger)
-            .foreachBatch(_persisted(_intake_batch(spark, jobs, out_dir))).start())
+    return (batch_writer(calls, out_dir, trigger)
+            .foreachBatch(persisted(_intake_batch(spark, jobs, out_dir))).start())
 
 
 def read_stream_job_intake(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -466,8 +466,8 @@ def start_stream_lifecycle(spark: SparkSession, tables_dir: str, out_dir: str,
     """
     commands = read_stream(spark, tables_dir, "commands", max_files_per_trigger).dropDuplicates(["seq"])
     ensure_checkpoint_dir(spark)
-    return (_writer(commands, out_dir, trigger)
-            .foreachBatch(_persisted(_lifecycle_batch(spark, tables_dir, out_dir, late_after))).start())
+    return (batch_writer(commands, out_dir, trigger)
+            .foreachBatch(persisted(_lifecycle_batch(spark, tables_dir, out_dir, late_after))).start())
 
 
 def read_stream_lifecycle(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
@@ -577,8 +577,8 @@ def start_stream_near_miss(spark: SparkSession, tables_dir: str, out_dir: str,
     whether it has alerted, so a restart neither repeats nor loses alerts.
     """
     feed = read_stream(spark, tables_dir, "job_changes", max_files_per_trigger).dropDuplicates(["seq"])
-    return (_writer(feed, out_dir, trigger)
-            .foreachBatch(_persisted(_near_miss_batch(spark, out_dir, minutes))).start())
+    return (batch_writer(feed, out_dir, trigger)
+            .foreachBatch(persisted(_near_miss_batch(spark, out_dir, minutes))).start())
 
 
 def read_stream_near_miss(spark: SparkSession, out_dir: str) -> DataFrame:
