@@ -162,7 +162,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     def features(texts: pa.Array) -> pa.Array:
         return pa.array([line_features(text.as_py())[0].tobytes() for text in texts], pa.binary())
 
-    rows = (docs.join(F.broadcast(chosen), F.col(id_col) == F.col("_id"))
-            .select("_id", "_label", features(F.col(text_col)).alias("lines")).collect())
+    rows = (docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(F.broadcast(chosen), "_id")
+            .select("_id", "_label", features(F.col("_text")).alias("lines")).collect())
     rows.sort(key=lambda row: (row._id, row.lines))
     return fit([(np.frombuffer(row.lines).reshape(-1, 3 * OWN_FEATURES + 1), row._label) for row in rows])

@@ -10,12 +10,15 @@ from a pivot are at least ``|x - y|`` apart.
    pivot of all that have it, and the sets around a pivot are its region. Sets
    whose sizes alone keep them apart are put into separate cells of a region,
    with those near a boundary copied across it.
-3. A region is cut into rings by distance from the pivot. Sets in the next
+3. Sets first meet as sketches, small bitmaps that bound how much two sets can
+   share. A set without a possible partner in a region leaves it before any
+   shingles are sent there, so only likely pairs cost a shuffle of their sets.
+4. A region is cut into rings by distance from the pivot. Sets in the next
    ring are copied into each ring, since a pair may lie across the boundary.
    Rings are joined in the same way, with pivots of their own, until they are
    small or all connected. Very large regions are dealt out in blocks, so that
    any two of their sets meet in one task.
-4. The links found connect sets to components.
+5. The links found connect sets to components.
 
 A region's task reports one link for each set that it connects, not every
 pair, so thousands of near copies of a text make thousands of rows.
@@ -48,6 +51,11 @@ REGION_SHINGLES = 4_000_000
 SMALL_RING = 48
 # Sizes in a cell differ by this factor at most, which has to exceed the one that similar sets can differ by.
 CELL_FACTOR = 1.5
+# A sketch has at least so many bits for each shingle of its set, and so many in all.
+SKETCH_BITS = 2
+SMALLEST_SKETCH = 64
+# Regions of more sets than this are joined without looking at sketches first.
+SKETCHED_SETS = 2000
 # From this many sets on, those with a shingle are spread over so many tasks before their pivot is known.
 CROWDED_SETS = 20_000
 SPREAD = 64
@@ -65,24 +73,36 @@ def set_key(values: np.ndarray) -> int:
     return int((mixed(values).sum() + np.uint64(len(values))).astype(np.int64)) if len(values) else 0
 
 
+def sketch(values: np.ndarray) -> bytes:
+    """A bitmap with the bit of each shingle set; its length is a power of two."""
+    bits = SMALLEST_SKETCH
+    while bits < SKETCH_BITS * len(values):
+        bits *= 2
+    marks = np.zeros(bits, bool)
+    marks[(values & np.uint64(bits - 1)).astype(np.int64)] = True
+    return np.packbits(marks).tobytes()
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's set, and the shingles that several different sets of a batch have."""
-    names = ["id", "set", "n_shingles", "shingle"]
+    """Each document's set, with a sketch of each new one, and the shingles that several sets of a batch have."""
+    names = ["id", "set", "n_shingles", "sketch", "shingle"]
     for batch in batches:
-        keys, sizes, seen, own = [], [], set(), [np.empty(0, np.uint64)]
+        keys, sizes, sketches, seen, own = [], [], [], set(), [np.empty(0, np.uint64)]
         for text in batch.column(1):
             values = shingles(text.as_py())
             keys.append(set_key(values))
             sizes.append(len(values))
+            sketches.append(None if keys[-1] in seen else sketch(values))
             if keys[-1] not in seen:
                 seen.add(keys[-1])
                 own.append(values)
         every, counts = np.unique(np.concatenate(own), return_counts=True)
         every, counts = every[counts > 1].astype(np.int64), counts[counts > 1]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()),
-                                          pa.nulls(len(keys), pa.int64())], names)
+                                          pa.array(sketches, pa.binary()), pa.nulls(len(keys), pa.int64())], names)
         none = pa.nulls(len(every), pa.int64())
-        yield pa.RecordBatch.from_arrays([none, none, pa.array(counts, pa.int64()), pa.array(every)], names)
+        yield pa.RecordBatch.from_arrays([none, none, pa.array(counts, pa.int64()),
+                                          pa.nulls(len(every), pa.binary()), pa.array(every)], names)
 
 
 def _frequent(counted: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -210,6 +230,62 @@ class Region:
             self.connect(one, ring[self.similar(one, ring, shared)])
 
 
+def possible_partners(sizes: np.ndarray, sketches: list[bytes], percent: int) -> np.ndarray:
+    """Marks each set that some other one may be similar to, as far as their sketches tell.
+
+    A bit that only one of two sketches has stands for a shingle, or several,
+    that only that set has. So no similar pair is missed.
+    """
+    found = np.zeros(len(sizes), bool)
+    lengths = np.array([len(data) for data in sketches])
+    for length in np.unique(lengths):
+        own = np.flatnonzero(lengths == length)
+        maps = np.frombuffer(b"".join(sketches[i] for i in own), np.uint64).reshape(len(own), -1)
+        # Similar sets have sketches of one length, or one is twice as long; it is folded to the other's.
+        longer = np.flatnonzero(lengths == 2 * length)
+        if len(longer):
+            halves = np.frombuffer(b"".join(sketches[i] for i in longer), np.uint64).reshape(len(longer), 2, -1)
+            maps = np.concatenate([maps, halves[:, 0] | halves[:, 1]])
+        members = np.concatenate([own, longer])
+        for one in range(len(own)):
+            others = np.arange(one + 1, len(members))
+            if found[own[one]]:
+                others = others[~found[members[others]]]
+            alone = np.bitwise_count(maps[one] & ~maps[others]).sum(axis=1, dtype=np.int64)
+            their = np.bitwise_count(maps[others] & ~maps[one]).sum(axis=1, dtype=np.int64)
+            size, their_sizes = sizes[own[one]], sizes[members[others]]
+            shared = np.minimum(size - alone, their_sizes - their)
+            likely = members[others[100 * shared >= percent * (size + their_sizes - shared)]]
+            if len(likely):
+                found[own[one]] = found[likely] = True
+    return found
+
+
+def _with_partners(percent: int):
+    def kept(region: int, rows: list[tuple[int, int, bytes]]) -> Iterator[tuple[int, int]]:
+        if len(rows) > SKETCHED_SETS:
+            return ((key, region) for key, _, _ in rows)
+        marks = possible_partners(np.array([size for _, size, _ in rows]), [data for *_, data in rows], percent)
+        return ((rows[i][0], region) for i in np.flatnonzero(marks))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """``set, region`` of sets with a possible partner; the rows of a region follow one another."""
+        schema = pa.schema([("set", pa.int64()), ("region", pa.int64())])
+        current, rows = None, []
+        for batch in batches:
+            found: list[tuple[int, int]] = []
+            for region, *row in zip(*(column.to_pylist() for column in batch.columns)):
+                if region != current:
+                    found += kept(current, rows) if rows else ()
+                    current, rows = region, []
+                rows.append(row)
+            yield pa.RecordBatch.from_pylist([{"set": a, "region": b} for a, b in found], schema)
+        if rows:
+            yield pa.RecordBatch.from_pylist([{"set": a, "region": b} for a, b in kept(current, rows)], schema)
+
+    return keep
+
+
 def _join_regions(percent: int):
     def links(rows: list[tuple[int, bytes]]) -> Iterator[tuple[int, int]]:
         rows = sorted(dict(rows).items())
@@ -276,9 +352,17 @@ def _regions(first: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
                     .alias("region")))
 
 
+def _likely(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``set, region`` whose set may be similar to another one there."""
+    return (regions.join(sets.select("set", "n_shingles", "sketch"), "set")
+            .select("region", "set", "n_shingles", "sketch")
+            .repartition("region").sortWithinPartitions("region")
+            .mapInArrow(_with_partners(percent), "set long, region long"))
+
+
 def similar_sets(texts: DataFrame, sets: DataFrame, regions: DataFrame, percent: int) -> DataFrame:
     """``node, other``: links that connect all similar sets, from the texts of one document for each set."""
-    members = (regions.groupBy("set").agg(F.collect_list("region").alias("regions"))
+    members = (_likely(regions, sets, percent).groupBy("set").agg(F.collect_list("region").alias("regions"))
                .join(sets.select("set", F.col("id").alias("_id")), "set").checkpoint())
     members = F.broadcast(members) if members.count() <= BROADCAST_SETS else members
     return (texts.join(members, F.col("id") == F.col("_id"))
@@ -308,11 +392,12 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, percent: int) -> DataF
     """``id, set, n_shingles, component_id, kept_set`` per row; the last is the set that stands for the component."""
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    described = texts.mapInArrow(_describe, "id long, set long, n_shingles long, shingle long").checkpoint()
-    rows = described.where(F.col("shingle").isNull()).drop("shingle")
+    described = texts.mapInArrow(_describe, "id long, set long, n_shingles long, sketch binary, shingle long").checkpoint()
+    rows = described.where(F.col("shingle").isNull()).drop("shingle", "sketch")
     frequent, counts = _frequent(described.where(F.col("shingle").isNotNull()))
-    sets = (rows.where(F.col("n_shingles") > 0).groupBy("set")
-            .agg(F.min("id").alias("id"), F.max("n_shingles").alias("n_shingles")).checkpoint())
+    sets = (described.where(F.col("shingle").isNull() & (F.col("n_shingles") > 0)).groupBy("set")
+            .agg(F.min("id").alias("id"), F.max("n_shingles").alias("n_shingles"), F.max("sketch").alias("sketch"))
+            .checkpoint())
     first = texts.select("text").mapInArrow(_first_shingles(frequent, counts, percent), "shingle long, set long, part byte")
     links = similar_sets(texts, sets, _regions(first, sets, percent), percent)
     labelled = (sets.join(components(links), sets["set"] == F.col("node"), "left")
@@ -348,11 +433,14 @@ def keep_one_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
            .where(~F.col("_all") | (F.col("_rows") > 1) & (F.col("_most") > 0))
            .select("_id", "_some", "_kept").checkpoint())
     few = F.broadcast if ids.count() <= BROADCAST_SETS else lambda table: table
-    alone = docs.join(few(ids.select("_id")), F.col(id_col) == F.col("_id"), "left_anti")
+    changed = ids.select("_id")
+    alone = docs.join(few(changed), docs[id_col] == changed["_id"], "left_anti")
     shared = ids.where("_some")
     if shared.isEmpty():
         return alone
-    again = (docs.join(few(shared), F.col(id_col) == F.col("_id")).withColumn("_set", _set_keys(F.col(text_col))))
+    # Whole rows in one column, as the documents may have columns of the names used here.
+    again = (docs.select(F.col(id_col).alias("_id"), _set_keys(F.col(text_col)).alias("_set"), F.struct("*").alias("_row"))
+             .join(few(shared), "_id"))
     wordless = again.where(F.col("_set") == 0)
     first = again.where((F.col("_set") != 0) & (F.col("_set") == F.col("_kept"))).dropDuplicates(["_id"])
-    return alone.unionByName(wordless.unionByName(first).select(*docs.columns))
+    return alone.unionByName(wordless.unionByName(first).select("_row.*"))

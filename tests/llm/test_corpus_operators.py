@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
 from collections import Counter
@@ -106,6 +107,36 @@ def test_rows_that_share_an_id_are_kept_by_their_text(spark):
     assert Counter(map(tuple, kept)) == Counter([(1, copied), (2, clean), (3, None), (3, None)])
 
 
+def test_columns_named_like_internal_ones_are_kept(spark):
+    copied, clean = prose(11, 80), prose(12, 80)
+    rows = [(1, copied, "a", 1), (2, copied, "b", 2), (2, clean, "c", 3), (3, clean + " x", "d", 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _id string, _set int")
+    assert sorted(map(tuple, near_duplicates.keep_one_each(docs).collect())) == [rows[0], rows[2]]
+    field = line_quality.train(docs, spark.createDataFrame([(1, 1), (3, 0)], "doc_id long, quality int"))
+    assert field.weights.any()
+
+
+def test_sketches_rule_out_no_similar_pair():
+    dealt = np.random.default_rng(8)
+    draw = lambda count: dealt.integers(0, 1 << 63, count).astype(np.uint64)
+    sets = []
+    for size in (1, 2, 5, 17, 30, 33, 60, 64, 70, 400, 520, 3000):
+        base = draw(size)
+        # Unrelated sets of that size, and copies that lack or add about as much as they may.
+        sets += [draw(size), base, base[:math.ceil(0.8 * size)], np.concatenate([base, draw(size // 4)])]
+    sets = [np.unique(values) for values in sets]
+    sizes, sketches = np.array([len(values) for values in sets]), [near_duplicates.sketch(values) for values in sets]
+    marks = near_duplicates.possible_partners(sizes, sketches, 80)
+    for i, one in enumerate(sets):
+        for j, other in enumerate(sets[:i]):
+            shared = len(np.intersect1d(one, other))
+            if 100 * shared >= 80 * (len(one) + len(other) - shared):
+                assert marks[i] and marks[j]
+                assert near_duplicates.possible_partners(sizes[[i, j]], [sketches[i], sketches[j]], 80).all()
+    large = np.flatnonzero(sizes >= 400)[::4]
+    assert not near_duplicates.possible_partners(sizes[large], [sketches[i] for i in large], 80).any()
+
+
 def test_a_large_region_connects_what_all_pairs_connect():
     dealt = np.random.default_rng(3)
     base = np.sort(dealt.choice(1 << 40, 60, replace=False).astype(np.uint64))
