@@ -11,7 +11,8 @@ it, or to a menu: as many lines in a row as the window has, all of them links.
 
 Lines that markup names as something else than the article weigh nothing and
 are left out: menus, page headers and footers, sidebars, notices, adverts,
-forms and reader comments. Lines in ``<article>`` and ``<main>`` elements have
+forms and reader comments. An element with such a name that holds most of the
+page's text is a layout around the article instead. Lines in ``<article>`` and ``<main>`` elements have
 extra weight. Those outside weigh less where one such element holds most of the
 text, and fully where these elements are only teasers beside it. Link text
 counts only inside such elements; elsewhere it may be a menu.
@@ -22,7 +23,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Container, Iterable
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -38,24 +39,34 @@ DIVE_CHARS = 25
 # What a character in an article element counts.
 ARTICLE_WEIGHT = 2
 
-# Comments, declarations, whole raw-text elements, and tags with quoted attributes.
+# Comments, declarations and tags. A quote counts only where an attribute's value starts, and a
+# tag that is never closed ends before the next one, so broken markup is read once too.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
-    r"|<(?P<raw>script|style|title|textarea|noscript|template|iframe|svg)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/)?(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)"
+    r"|<(?P<close>/)?(?P<tag>[a-z][a-z0-9:-]*+)"
+    r"(?P<attributes>(?:=\s*+\"[^\"]*+\"|=\s*+'[^']*+'|[^<>=]++|=)*+)>?",
     re.IGNORECASE | re.DOTALL)
-# Class, id and role words of elements that are not part of an article.
-ASIDE_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert|adverts|advertisement|banner|breadcrumb|breadcrumbs|comment|comments|"
-    r"complementary|contentinfo|cookie|cookies|disqus|footer|menu|nav|navbar|navigation|newsletter|notice|"
-    r"popup|promo|related|search|share|sharing|sidebar|social|sponsored|subscribe|toolbar)(?:$|[\s_-])",
-    re.IGNORECASE)
-# Names that only say what a page does or does not have beside its content, such as "has-sidebar".
-LAYOUT_WORDS = re.compile(r"(?:^|\s)(?:has|no|with|without)-\S+", re.IGNORECASE)
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
-HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.IGNORECASE)
-
-ASIDE_TAGS = frozenset("aside button dialog footer form menu nav select".split())
+# Elements whose content is not text of the page, and where each of them ends.
+RAW_ENDS = {tag: re.compile(rf"</{tag}\s*+>|\Z", re.IGNORECASE)
+            for tag in "iframe noscript script style svg template textarea title".split()}
+# Names of elements that are not part of an article, as class, id or role.
+COMMENT_NAMES = frozenset("comment comments disqus".split())
+ASIDE_NAMES = COMMENT_NAMES | frozenset(
+    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs complementary contentinfo cookie cookies "
+    "footer menu nav navbar navigation newsletter notice popup promo related search share sharing sidebar social "
+    "sponsored subscribe toolbar".split())
+# What such names are combined with, as in "site-footer". With any other word, as in "related-work" or
+# "content-sidebar-wrap", a name says something else.
+PART_NAMES = frozenset(
+    "area article articles bar block body bottom box buttons column consent container entry form global group header "
+    "icons inner item items left links list main media message outer page panel post posts primary right secondary "
+    "section signup site slot stories sub text thread title top unit widget widgets wrap wrapper".split())
+NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)", re.IGNORECASE)
+NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+QUOTED = re.compile(r"\"[^\"]*\"|'[^']*'")
+
+ASIDE_TAGS = frozenset("aside button dialog footer menu nav select".split())
 ARTICLE_TAGS = frozenset("article main".split())
 # Elements that can hold a whole text; others are parts of one.
 CONTAINER_TAGS = frozenset("body center div section td".split())
@@ -76,84 +87,145 @@ class Line(NamedTuple):
 
 
 class Element:
-    """An element of the page and the lines ``[first, end)`` in it."""
+    """An element of the page, the lines ``[first, end)`` in it, and whether its markup names it as an aside."""
 
-    def __init__(self, tag: str, parent: int, first: int):
-        self.tag, self.parent, self.first, self.end = tag, parent, first, first
+    def __init__(self, tag: str, parent: int, first: int, mark: int):
+        self.tag, self.parent, self.first, self.end, self.mark = tag, parent, first, first, mark
 
 
-def page_lines(page: str) -> tuple[list[Line], list[Element]]:
-    """The page's lines and the elements they are in; element 0 is the page."""
-    lines: list[Line] = []
+# How sure it is that an element is no part of the article: its name may also be that of a layout.
+NAMED, CERTAIN = 1, 2
+
+
+def _mark(tag: str, attributes: str) -> int:
+    """0, ``NAMED`` or ``CERTAIN`` by an element's tag, names and visibility."""
+    if tag in ASIDE_TAGS:
+        return CERTAIN
+    if not attributes.strip():
+        return NAMED if tag == "form" else 0
+    lowered = attributes.lower()
+    if "hidden" in lowered and HIDDEN.search(QUOTED.sub("", attributes)) or NOT_DISPLAYED.search(attributes):
+        return CERTAIN
+    mark = NAMED if tag == "form" else 0
+    if tag not in ("body", "html"):
+        for name in " ".join(a or b or c for a, b, c in NAMES.findall(lowered)).split():
+            words = {word for word in re.split(r"[-_]+", name) if word and not word.isdigit()}
+            if words & ASIDE_NAMES and words <= ASIDE_NAMES | PART_NAMES:
+                mark = max(mark, CERTAIN if words & COMMENT_NAMES else NAMED)
+    return mark
+
+
+def _parse(page: str) -> tuple[list[tuple[str, int, int]], list[Element]]:
+    """The page's lines as text, characters outside links and element, and all elements; element 0 is the page."""
+    lines: list[tuple[str, int, int]] = []
     parts: list[str] = []
     plain = 0
-    elements = [Element("", 0, 0)]
-    # Open elements as (tag, aside, article, link, number), the middle three including what surrounds it.
-    stack: list[tuple[str, bool, int, bool, int]] = [("", False, 0, False, 0)]
+    elements = [Element("", 0, 0, 0)]
+    # Open elements as (tag, in a link, in a phrase that is left out, number).
+    stack: list[tuple[str, bool, bool, int]] = [("", False, False, 0)]
 
     def end_line() -> None:
         nonlocal plain
         if parts:
             text = " ".join(html.unescape("".join(parts)).split())
             if text:
-                _, aside, article, _, element = stack[-1]
-                lines.append(Line(text, plain, aside, article, element))
+                lines.append((text, plain, stack[-1][3]))
             parts.clear()
         plain = 0
 
     def close(depth: int) -> None:
         for *_, element in stack[depth:]:
             elements[element].end = len(lines)
+        for tag, *_ in stack[depth:]:
+            open_tags[tag] -= 1
         del stack[depth:]
 
     def add(text: str) -> None:
         nonlocal plain
-        if text:
+        _, link, left_out, _ = stack[-1]
+        if text and not left_out:
             parts.append(text)
-            if not stack[-1][3]:
+            if not link:
                 plain += len(text.strip())
 
+    open_tags: Counter[str] = Counter([""])
     at = 0
-    for found in MARKUP.finditer(page):
+    while found := MARKUP.search(page, at):
         add(page[at:found.start()])
         at = found.end()
         if not found["tag"]:
             continue
         tag = found["tag"].lower()
+        if tag in RAW_ENDS:
+            if not found["close"]:
+                at = RAW_ENDS[tag].search(page, at).end()
+            continue
         if tag == "br":
             add(" ")
         if tag not in INLINE_TAGS:
             end_line()
         if found["close"]:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth][0] == tag:
-                    close(depth)
-                    break
+            if open_tags[tag]:
+                close(next(depth for depth in range(len(stack) - 1, 0, -1) if stack[depth][0] == tag))
             continue
-        if tag in VOID_TAGS:
+        if tag in VOID_TAGS or found["attributes"].rstrip().endswith("/"):
             continue
         if tag in SELF_ENDING and stack[-1][0] == tag:
             close(len(stack) - 1)
-        _, aside, article, link, parent = stack[-1]
-        names = " ".join(filter(None, (a or b or c for a, b, c in NAMES.findall(found["attributes"]))))
-        if tag in ARTICLE_TAGS and not aside and not article:
-            article = len(elements)
-        aside = (aside or tag in ASIDE_TAGS or tag == "header" and not article
-                 or tag not in ("body", "html") and bool(ASIDE_WORDS.search(LAYOUT_WORDS.sub(" ", names)))
-                 or bool(HIDDEN.search(found["attributes"])))
-        if not found["attributes"].rstrip().endswith("/"):
-            if tag in INLINE_TAGS and tag != "a" and aside == stack[-1][1]:
-                continue  # changes nothing for the text inside it
-            if aside != stack[-1][1]:
-                end_line()
-            stack.append((tag, aside, article, link or tag == "a", len(elements)))
-            elements.append(Element(tag, parent, len(lines)))
+        _, link, left_out, parent = stack[-1]
+        mark = _mark(tag, found["attributes"])
+        inline = tag in INLINE_TAGS
+        if inline and tag != "a" and not mark:
+            continue  # changes nothing for the text inside it
+        stack.append((tag, link or tag == "a", inline and (left_out or mark > 0), len(elements)))
+        open_tags[tag] += 1
+        elements.append(Element(tag, parent, len(lines), 0 if inline else mark))
     add(page[at:])
     end_line()
     close(0)
     return lines, elements
 
 
+def _places(elements: list[Element], spared: Container[int] = ()) -> list[tuple[int, int]]:
+    """Per element, the surest mark on it or around it, and the outermost article element around it or 0."""
+    places = [(0, 0)]
+    for number, element in enumerate(elements[1:], 1):
+        mark, article = places[element.parent]
+        if element.tag in ARTICLE_TAGS and not mark and not article:
+            article = number
+        own = element.mark or (CERTAIN if element.tag == "header" and not article else 0)
+        places.append((max(mark, 0 if number in spared else own), article))
+    return places
+
+
+def _layout_elements(lines: list[tuple[str, int, int]], elements: list[Element]) -> set[int]:
+    """Elements named as asides that hold the page's text, so their names are those of a layout.
+
+    They have most of the text that is not certainly left out. A form with so
+    much text is one around the whole page. Others also have to hold an article
+    element, or there has to be neither one nor a surge of text without them.
+    """
+    places = _places(elements)
+    before = [0, *accumulate(0 if places[element][0] == CERTAIN else plain for _, plain, element in lines)]
+    outside = [0 if places[element][0] else plain for _, plain, element in lines]
+    alone = not (any(article and not mark for mark, article in (places[element] for *_, element in lines))
+                 or text_between(outside, WINDOW, SURGE_CHARS, DIVE_CHARS))
+    holds_article = [element.tag in ARTICLE_TAGS and not element.mark for element in elements]
+    for number in range(len(elements) - 1, 0, -1):
+        holds_article[elements[number].parent] |= holds_article[number]
+    return {number for number, element in enumerate(elements)
+            if element.mark == NAMED and 2 * (before[element.end] - before[element.first]) > before[-1]
+            and (element.tag == "form" or alone or holds_article[number])}
+
+
+def page_lines(page: str) -> tuple[list[Line], list[Element]]:
+    """The page's lines and the elements they are in; element 0 is the page."""
+    lines, elements = _parse(page)
+    places = _places(elements, _layout_elements(lines, elements))
+    return [Line(text, plain, places[element][0] > 0, places[element][1], element)
+            for text, plain, element in lines], elements
+
+
 def text_between(weights: list[float], window: int, surge: float, dive: float) -> list[tuple[int, int]]:
     """Line ranges ``[start, end)`` from each surge of the windowed sum to its next dive."""
     before = [0, *accumulate(weights)]
@@ -205,7 +277,7 @@ def main_text(page: str | None, window: int = WINDOW, surge: int = SURGE_CHARS,
     articles: Counter[int] = Counter()
     for line, weight in zip(lines, inside):
         articles[line.article] += weight
-    share = min(1, sum(outside) / max(1, *articles.values()))
+    share = min(1, sum(outside) / max([1, *articles.values()]))
     outside = [weight * share for weight in outside]
 
     in_articles, in_others = (text_between(weights, window, surge, dive) for weights in (inside, outside))
@@ -239,5 +311,9 @@ def _main_texts(pages: pa.Array) -> pa.Array:
 
 
 def extract_text(page: Column) -> Column:
-    """Main text of an HTML column; an empty string for null, empty or text-free pages."""
+    """Main text of an HTML column; an empty string for null, empty or text-free pages.
+
+    Each page is read on its own, whole and in time proportional to its
+    length, so repeated rows give equal texts and an empty table an empty one.
+    """
     return _main_texts(page)

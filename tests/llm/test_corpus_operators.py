@@ -6,6 +6,7 @@ import hashlib
 import math
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -298,6 +299,38 @@ def test_page_text_keeps_short_lines_and_links_of_the_text():
     assert html_text.main_text(page).split("\n") == ["Title", long.strip(), "The source", long.strip(), "Bye."]
 
 
+PARAGRAPHS = [prose(seed, 30) for seed in (21, 22, 23)]
+TEXT = "".join(f"<p>{paragraph}</p>" for paragraph in PARAGRAPHS)
+MENU = "<nav><a href=/>Home</a><a href=/news>News</a></nav>"
+
+
+@pytest.mark.parametrize("page", [
+    f"<body>{MENU}<div class='content-sidebar-wrap'><article>{TEXT}</article><div class=sidebar>Ten more</div></div>",
+    f"<body>{MENU}<div class='sidebar-right'><main>{TEXT}</main></div>",
+    f"<body>{MENU}<article class='post comments-open'>{TEXT}</article><div id=comments><p>{prose(24, 200)}</p></div>",
+    f"<body><form action=/page><div>{MENU}{TEXT}<div class=site-footer>All rights</div></div></form>",
+    f"<body><article><p>{PARAGRAPHS[0]}</p><section class=related-work><p>{PARAGRAPHS[1]}</p></section>"
+    f"<p class='social-history'>{PARAGRAPHS[2]}</p></article>",
+    f"<body><article><p data-x=it's>{PARAGRAPHS[0]}</p><p>{PARAGRAPHS[1]}</p><p data-x=it's>{PARAGRAPHS[2]}</p></article>",
+    f"<body><article title='a hidden gem'>{TEXT}<p hidden>Not shown</p></article>",
+    f"<body><article>{TEXT.replace(' ', ' <span class=share>Share</span> ', 1)}</article>",
+])
+def test_page_text_under_common_layouts(page):
+    assert html_text.main_text(page) == "\n".join(PARAGRAPHS)
+
+
+def test_a_short_article_is_not_replaced_by_a_longer_aside():
+    for aside in ("<footer>", "<div class=footer>", "<div class='comment-list'>", "<div class=sidebar>"):
+        assert html_text.main_text(f"<body><article><p>Short.</p></article>{aside}<p>{prose(25, 60)}</p>") == "Short."
+
+
+@pytest.mark.parametrize("broken", ["<a ", "<script ", "<!x ", "<a b=\"", "<a b='x ", "</p ", "<div>", "<form>", "</b>", "<"])
+def test_broken_markup_is_read_in_proportional_time(broken):
+    started = time.process_time()
+    html_text.main_text(f"<article>{TEXT}</article>" + broken * (1_000_000 // len(broken)))
+    assert time.process_time() - started < 10
+
+
 def test_archives_round_trip_and_report_damage(spark, tmp_path):
     page = "<p>" + "text " * 300
     pages = spark.createDataFrame([(1, "http://a/ b", page), (2, None, page), (3, "u", None), (4, "u", "small")],
