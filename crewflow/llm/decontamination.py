@@ -4,7 +4,8 @@ The index stores, per document, where each term stands that some test item
 uses. A test item is cut into windows of consecutive words. To find a window,
 the positions of its rarest term are shifted to where the window would begin,
 and only starts that the next rarest term confirms are kept, and so on until
-all terms agree. With some slack allowed, each term may be off by so many
+all terms agree. Items often share a prompt, so equal windows are searched for
+once and keep the list of their items. With some slack allowed, each term may be off by so many
 words, which finds passages that were edited lightly.
 
 The index is partitioned by document, so building and searching it needs no
@@ -38,7 +39,7 @@ POSTINGS = T.StructType([
     T.StructField("counts", T.ArrayType(T.IntegerType())),
     T.StructField("positions", T.ArrayType(T.IntegerType()))])
 MATCHES = T.ArrayType(T.StructType([
-    T.StructField("item", T.StringType()), T.StructField("positions", T.ArrayType(T.IntegerType()))]))
+    T.StructField("items", T.ArrayType(T.StringType())), T.StructField("positions", T.ArrayType(T.IntegerType()))]))
 
 
 def passage_words(text: str | None) -> np.ndarray:
@@ -48,16 +49,17 @@ def passage_words(text: str | None) -> np.ndarray:
 
 @dataclass
 class Windows:
-    """The windows of a block of test items, their terms ordered from the rarest.
+    """The distinct windows of a block of test items, their terms ordered from the rarest.
 
     A term's number is its place in the vocabulary, the sorted hashes of all
     words of the test set. ``terms`` and ``offsets`` have a row per window, padded with
     term -1; ``lengths`` counts its words. ``first`` and ``last`` give the
-    windows whose rarest term is the given one.
+    windows whose rarest term is the given one. ``groups`` has the place in
+    ``items`` of the ids of all items with the window.
     """
 
-    ids: list[str | None]
-    items: np.ndarray
+    items: list[list[str | None]]
+    groups: np.ndarray
     terms: np.ndarray
     offsets: np.ndarray
     lengths: np.ndarray
@@ -71,14 +73,14 @@ class Windows:
         terms, offsets = (np.take_along_axis(table, rank, axis=1) for table in (self.terms, self.offsets))
         order = np.argsort(terms[:, 0], kind="stable")
         rarest, numbers = terms[order, 0], np.arange(len(frequency))
-        return Windows(self.ids, self.items[order], terms[order], offsets[order],
+        return Windows(self.items, self.groups[order], terms[order], offsets[order],
                        self.lengths[order], np.searchsorted(rarest, numbers), np.searchsorted(rarest, numbers, "right"))
 
 
 def cut_windows(items: list[tuple[str | None, str | None]], vocabulary: np.ndarray, size: int = WINDOW) -> Windows:
-    """All windows of ``size`` words of each item; a shorter item is one window, an empty one none."""
+    """The distinct windows of ``size`` words of all items; a shorter item is one window, an empty one none."""
     hashes = [passage_words(text) for _, text in items]
-    numbers, terms, lengths = [np.empty(0, np.int64)], [np.empty((0, size), np.int64)], [np.empty(0, np.int64)]
+    numbers, terms = [np.empty(0, np.int64)], [np.empty((0, size), np.int64)]
     for number, words in enumerate(hashes):
         if not len(words):
             continue
@@ -89,10 +91,15 @@ def cut_windows(items: list[tuple[str | None, str | None]], vocabulary: np.ndarr
             rows = np.lib.stride_tricks.sliding_window_view(own, size)
         terms.append(rows)
         numbers.append(np.full(len(rows), number))
-        lengths.append(np.full(len(rows), min(size, len(own))))
-    table = np.concatenate(terms)
-    return Windows([item for item, _ in items], np.concatenate(numbers), table,
-                   np.broadcast_to(np.arange(size), table.shape), np.concatenate(lengths))
+    table, window = np.unique(np.concatenate(terms), axis=0, return_inverse=True)
+    owners = np.unique(np.column_stack([window.ravel(), np.concatenate(numbers)]), axis=0)
+    # Windows with the same items are one group.
+    groups: dict[bytes, int] = {}
+    ends = np.searchsorted(owners[:, 0], np.arange(len(table) + 1))
+    own = np.ascontiguousarray(owners[:, 1])
+    group = [groups.setdefault(own[start:end].tobytes(), len(groups)) for start, end in zip(ends[:-1], ends[1:])]
+    return Windows([[items[i][0] for i in np.frombuffer(key, own.dtype)] for key in groups], np.array(group, np.int64),
+                   table, np.broadcast_to(np.arange(size), table.shape), (table >= 0).sum(axis=1))
 
 
 def text_postings(text: str | None, vocabulary: np.ndarray) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
@@ -109,7 +116,7 @@ def text_postings(text: str | None, vocabulary: np.ndarray) -> tuple[int, np.nda
 
 
 def find_windows(postings: list[tuple], windows: Windows, slack: int) -> list[list[tuple[int, np.ndarray]]]:
-    """Per document, the items found in it with the positions of the words that match.
+    """Per document, the groups of items found in it with the positions of the words that match.
 
     Documents are laid end to end with gaps that no window bridges, so one set
     of array operations searches all of them.
@@ -138,7 +145,7 @@ def find_windows(postings: list[tuple], windows: Windows, slack: int) -> list[li
     lengths = windows.lengths[window]
     hits = np.repeat(start, lengths) + np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     doc = np.repeat(np.searchsorted(bases, start + slack, "right") - 1, lengths)
-    rows = np.unique(np.column_stack([doc, np.repeat(windows.items[window], lengths), hits - bases[doc]]), axis=0)
+    rows = np.unique(np.column_stack([doc, np.repeat(windows.groups[window], lengths), hits - bases[doc]]), axis=0)
     edges = np.flatnonzero((rows[1:, :2] != rows[:-1, :2]).any(axis=1)) + 1
     for part in np.split(rows, edges):
         inside = part[(part[:, 2] >= 0) & (part[:, 2] < postings[part[0, 0]][0]), 2]
@@ -173,8 +180,8 @@ def search_postings(postings: Column, windows: Windows, slack: int = 0) -> Colum
             part = [column.slice(at, _DOCS_AT_ONCE) for column in columns]
             lists = [[row.values.to_numpy() for row in column] for column in part[1:]]
             results += find_windows(list(zip(part[0].to_pylist(), *lists)), windows, slack)
-        return pa.array([[{"item": windows.ids[item], "positions": hits} for item, hits in row] for row in results],
-                        pa.list_(pa.struct([("item", pa.string()), ("positions", pa.list_(pa.int32()))])))
+        return pa.array([[{"items": windows.items[group], "positions": hits} for group, hits in row] for row in results],
+                        pa.list_(pa.struct([("items", pa.list_(pa.string())), ("positions", pa.list_(pa.int32()))])))
 
     return search(postings)
 
@@ -211,8 +218,10 @@ def find_passages(docs: DataFrame, tests: TestSet, id_col: str = "doc_id", text_
                   slack: int = 0) -> DataFrame:
     """``id, n_words, matches`` per document: which test items it has passages of, and where.
 
-    Each match names an item and the positions, counted from 0, of the
-    document's words that some window of the item covers. With ``slack`` 0 the
+    Each match names the items that share a passage and the positions, counted
+    from 0, of the document's words that its windows cover. An item with
+    several passages may be in several matches. An empty table, or a test set
+    without words, gives no matches. With ``slack`` 0 the
     windows occur word for word; otherwise each word may be off by so many
     places. Null and empty texts have no words and no matches, and repeated
     rows are searched like different ones. The index is stored in the
@@ -242,7 +251,7 @@ def without_passages(docs: DataFrame, tests: TestSet, text_col: str = "text", sl
 
 def digest(found: DataFrame) -> DataFrame:
     """Counts per document of ``find_passages``: ``n_hit`` words, ``n_items``, a hash of the item ids, ``contaminated``."""
-    items = F.array_sort(F.array_distinct("matches.item"))
+    items = F.array_sort(F.array_distinct(F.flatten("matches.items")))
     hits = F.size(F.array_distinct(F.flatten("matches.positions")))
     return (found.withColumns({"n_hit": hits.cast("long"), "n_items": F.size(items).cast("long"),
                                "items_sha256": F.sha2(F.array_join(items, ",").cast("binary"), 256),

@@ -194,6 +194,21 @@ def test_passages_of_a_test_set_are_found_word_for_word(docs, no_docs):
     assert decontamination.find_passages(no_docs, tests).count() == 0
 
 
+def test_items_with_a_common_prompt_are_searched_for_once(spark):
+    prompt = prose(31, 40)
+    items = [(f"i{n:04}", f"{prompt} {prose(100 + n, 12)}") for n in range(1000)]
+    texts = [f"{prose(32, 20)} {prompt} {prose(33, 20)}"] * 300 + [items[7][1], prose(34, 50), None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    tests = decontamination.TestSet(spark.createDataFrame(items, "item_id string, text string"))
+    words = decontamination.cut_windows(tests.block(0), tests.vocabulary)
+    assert len(words.groups) <= 31 + 1000 * 12  # 1000 items have 43 windows each
+    found = {row.doc_id: row for row in decontamination.digest(decontamination.find_passages(docs, tests)).collect()}
+    every = hashlib.sha256(",".join(item for item, _ in items).encode()).hexdigest()
+    assert all(tuple(found[i])[2:] == (40, 1000, every, True) for i in range(300))
+    assert (found[300].n_hit, found[300].n_items) == (52, 1000)
+    assert found[301].n_hit == found[302].n_hit == 0
+
+
 def test_mix_meets_targets_within_the_limit(spark, docs, no_docs):
     sizes = spark.createDataFrame([("a", 1), ("b", 100), (None, 99)], "source string, size long")
     targets = {row.source: row.target for row in mixing.source_targets(sizes).collect()}
