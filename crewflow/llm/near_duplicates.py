@@ -44,6 +44,8 @@ SIMILARITY_PERCENT = 80
 # A shingle is frequent from this many sets on. At most so many are told to every task.
 FREQUENT_SETS = 4
 FREQUENT_SHINGLES = 2_000_000
+# The shingles of a batch are counted in so many slices, which bounds the memory that sorting them takes.
+COUNTED_SLICES = 16
 # Ids of sets to compare are sent to every executor up to this number, else they are joined by shuffling.
 BROADCAST_SETS = 2_000_000
 # A region with more shingles than this is dealt out in blocks, and a ring of so few sets is compared directly.
@@ -83,6 +85,20 @@ def sketch(values: np.ndarray) -> bytes:
     return np.packbits(marks).tobytes()
 
 
+def _shared(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that several of the sorted sets have, and how many do. Each slice of hashes is counted on its own."""
+    found = []
+    starts = np.zeros(len(sets), np.int64)
+    for number in range(1, COUNTED_SLICES + 1):
+        last = np.uint64(number * (1 << 64) // COUNTED_SLICES - 1)
+        ends = [int(np.searchsorted(values, last, "right")) for values in sets]
+        values, counts = np.unique(np.concatenate([values[a:b] for values, a, b in zip(sets, starts, ends)]),
+                                   return_counts=True)
+        found.append((values[counts > 1].astype(np.int64), counts[counts > 1]))
+        starts = ends
+    return np.concatenate([values for values, _ in found]), np.concatenate([counts for _, counts in found])
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each document's set, with a sketch of each new one, and the shingles that several sets of a batch have."""
     names = ["id", "set", "n_shingles", "sketch", "shingle"]
@@ -96,8 +112,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if keys[-1] not in seen:
                 seen.add(keys[-1])
                 own.append(values)
-        every, counts = np.unique(np.concatenate(own), return_counts=True)
-        every, counts = every[counts > 1].astype(np.int64), counts[counts > 1]
+        every, counts = _shared(own)
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()),
                                           pa.array(sketches, pa.binary()), pa.nulls(len(keys), pa.int64())], names)
         none = pa.nulls(len(every), pa.int64())
@@ -300,11 +315,11 @@ def _join_regions(percent: int):
         """Links within each region; the rows of a region follow one another."""
         current, rows, found = None, [], []
         for batch in batches:
-            for region, node, values in zip(*(column.to_pylist() for column in batch.columns)):
+            for region, node, values in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
                 if region != current:
                     found += links(rows)
                     current, rows = region, []
-                rows.append((node, values))
+                rows.append((node, values.as_py()))
             yield pa.RecordBatch.from_pylist([{"node": a, "other": b} for a, b in found],
                                              pa.schema([("node", pa.int64()), ("other", pa.int64())]))
             found = []
