@@ -20,10 +20,8 @@ from __future__ import annotations
 from functools import reduce
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from crewflow.operators.ordering import global_rank
 from crewflow.session import ensure_checkpoint_dir
@@ -35,8 +33,6 @@ LARGE_PARTS = 16
 # Parts in which a shard admits the groups that ask for it.
 LOTS = 256
 
-_SEAT = T.StructType([T.StructField("shard", T.IntegerType()), T.StructField("slot", T.LongType())])
-
 
 def _unit(*key: Column | int) -> Column:
     """A number in [0, 1) from the hash of the key."""
@@ -103,31 +99,28 @@ def _propagate(groups: DataFrame, capacity: np.ndarray, rounds: int) -> DataFram
     return reduce(DataFrame.unionByName, done)
 
 
-def _seats(counts: np.ndarray, capacity: np.ndarray):
-    """Column function from a row's shard (null: none yet) and rank to its final shard and slot.
+def _seat(counts: np.ndarray, capacity: np.ndarray) -> Column:
+    """Final ``shard`` and ``slot`` of a row with its ``shard`` (null: none yet) and ``rank``.
 
     Ranks follow the shard, rows without one last. A shard keeps its first
     rows up to its capacity. What it cannot keep and the rows without a shard
     are dealt to the free slots in order.
     """
-    first = np.concatenate([[0], np.cumsum(counts)])
     held = np.minimum(counts, capacity)
-    surplus = np.concatenate([[0], np.cumsum(counts - held)])
-    free = np.concatenate([[0], np.cumsum(capacity - held)])
+    ends = np.cumsum(capacity - held)
 
-    @F.arrow_udf(_SEAT)
-    def seat(shards: pa.Array, ranks: pa.Array) -> pa.Array:
-        own = shards.fill_null(len(counts)).to_numpy(zero_copy_only=False).astype(np.int64)
-        slot = ranks.to_numpy(zero_copy_only=False) - 1 - first[own]
-        limit = np.append(held, 0)[own]
-        waiting = surplus[own] + slot - limit
-        dealt = np.clip(np.searchsorted(free, waiting, side="right") - 1, 0, len(counts) - 1)
-        stays = slot < limit
-        return pa.StructArray.from_arrays(
-            [pa.array(np.where(stays, own, dealt).astype(np.int32)),
-             pa.array(np.where(stays, slot, held[dealt] + waiting - free[dealt]))], ["shard", "slot"])
+    def of_own(values: np.ndarray) -> Column:
+        return F.get(F.lit(values.tolist()), F.coalesce(F.col("shard"), F.lit(len(counts))))
 
-    return seat
+    slot = F.col("rank") - 1 - of_own(np.append(0, np.cumsum(counts)))
+    limit = of_own(np.append(held, 0))
+    waiting = of_own(np.append(0, np.cumsum(counts - held))) + slot - limit
+    free = F.array(*[F.struct(F.lit(shard).alias("shard"), F.lit(int(end)).cast("long").alias("end"),
+                              F.lit(int(size - end)).cast("long").alias("shift"))
+                     for shard, (end, size) in enumerate(zip(ends, capacity))])
+    dealt = F.get(F.filter(free, lambda span: span["end"] > waiting), F.lit(0))
+    return (F.when(slot < limit, F.struct("shard", slot.alias("slot")))
+            .otherwise(F.struct(dealt["shard"].alias("shard"), (waiting + dealt["shift"]).alias("slot"))))
 
 
 def shard_documents(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col: str = "text",
@@ -163,5 +156,5 @@ def shard_documents(docs: DataFrame, shards: int, id_col: str = "doc_id", text_c
     counts = np.zeros(shards, np.int64)
     for row in ranked.where(F.col("shard").isNotNull()).groupBy("shard").count().collect():
         counts[row["shard"]] = row["count"]
-    return (ranked.withColumn("seat", _seats(counts, capacity)(F.col("shard"), F.col("rank")))
+    return (ranked.withColumn("seat", _seat(counts, capacity))
             .select(F.col("id").alias(id_col), "size", "text_crc32", "seat.shard", "seat.slot"))
