@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crewflow.operators import intake
+from crewflow.operators import forecasting, intake, locating
 from crewflow.session import new_output_dir
 from crewflow.sources.storage import write_report, write_version
 from crewflow.sources.tables import Tables
@@ -56,3 +56,18 @@ def technician_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
 def double_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Jobs that repeat the job just before them by id: double submissions."""
     return intake.double_submissions(Tables(spark, tables_dir).jobs)
+
+
+def locate_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coordinates of every job, also new ones, with what they are based on; written as the completed sites table."""
+    t = Tables(spark, tables_dir)
+    return write_version(locating.locate_jobs(t.jobs, intake.new_jobs(t.jobs, t.job_requests), t.job_sites),
+                         new_output_dir(spark, "job_sites"))
+
+
+def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New jobs to expect per skill on each of the next seven days; a report compares last week's error."""
+    demand = write_version(forecasting.daily_demand(Tables(spark, tables_dir).job_requests),
+                           new_output_dir(spark, "daily_demand"))
+    write_report(forecasting.forecast_error(demand), new_output_dir(spark, "forecast_error"))
+    return forecasting.forecast_week(demand)

@@ -100,5 +100,7 @@ JOBS: dict[str, Job] = {
     "spelling_suggestions": dispatch.spelling_suggestions,
     "site_visits": records.site_visits,
     "service_levels": lifecycle.service_levels,
+    "locate_jobs": intake.locate_jobs,
+    "demand_forecast": intake.demand_forecast,
     "stream_silence_alerts": streams.stream_silence_alerts,
 }
