@@ -57,7 +57,7 @@ def text_statistics(text: str | None) -> tuple[int, ...]:
 
 @F.arrow_udf(STATISTICS)
 def _statistics(texts: pa.Array) -> pa.Array:
-    rows = np.array([text_statistics(text) for text in texts.to_pylist()], np.int64).reshape(-1, len(STATISTICS))
+    rows = np.array([text_statistics(text.as_py()) for text in texts], np.int64).reshape(-1, len(STATISTICS))
     return pa.StructArray.from_arrays([pa.array(column) for column in rows.T], STATISTICS.names)
 
 
