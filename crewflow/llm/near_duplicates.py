@@ -36,7 +36,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crewflow.llm.components import components
-from crewflow.llm.words import LOWER_ASCII, as_bytes, mixed, window_hashes, word_hashes
+from crewflow.llm.words import (LOWER_ASCII, WHITE_SPACE, as_bytes, mixed, prefix_sums, stretch_hashes, window_hashes,
+                                word_bounds, word_hashes)
 from crewflow.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
@@ -46,6 +47,9 @@ FREQUENT_SETS = 4
 FREQUENT_SHINGLES = 2_000_000
 # The shingles of a batch are counted in so many slices, which bounds the memory that sorting them takes.
 COUNTED_SLICES = 16
+# So many texts are cut into words by one set of array operations, unless they have more bytes than this in all.
+TEXTS_AT_ONCE = 16
+BYTES_AT_ONCE = 1 << 18
 # Ids of sets to compare are sent to every executor up to this number, else they are joined by shuffling.
 BROADCAST_SETS = 2_000_000
 # A region with more shingles than this is dealt out in blocks, and a ring of so few sets is compared directly.
@@ -65,9 +69,37 @@ SPREAD = 64
 
 def shingles(text: str | None, size: int = SHINGLE_WORDS) -> np.ndarray:
     """Sorted distinct shingle hashes; fewer words than a shingle make one shingle, no words none."""
-    words = word_hashes(as_bytes(text).translate(LOWER_ASCII))
-    found = np.sort(window_hashes(words, min(size, len(words)))) if len(words) else words
-    return found[np.concatenate([[True], found[1:] != found[:-1]])] if len(found) > 1 else found
+    return _distinct_windows(word_hashes(as_bytes(text).translate(LOWER_ASCII)), size)
+
+
+def _distinct_windows(words: np.ndarray, size: int) -> np.ndarray:
+    return _distinct(window_hashes(words, min(size, len(words)))) if len(words) else words
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    first = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=first[1:])
+    return values[first]
+
+
+def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
+    """The ``shingles`` of each text, several texts at a time, which takes half as long for short ones."""
+    for at in range(0, len(texts), TEXTS_AT_ONCE):
+        part = [text.as_buffer() or b"" for text in texts[at:at + TEXTS_AT_ONCE]]
+        lengths = [len(text) + 1 for text in part]
+        if sum(lengths) > BYTES_AT_ONCE:
+            yield from (_distinct_windows(word_hashes(bytes(text).translate(LOWER_ASCII)), size) for text in part)
+            continue
+        data = np.frombuffer(b"\n".join(part).translate(LOWER_ASCII), np.uint8)
+        starts, ends = word_bounds(data, WHITE_SPACE)
+        words = stretch_hashes(prefix_sums(data), starts, ends)
+        windows = window_hashes(words, size)
+        edges = np.searchsorted(starts, np.cumsum([0, *lengths])).tolist()
+        for first, last in zip(edges[:-1], edges[1:]):
+            # Windows that reach into the next text are left out.
+            yield (_distinct(windows[first:last - size + 1]) if last - first >= size
+                   else _distinct_windows(words[first:last], size))
 
 
 def set_key(values: np.ndarray) -> int:
@@ -88,14 +120,15 @@ def sketch(values: np.ndarray) -> bytes:
 def _shared(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Shingles that several of the sorted sets have, and how many do. Each slice of hashes is counted on its own."""
     found = []
-    starts = np.zeros(len(sets), np.int64)
-    for number in range(1, COUNTED_SLICES + 1):
-        last = np.uint64(number * (1 << 64) // COUNTED_SLICES - 1)
-        ends = [int(np.searchsorted(values, last, "right")) for values in sets]
-        values, counts = np.unique(np.concatenate([values[a:b] for values, a, b in zip(sets, starts, ends)]),
-                                   return_counts=True)
-        found.append((values[counts > 1].astype(np.int64), counts[counts > 1]))
-        starts = ends
+    borders = np.array([number * (1 << 64) // COUNTED_SLICES for number in range(1, COUNTED_SLICES)], np.uint64)
+    edges = [[0, *np.searchsorted(values, borders).tolist(), len(values)] for values in sets]
+    for number in range(COUNTED_SLICES):
+        ordered = np.concatenate([values[own[number]:own[number + 1]] for values, own in zip(sets, edges)])
+        ordered.sort()
+        # Only values that occur again are counted.
+        again = np.flatnonzero(ordered[1:] == ordered[:-1])
+        values, counts = np.unique(ordered[again], return_counts=True)
+        found.append((values.astype(np.int64), counts + 1))
     return np.concatenate([values for values, _ in found]), np.concatenate([counts for _, counts in found])
 
 
@@ -104,8 +137,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["id", "set", "n_shingles", "sketch", "shingle"]
     for batch in batches:
         keys, sizes, sketches, seen, own = [], [], [], set(), [np.empty(0, np.uint64)]
-        for text in batch.column(1):
-            values = shingles(text.as_py())
+        for values in shingle_sets(batch.column(1)):
             keys.append(set_key(values))
             sizes.append(len(values))
             sketches.append(None if keys[-1] in seen else sketch(values))
@@ -150,8 +182,7 @@ def _first_shingles(frequent: np.ndarray, counts: np.ndarray, percent: int):
         seen: set[int] = set()
         for batch in batches:
             chosen, keys, lengths = [np.empty(0, np.uint64)], [], []
-            for text in batch.column(0):
-                values = shingles(text.as_py())
+            for values in shingle_sets(batch.column(0)):
                 key = set_key(values)
                 if not len(values) or key in seen:
                     continue
@@ -332,7 +363,7 @@ def _join_regions(percent: int):
 @F.arrow_udf(T.BinaryType())
 def _shingle_bytes(texts: pa.Array, sets: pa.Array) -> pa.Array:
     """The shingles of each text, or null if it does not have the given set."""
-    found = ((shingles(text.as_py()), wanted) for text, wanted in zip(texts, sets.to_pylist()))
+    found = zip(shingle_sets(texts), sets.to_pylist())
     return pa.array([_packed(values) if set_key(values) == wanted else None for values, wanted in found], pa.binary())
 
 
@@ -427,7 +458,7 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, percent: int) -> DataF
 
 @F.arrow_udf(T.LongType())
 def _set_keys(texts: pa.Array) -> pa.Array:
-    return pa.array([set_key(shingles(text.as_py())) for text in texts], pa.int64())
+    return pa.array([set_key(values) for values in shingle_sets(texts)], pa.int64())
 
 
 def keep_one_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

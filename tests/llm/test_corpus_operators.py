@@ -10,6 +10,7 @@ import time
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -117,6 +118,20 @@ def test_columns_named_like_internal_ones_are_kept(spark):
     assert field.weights.any()
 
 
+def test_texts_hashed_together_have_the_shingles_of_each_alone(monkeypatch):
+    rng = random.Random(3)
+    texts = [None, "", " \n ", "One two", "a b c d e", "\u00c4 b\tC d e\u00a0f g h a b c d e",
+             *(" ".join(rng.choices("abcDEF", k=rng.randrange(60))) for _ in range(60))]
+    calls = []
+    bounds = near_duplicates.word_bounds
+    monkeypatch.setattr(near_duplicates, "word_bounds", lambda *args: calls.append(1) or bounds(*args))
+    for most_bytes in (1 << 18, 400):
+        monkeypatch.setattr(near_duplicates, "BYTES_AT_ONCE", most_bytes)
+        found = [values.tolist() for values in near_duplicates.shingle_sets(pa.array(texts))]
+        assert found == [near_duplicates.shingles(text).tolist() for text in texts]
+        assert len(calls) <= len(texts) // 8
+
+
 def test_sketches_rule_out_no_similar_pair():
     dealt = np.random.default_rng(8)
     draw = lambda count: dealt.integers(0, 1 << 63, count).astype(np.uint64)
