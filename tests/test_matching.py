@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import TECHNICIAN_ROWS, commands_of, frame
 from crewflow.operators import intake, matching
@@ -57,6 +58,15 @@ def test_pending_job_holding_a_stale_technician_is_overwritten(spark, technician
     assert matching.auto_assign(job, technicians).first().assigned_technician_id == 1
 
 
+def test_candidates_of_one_skill_and_file_are_spread_over_tasks(spark):
+    jobs = spark.range(400).coalesce(1).selectExpr("id", "'pending' AS status", "'hvac' AS required_skill")
+    technicians = spark.range(5).selectExpr("id", "'hvac,gas' AS skills")
+    pairs = matching.assignment_candidates(jobs, technicians).withColumn("task", F.spark_partition_id())
+    sizes = [row["count"] for row in pairs.groupBy("task").count().collect()]
+    assert sum(sizes) == 2000
+    assert max(sizes) < 1000
+
+
 def test_candidates_and_unmatched(jobs, technicians):
     pairs = {tuple(r) for r in matching.assignment_candidates(jobs, technicians).collect()}
     assert pairs == {(1, 1), (1, 3), (2, 1), (2, 3), (3, 3), (7, 5), (7, 6), (8, 5)}
