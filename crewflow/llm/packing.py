@@ -13,12 +13,15 @@ table of one total per range then gives every document its place in the line.
 
 from __future__ import annotations
 
+import json
+import os
+import re
 from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -29,29 +32,89 @@ SEQUENCE = 4096
 END_OF_TEXT = 2
 DIMENSIONS, BITS = 3, 20
 _DOCS_AT_ONCE = 500
+_WORDS_AT_ONCE = 200
 _MOST_CHUNKS = 2_000_000
 
+# Steps that lower-case a text and take each run of letters by itself, and how a word's last token ends.
+_LOWER_WORDS = [("NFC", None), ("Replace", r"\s+"), ("Lowercase", None),
+                ("Split", r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"), ("ByteLevel", None)]
+_WORD_END = "</w>"
+# A word of letters that have one lower-case form and join with nothing that may follow here, and signs after it.
+_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-@\[-`{-~]*)")
+
 _TOKENIZERS: dict[int, "ChunkTokenizer"] = {}
 
 
+def word_tokenizer(definition: str) -> Tokenizer | None:
+    """The tokenizer without the steps that leave a lower-case word as it is; none if it may have other steps."""
+    steps = json.loads(definition)
+    lowering = (steps.get("normalizer") or {}).get("normalizers", [])
+    cutting = (steps.get("pre_tokenizer") or {}).get("pretokenizers", [])
+    found = [(step["type"], step.get("pattern", {}).get("Regex")) for step in [*lowering, *cutting]]
+    if found != _LOWER_WORDS or steps["model"].get("end_of_word_suffix") != _WORD_END:
+        return None
+    return Tokenizer.from_str(json.dumps(steps | {"normalizer": None, "pre_tokenizer": cutting[1]}))
+
+
 class ChunkTokenizer:
     """Token ids of texts by a vocabulary that never joins characters across white space.
 
-    Chunks between spaces are then independent, and each is encoded once and remembered.
+    Chunks between spaces are then independent, and each is encoded once and
+    remembered. If the vocabulary also ignores case and parts words from signs,
+    a word is encoded once for all its spellings with capitals and signs after it.
     """
 
     def __init__(self, definition: str):
+        # A task has one core, so threads of its own would only get in the way of other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
+        self.words = word_tokenizer(definition)
+        if self.words:
+            self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+            self.ends_word[[number for token, number in self.tokenizer.get_vocab().items()
+                            if token.endswith(_WORD_END)]] = True
         self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        chunks = [(text or "").replace("\n", " ").split(" ") for text in texts]
+    def _learn(self, tokenizer: Tokenizer, chunks: set[str]) -> None:
+        new = list(chunks.difference(self.known))
+        for chunk, encoding in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.known[chunk] = array("I", encoding.ids).tobytes()
+
+    def _learn_words(self, words: set[str]) -> None:
+        """Encode lower-case words many at a time, which saves a result object for each."""
+        new = list(words.difference(self.known))
+        groups = [new[at:at + _WORDS_AT_ONCE] for at in range(0, len(new), _WORDS_AT_ONCE)]
+        found = self.words.encode_batch_fast(groups, is_pretokenized=True, add_special_tokens=False)
+        for group, encoding in zip(groups, found):
+            ids = np.array(encoding.ids, np.uint32)
+            ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+            data = ids.tobytes()
+            for word, first, last in zip(group, [0, *ends[:-1]], ends, strict=True):
+                self.known[word] = data[first:last]
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        rows = pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\n", " "), " ")
+        chunks = rows.flatten().dictionary_encode()
+        distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > _MOST_CHUNKS:
             self.known.clear()
-        new = list(set(chain.from_iterable(chunks)).difference(self.known))
-        for chunk, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[chunk] = array("I", encoding.ids).tobytes()
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, row)), np.uint32) for row in chunks]
+        new = set(distinct).difference(self.known)
+        if self.words:
+            parts = {chunk: (match[1].lower(), match[2]) for chunk in new if (match := _WORD.fullmatch(chunk))}
+            self._learn_words({word for word, _ in parts.values()})
+            self._learn(self.tokenizer, {signs for _, signs in parts.values()})
+            for chunk, (word, signs) in parts.items():
+                self.known[chunk] = self.known[word] + self.known[signs]
+        self._learn(self.tokenizer, new)
+        encoded = [self.known[chunk] for chunk in distinct]
+        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
+        # The ids of all distinct chunks lie one after another; each chunk of a text takes its stretch of them.
+        at, ends = chunks.indices.to_numpy(), np.cumsum(sizes)
+        reached = np.concatenate([[0], np.cumsum(sizes[at])])
+        places = np.repeat((ends - sizes)[at] - reached[:-1], sizes[at]) + np.arange(reached[-1])
+        ids = np.frombuffer(b"".join(encoded), np.uint32)[places]
+        edges = reached[rows.offsets.to_numpy()]
+        return [ids[first:last] for first, last in zip(edges[:-1], edges[1:])]
 
 
 def _chunk_tokenizer(definition: str) -> ChunkTokenizer:
@@ -120,7 +183,7 @@ def tokenised(docs: DataFrame, definition: str, id_col: str, text_col: str) -> D
         for batch in batches:
             for at in range(0, batch.num_rows, _DOCS_AT_ONCE):
                 part = batch.slice(at, _DOCS_AT_ONCE)
-                ids = tokenizer.encode(part.column(1).to_pylist())
+                ids = tokenizer.encode(part.column(1))
                 whole = [np.append(row, END_OF_TEXT).astype(kind) for row in ids]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array([row.tobytes() for row in whole], pa.binary()),

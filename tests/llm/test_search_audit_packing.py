@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 import re
@@ -9,6 +10,7 @@ from collections import Counter, defaultdict
 from itertools import permutations, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -153,6 +155,38 @@ def test_pieces_rebuild_every_document_and_fill_every_sequence(docs, no_docs, de
     assert packing.pack(no_docs, definition).count() == 0
 
 
+class Recorder:
+    """A tokenizer that notes what it is asked to encode."""
+
+    def __init__(self, tokenizer, asked):
+        self.tokenizer, self.asked = tokenizer, asked
+
+    def encode_batch_fast(self, texts, **options):
+        self.asked += [word for text in texts for word in ([text] if isinstance(text, str) else text)]
+        return self.tokenizer.encode_batch_fast(texts, **options)
+
+
+def test_a_word_is_encoded_once_for_all_its_spellings(definition):
+    # Made-up words with capitals, signs, marks that combine and letters whose lower case is special.
+    texts = ["Crew crew. CREW!! crew", "don't Crew's 'S' it'll' CREW12", "ÀÉ, Straße J̌x Σας. İ. É naïve-ness × º.",
+             "a\tb\x0bc\n\nd  E", "x<|endoftext|>", "", None]
+    expected = [Tokenizer.from_str(definition).encode(text or "", add_special_tokens=False).ids for text in texts]
+    chunks = packing.ChunkTokenizer(definition)
+    assert [ids.tolist() for ids in chunks.encode(pa.array(texts))] == expected
+    chunks, asked = packing.ChunkTokenizer(definition), []
+    chunks.tokenizer, chunks.words = Recorder(chunks.tokenizer, asked), Recorder(chunks.words, asked)
+    chunks.encode(pa.array(texts[:1]))
+    assert sorted(asked) == ["", "!!", ".", "crew"]
+
+
+def test_a_vocabulary_that_tells_capitals_apart_keeps_them_apart(definition):
+    steps = json.loads(definition)
+    steps["normalizer"]["normalizers"].pop()
+    tokenizer = Tokenizer.from_str(json.dumps(steps))
+    found = packing.ChunkTokenizer(json.dumps(steps)).encode(pa.array(["Crew crew. CREW!!"]))
+    assert found[0].tolist() == tokenizer.encode("Crew crew. CREW!!", add_special_tokens=False).ids
+
+
 def test_the_curve_visits_every_cell_once_and_moves_one_step_at_a_time():
     for dimensions, bits in ((2, 4), (3, 3)):
         cells = np.array(list(product(range(2 ** bits), repeat=dimensions)))
