@@ -55,6 +55,8 @@ BROADCAST_SETS = 2_000_000
 # A region with more shingles than this is dealt out in blocks, and a ring of so few sets is compared directly.
 REGION_SHINGLES = 4_000_000
 SMALL_RING = 48
+# Shingles that at least one in so many sets of a ring has are compared by bitmaps.
+COMMON_PART = 8
 # Sizes in a cell differ by this factor at most, which has to exceed the one that similar sets can differ by.
 CELL_FACTOR = 1.5
 # A sketch has at least so many bits for each shingle of its set, and so many in all.
@@ -256,23 +258,45 @@ class Region:
             for number in np.unique(inner):
                 # The next ring's sets too; rounding puts a set on a boundary into both.
                 part = rest[(outer >= number) & (inner <= number + 1)]
-                if len(part) == len(rest):
+                # Pivots that tell few sets apart, as those among near copies, would take as many steps as sets.
+                if 2 * len(part) > len(rest):
                     self.compare(part)
-                    break
-                waiting.append(part)
+                else:
+                    waiting.append(part)
 
     def compare(self, ring: np.ndarray) -> None:
-        """Compare all pairs that are not connected yet, by counting the shingles they share."""
+        """Compare all pairs that are not connected yet, by counting the shingles they share.
+
+        Shingles that many of the sets have are counted by bitmaps, and the
+        others by lists of the sets that have them.
+        """
         groups, counts = np.unique(self.group[ring], return_counts=True)
+        if len(groups) < 2:
+            return
+        main = ring[np.argmax(self.group[ring] == groups[counts.argmax()])]
         values = np.concatenate([self.sets[i] for i in ring])
         owners = np.repeat(np.arange(len(ring)), self.sizes[ring])
         order = np.argsort(values, kind="stable")
         values, owners = values[order], owners[order]
-        for one in ring[self.group[ring] != groups[counts.argmax()]]:
+        starts = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
+        having = np.diff(np.append(starts, len(values)))
+        common = (having > 1) & (having * COMMON_PART >= len(ring))
+        column = np.repeat(np.where(common, np.cumsum(common) - 1, -1), having)
+        marks = np.zeros((len(ring), -(-max(1, int(common.sum())) // 64) * 64), bool)
+        marks[owners[column >= 0], column[column >= 0]] = True
+        maps = np.packbits(marks, axis=1).view(np.uint64)
+        del marks
+        values, owners = values[column < 0], owners[column < 0]
+        for place in np.flatnonzero(self.group[ring] != self.group[main]):
+            one = ring[place]
+            # Sets outside the main group are compared with all others, so those that joined it need not be.
+            if self.group[one] == self.group[main]:
+                continue
             first, last = (np.searchsorted(values, self.sets[one], side) for side in ("left", "right"))
             spans = last - first
             at = np.repeat(first - np.concatenate([[0], np.cumsum(spans)[:-1]]), spans) + np.arange(spans.sum())
-            shared = np.bincount(owners[at], minlength=len(ring))
+            shared = (np.bincount(owners[at], minlength=len(ring))
+                      + np.bitwise_count(maps & maps[place]).sum(axis=1, dtype=np.int64))
             self.connect(one, ring[self.similar(one, ring, shared)])
 
 

@@ -170,6 +170,20 @@ def test_a_large_region_connects_what_all_pairs_connect():
     assert same(region.group.tolist()) == same(group)
 
 
+def test_near_copies_with_many_outliers_are_joined_quickly():
+    dealt = np.random.default_rng(4)
+    base = dealt.choice(1 << 40, 400, replace=False).astype(np.uint64)
+    # Made-up copies of one text: most miss a few shingles of it, every eighth misses a third.
+    sets = [np.unique(np.concatenate([base[dealt.random(400) > (0.33 if i % 8 == 0 else 0.02)],
+                                      dealt.choice(1 << 40, 9).astype(np.uint64)])) for i in range(4000)]
+    region = near_duplicates.Region(sets, 80)
+    began = time.process_time()
+    region.join()
+    assert time.process_time() - began < 10
+    sizes = np.unique(region.group, return_counts=True)[1]
+    assert sizes.max() == 3500 and len(sizes) == 501
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(50, 40), (None, 3), (7, 7)], "node long, other long")
     found = dict(map(tuple, components(links).collect()))
