@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crewflow.llm.words import LOWER_ASCII, NOT_ALPHANUMERIC, as_bytes, word_hashes
-from crewflow.session import ensure_checkpoint_dir
+from crewflow.session import bound_text_batches, ensure_checkpoint_dir
 
 WINDOW = 10
 # Words of the test set that are searched for at once. Tasks hold about 100 bytes for each.
@@ -228,6 +228,7 @@ def find_passages(docs: DataFrame, tests: TestSet, id_col: str = "doc_id", text_
     checkpoint folder.
     """
     ensure_checkpoint_dir(docs.sparkSession)
+    bound_text_batches(docs.sparkSession)
     found = (docs.select(id_col, index_postings(F.col(text_col), tests.vocabulary).alias("postings"))
              .checkpoint().withColumn("matches", F.array().cast(MATCHES)))
     for number, windows in enumerate(tests.windows(found)):
@@ -243,6 +244,7 @@ def without_passages(docs: DataFrame, tests: TestSet, text_col: str = "text", sl
     indexed and searched where they are, which needs no join back to them.
     """
     ensure_checkpoint_dir(docs.sparkSession)
+    bound_text_batches(docs.sparkSession)
     postings = index_postings(F.col(text_col), tests.vocabulary)
     for windows in tests.windows(docs.select(postings.alias("postings")).checkpoint()):
         docs = docs.where(F.size(search_postings(postings, windows, slack)) == 0)

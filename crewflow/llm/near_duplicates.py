@@ -38,14 +38,15 @@ from pyspark.sql import types as T
 from crewflow.llm.components import components
 from crewflow.llm.words import (LOWER_ASCII, WHITE_SPACE, as_bytes, mixed, prefix_sums, stretch_hashes, window_hashes,
                                 word_bounds, word_hashes)
-from crewflow.session import ensure_checkpoint_dir
+from crewflow.session import bound_text_batches, ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 # A shingle is frequent from this many sets on. At most so many are told to every task.
 FREQUENT_SETS = 4
 FREQUENT_SHINGLES = 2_000_000
-# The shingles of a batch are counted in so many slices, which bounds the memory that sorting them takes.
+# So many shingles are counted at a time, in so many slices, which bounds the memory that sorting them takes.
+COUNTED_SHINGLES = 4_000_000
 COUNTED_SLICES = 16
 # So many texts are cut into words by one set of array operations, unless they have more bytes than this in all.
 TEXTS_AT_ONCE = 16
@@ -135,10 +136,22 @@ def _shared(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's set, with a sketch of each new one, and the shingles that several sets of a batch have."""
+    """Each document's set, with a sketch of each new one, and the shingles that several sets have.
+
+    Shingles are counted each time that ``COUNTED_SHINGLES`` have come together,
+    however few texts a batch has.
+    """
     names = ["id", "set", "n_shingles", "sketch", "shingle"]
+
+    def counted(own: list[np.ndarray]) -> pa.RecordBatch:
+        every, counts = _shared(own)
+        none = pa.nulls(len(every), pa.int64())
+        return pa.RecordBatch.from_arrays([none, none, pa.array(counts, pa.int64()),
+                                           pa.nulls(len(every), pa.binary()), pa.array(every)], names)
+
+    seen, own, waiting = set(), [np.empty(0, np.uint64)], 0
     for batch in batches:
-        keys, sizes, sketches, seen, own = [], [], [], set(), [np.empty(0, np.uint64)]
+        keys, sizes, sketches = [], [], []
         for values in shingle_sets(batch.column(1)):
             keys.append(set_key(values))
             sizes.append(len(values))
@@ -146,12 +159,13 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if keys[-1] not in seen:
                 seen.add(keys[-1])
                 own.append(values)
-        every, counts = _shared(own)
+                waiting += len(values)
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()),
                                           pa.array(sketches, pa.binary()), pa.nulls(len(keys), pa.int64())], names)
-        none = pa.nulls(len(every), pa.int64())
-        yield pa.RecordBatch.from_arrays([none, none, pa.array(counts, pa.int64()),
-                                          pa.nulls(len(every), pa.binary()), pa.array(every)], names)
+        if waiting >= COUNTED_SHINGLES:
+            yield counted(own)
+            seen, own, waiting = set(), [np.empty(0, np.uint64)], 0
+    yield counted(own)
 
 
 def _frequent(counted: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -461,6 +475,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 def _grouped(docs: DataFrame, id_col: str, text_col: str, percent: int) -> DataFrame:
     """``id, set, n_shingles, component_id, kept_set`` per row; the last is the set that stands for the component."""
     ensure_checkpoint_dir(docs.sparkSession)
+    bound_text_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     described = texts.mapInArrow(_describe, "id long, set long, n_shingles long, sketch binary, shingle long").checkpoint()
     rows = described.where(F.col("shingle").isNull()).drop("shingle", "sketch")

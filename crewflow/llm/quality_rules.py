@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crewflow.llm.words import as_bytes, covered, repeated, window_hashes, word_hashes
-from crewflow.session import ensure_checkpoint_dir
+from crewflow.session import bound_text_batches, ensure_checkpoint_dir
 
 SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\r\x0b\x0c"
@@ -223,6 +223,7 @@ def with_verdicts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     forests are fitted and applied from there.
     """
     ensure_checkpoint_dir(docs.sparkSession)
+    bound_text_batches(docs.sparkSession)
     statistics = docs.select(id_col, rule_statistics(F.col(text_col)).alias("statistics")).checkpoint()
     forests = train(statistics, labels, id_col)
     column = F.col("statistics")
@@ -236,6 +237,7 @@ def keep_good(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_c
     forests and once to apply them, which needs no join back to the texts.
     """
     ensure_checkpoint_dir(docs.sparkSession)
+    bound_text_batches(docs.sparkSession)
     statistics = docs.select(id_col, rule_statistics(F.col(text_col)).alias("statistics")).checkpoint()
     forests = train(statistics, labels, id_col)
     return docs.where(kept(rule_statistics(F.col(text_col)), forests))

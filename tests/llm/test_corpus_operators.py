@@ -184,6 +184,23 @@ def test_near_copies_with_many_outliers_are_joined_quickly():
     assert sizes.max() == 3500 and len(sizes) == 501
 
 
+def test_shared_shingles_are_counted_across_batches():
+    texts = [prose(8, 40) + " " + prose(20 + i, 5) for i in range(6)]
+    batches = [pa.RecordBatch.from_pydict({"id": [i], "text": [text]}) for i, text in enumerate(texts)]
+    rows = [row for batch in near_duplicates._describe(iter(batches)) for row in batch.to_pylist()]
+    assert [row["id"] for row in rows if row["shingle"] is None] == list(range(6))
+    assert [row["n_shingles"] for row in rows if row["shingle"] is not None] == [6] * 36
+
+
+def test_texts_reach_python_in_batches_of_bounded_size(spark):
+    session = spark.newSession()
+    docs = session.range(0, 3000, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 1000).alias("text"))
+    quality_rules.keep_good(docs, session.createDataFrame([], "doc_id long, quality int"))
+    rows = docs.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"bytes": [batch.nbytes]}) for batch in batches),
+                           "bytes long").collect()
+    assert sum(row.bytes for row in rows) > 15_000_000 and max(row.bytes for row in rows) < 5_000_000
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(50, 40), (None, 3), (7, 7)], "node long, other long")
     found = dict(map(tuple, components(links).collect()))
