@@ -10,13 +10,14 @@ in it, which depends on nothing but its bytes. Neighbouring positions with the
 same anchor form a span, and only spans are compared:
 
 * A span whose whole text stands in an earlier document consists of repeats.
-* A span whose anchor occurs with no other text around it has none.
+* Each string has the half of its other bytes before the anchor or the half of
+  them after it. Where no other span has the same half, none is repeated.
 * The rest, at the edges of repeated passages, is compared string by string.
 """
 
 from __future__ import annotations
 
-import hashlib
+import zlib
 from typing import NamedTuple
 
 import numpy as np
@@ -30,23 +31,27 @@ from crewflow.session import ensure_checkpoint_dir
 
 LENGTH = 100
 ANCHOR_BYTES = 24
-# What documents have to look up is sent to every executor up to so many hashes, else joined by shuffling.
-BROADCAST_HASHES = 8_000_000
 _PIECE = 1 << 19
 _PLACE = np.uint64((1 << 20) - 1)
+_24, _40, _48 = map(np.uint64, (24, 40, 48))
 
 _LONGS = T.ArrayType(T.LongType())
-SPANS = T.StructType([T.StructField("anchors", _LONGS), T.StructField("spans", _LONGS)])
+SPANS = T.StructType([T.StructField("sides", _LONGS), T.StructField("spans", _LONGS)])
 REMOVAL = T.StructType([T.StructField("n_bytes", T.LongType()), T.StructField("n_removed", T.LongType()),
                         T.StructField("n_spans", T.LongType()), T.StructField("kept", T.BinaryType())])
 
 
 class Spans(NamedTuple):
-    """First and last start of each span, its anchor's hash and the hash of its whole text."""
+    """First and last start of each span, its anchor's hash, its sides and the hash of its whole text.
+
+    Strings that start up to ``middle`` have the left half, those after it the right half.
+    """
 
     first: np.ndarray
+    middle: np.ndarray
     last: np.ndarray
     anchors: np.ndarray
+    sides: np.ndarray
     texts: np.ndarray
 
 
@@ -59,6 +64,19 @@ def least_of_each_window(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (width - reach)], values[width - reach:]) if width > reach else values
 
 
+def _sides(sums: np.ndarray, first: np.ndarray, last: np.ndarray, anchors: np.ndarray, length: int) -> np.ndarray:
+    """Anchor, left half and right half of each span in one number, with 16, 24 and 24 bits of their hashes.
+
+    A half that no string of the span has gives way to the text of the whole
+    span. Different halves may share a number, which only costs a comparison.
+    """
+    half, ends = (length - ANCHOR_BYTES) // 2, anchors + ANCHOR_BYTES
+    has = np.stack([first <= anchors - half, last > anchors - half])
+    left, right = stretch_hashes(sums, np.where(has, [anchors - half, anchors], first),
+                                 np.where(has, [ends, ends + half], last + length))
+    return (stretch_hashes(sums, anchors, ends) >> _48 << _48 | left >> _40 << _24 | right >> _40).astype(np.int64)
+
+
 def text_spans(data: np.ndarray, length: int = LENGTH) -> Spans:
     """The spans of a text. Long texts are taken in pieces, which cuts spans but misses no string."""
     parts = []
@@ -71,14 +89,22 @@ def text_spans(data: np.ndarray, length: int = LENGTH) -> Spans:
         least = least_of_each_window((hashes & ~_PLACE) | places.astype(np.uint64), length - ANCHOR_BYTES + 1)
         first = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
         last = np.append(first[1:], len(least)) - 1
-        parts.append(Spans(first + at, last + at, hashes[(least[first] & _PLACE).astype(np.int64)].astype(np.int64),
+        anchors = (least[first] & _PLACE).astype(np.int64)
+        middle = np.clip(anchors - (length - ANCHOR_BYTES) // 2, first - 1, last)
+        parts.append(Spans(first + at, middle + at, last + at, hashes[anchors].astype(np.int64),
+                           _sides(sums, first, last, anchors, length),
                            stretch_hashes(sums, first, last + length).astype(np.int64)))
-    none = np.empty(0, np.int64)
-    return Spans(*map(np.concatenate, zip(*parts))) if parts else Spans(none, none, none, none)
+    return Spans(*map(np.concatenate, zip(*parts))) if parts else Spans(*[np.empty(0, np.int64)] * 6)
+
+
+@F.arrow_udf(T.BinaryType())
+def _packed(texts: pa.Array) -> pa.Array:
+    """Compressed bytes of each text, which take a third less room than the text when shuffled."""
+    return pa.array([zlib.compress(as_bytes(text.as_py()), 1) for text in texts], pa.binary())
 
 
-def _bytes(text: pa.Scalar) -> np.ndarray:
-    return np.frombuffer(as_bytes(text.as_py()), np.uint8)
+def _unpacked(packed: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(packed.as_py()), np.uint8)
 
 
 def _long_lists(values: list[np.ndarray]) -> pa.ListArray:
@@ -88,18 +114,18 @@ def _long_lists(values: list[np.ndarray]) -> pa.ListArray:
 
 @F.arrow_udf(SPANS)
 def _distinct_spans(texts: pa.Array) -> pa.Array:
-    anchors, hashes = [], []
+    sides, hashes = [], []
     for text in texts:
-        spans = text_spans(_bytes(text))
+        spans = text_spans(np.frombuffer(as_bytes(text.as_py()), np.uint8))
         own, at = np.unique(spans.texts, return_index=True)
         hashes.append(own)
-        anchors.append(spans.anchors[at])
-    return pa.StructArray.from_arrays([_long_lists(anchors), _long_lists(hashes)], ["anchors", "spans"])
+        sides.append(spans.sides[at])
+    return pa.StructArray.from_arrays([_long_lists(sides), _long_lists(hashes)], SPANS.names)
 
 
-def _starts(spans: Spans, chosen: np.ndarray) -> np.ndarray:
-    """All string starts in the chosen spans."""
-    first, counts = spans.first[chosen], spans.last[chosen] - spans.first[chosen] + 1
+def _starts(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """All string starts from each first to its last one."""
+    counts = last - first + 1
     return np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
 
 
@@ -115,13 +141,15 @@ def string_hashes(data: np.ndarray, starts: np.ndarray, length: int = LENGTH) ->
 
 
 @F.arrow_udf(_LONGS)
-def _open_strings(texts: pa.Array, open_spans: pa.Array) -> pa.Array:
-    """Hashes of the strings in the spans that have to be compared string by string."""
+def _open_strings(packed: pa.Array, open_left: pa.Array, open_right: pa.Array) -> pa.Array:
+    """Hashes of the strings in the halves of spans that have to be compared string by string."""
     results = []
-    for text, wanted in zip(texts, open_spans):
-        data = _bytes(text)
+    for text, *wanted in zip(packed, open_left, open_right):
+        data = _unpacked(text)
         spans = text_spans(data)
-        results.append(np.unique(string_hashes(data, _starts(spans, np.isin(spans.texts, wanted.values.to_numpy())))))
+        left, right = (np.isin(spans.texts, part.values.to_numpy()) for part in wanted)
+        starts = _starts(np.where(left, spans.first, spans.middle + 1), np.where(right, spans.last, spans.middle))
+        results.append(np.unique(string_hashes(data, starts)))
     return _long_lists(results)
 
 
@@ -138,7 +166,7 @@ def repeat_mask(data: np.ndarray, repeated_spans: np.ndarray, open_spans: np.nda
     # A string may also stand further up in this document, in any span with the same anchor.
     anchors, counts = np.unique(spans.anchors, return_counts=True)
     related = np.isin(spans.anchors, anchors[counts > 1]) | np.isin(spans.texts, open_spans)
-    starts = _starts(spans, related)
+    starts = _starts(spans.first[related], spans.last[related])
     hashes = string_hashes(data, starts, length)
     later = np.ones(len(starts), bool)
     later[np.unique(hashes, return_index=True)[1]] = False
@@ -149,10 +177,10 @@ def repeat_mask(data: np.ndarray, repeated_spans: np.ndarray, open_spans: np.nda
 
 
 @F.arrow_udf(REMOVAL)
-def _remove(texts: pa.Array, repeated_spans: pa.Array, open_spans: pa.Array, repeated_strings: pa.Array) -> pa.Array:
+def _remove(packed: pa.Array, repeated_spans: pa.Array, open_spans: pa.Array, repeated_strings: pa.Array) -> pa.Array:
     rows = []
-    for text, *known in zip(texts, repeated_spans, open_spans, repeated_strings):
-        data = _bytes(text)
+    for text, *known in zip(packed, repeated_spans, open_spans, repeated_strings):
+        data = _unpacked(text)
         mask = repeat_mask(data, *(np.empty(0, np.int64) if not part.is_valid else part.values.to_numpy()
                                    for part in known))
         runs = int(mask[:1].sum()) + int((mask[1:] & ~mask[:-1]).sum())
@@ -161,10 +189,6 @@ def _remove(texts: pa.Array, repeated_spans: pa.Array, open_spans: pa.Array, rep
         zip(*rows) if rows else ([],) * 4, (pa.int64(), pa.int64(), pa.int64(), pa.binary()))], REMOVAL.names)
 
 
-def _look_up(texts: DataFrame, known: DataFrame, hashes: int, how: str) -> DataFrame:
-    return texts.join(F.broadcast(known) if hashes <= BROADCAST_HASHES else known, "id", how)
-
-
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id, n_bytes, n_removed, n_spans, kept`` per document.
 
@@ -176,26 +200,33 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ensure_checkpoint_dir(docs.sparkSession)
     last = F.lit((1 << 63) - 1)
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), last).alias("id"), F.col(text_col).alias("text"))
-    spans = texts.select("id", _distinct_spans(F.col("text")).alias("found"))
-    rows = (spans.select("id", F.explode(F.arrays_zip("found.anchors", "found.spans")).alias("one"))
-            .select("id", F.col("one.anchors").alias("anchor"), F.col("one.spans").alias("span")))
-    by_anchor, by_span = Window.partitionBy("anchor"), Window.partitionBy("anchor", "span")
-    compared = (rows.withColumns({"owner": F.min("id").over(by_span),
-                                  "open": F.min("span").over(by_anchor) != F.max("span").over(by_anchor)})
-                .where(F.col("open") | (F.col("id") > F.col("owner")))
-                .groupBy("id").agg(F.collect_set(F.when(F.col("id") > F.col("owner"), F.col("span"))).alias("repeated"),
-                                   F.collect_set(F.when(F.col("id") == F.col("owner"), F.col("span"))).alias("open"))
+    rows = (texts.select("id", _distinct_spans(F.col("text")).alias("found"))
+            .select("id", F.explode(F.arrays_zip("found.sides", "found.spans")).alias("one"))
+            .select("id", F.col("one.sides").alias("sides"), F.col("one.spans").alias("span")))
+    anchor, left, right = (F.shiftrightunsigned("sides", 48), F.shiftrightunsigned("sides", 24),
+                           F.col("sides").bitwiseAND((1 << 24) - 1))
+
+    def differs(half: Column) -> Column:
+        same = Window.partitionBy("anchor", half)
+        return ((F.min("span").over(same) != F.max("span").over(same))
+                & (F.min("id").over(same) != F.max("id").over(same)))
+
+    first = F.col("id") == F.col("owner")
+    compared = (rows.repartition(anchor).withColumn("anchor", anchor)
+                .withColumns({"owner": F.min("id").over(Window.partitionBy("anchor", "span")),
+                              "left": differs(left), "right": differs(right)})
+                .where(F.col("left") | F.col("right") | ~first)
+                .groupBy("id").agg(F.collect_set(F.when(~first, F.col("span"))).alias("repeated"),
+                                   F.collect_set(F.when(first & F.col("left"), F.col("span"))).alias("left"),
+                                   F.collect_set(F.when(first & F.col("right"), F.col("span"))).alias("right"))
                 .checkpoint())
-    sizes = compared.agg(F.sum(F.size("repeated") + F.size("open")).alias("all"), F.sum(F.size("open")).alias("open"))
-    sizes = sizes.first()
-    strings = (_look_up(texts, compared.where(F.size("open") > 0).select("id", "open"), sizes.open or 0, "inner")
-               .select("id", F.explode(_open_strings(F.col("text"), F.col("open"))).alias("string"))
+    # Both joins are part of one plan, so the texts are shuffled once for the two of them.
+    known = texts.select("id", _packed("text").alias("packed")).join(compared, "id", "left")
+    strings = (known.where((F.size("left") > 0) | (F.size("right") > 0))
+               .select("id", F.explode(_open_strings(F.col("packed"), F.col("left"), F.col("right"))).alias("string"))
                .withColumn("owner", F.min("id").over(Window.partitionBy("string")))
-               .where(F.col("id") > F.col("owner")).groupBy("id").agg(F.collect_set("string").alias("strings"))
-               .checkpoint())
-    more = strings.agg(F.sum(F.size("strings")).alias("all")).first()
-    known = compared.join(strings, "id", "left")
-    removed = _remove(F.col("text"), F.col("repeated"), F.col("open"), F.col("strings"))
-    return (_look_up(texts, known, (sizes["all"] or 0) + (more["all"] or 0), "left")
+               .where(F.col("id") > F.col("owner")).groupBy("id").agg(F.collect_set("string").alias("strings")))
+    removed = _remove(F.col("packed"), F.col("repeated"), F.concat("left", "right"), F.col("strings"))
+    return (known.join(strings, "id", "left")
             .select(F.when(F.col("id") != last, F.col("id")).alias(id_col), removed.alias("result"))
             .select(id_col, "result.*"))

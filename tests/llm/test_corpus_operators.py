@@ -224,6 +224,31 @@ def test_repeated_strings_equal_a_scan_in_order(docs, no_docs):
     assert repeated_text.remove_repeats(no_docs).count() == 0
 
 
+def test_passages_repeated_between_other_texts_are_removed_to_the_byte(spark):
+    shared = [prose(50 + n, 60)[:length] for n, length in enumerate((60, 99, 100, 101, 137, 138, 139, 176, 250))]
+    texts = [" ".join(prose(n * 9 + k + seed, 25) + part for k, part in enumerate(shared[n % 2:]))
+             for n in range(4) for seed in (1000, 2000)]
+    seen, expected = set(), {}
+    for i, text in enumerate(texts):
+        again = [k for k in range(len(text) - 99) if text[k:k + 100] in seen]
+        seen.update(text[k:k + 100] for k in range(len(text) - 99))
+        expected[i] = len({at for k in again for at in range(k, k + 100)})
+    result = repeated_text.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {row.doc_id: row.n_removed for row in result.collect()} == expected
+    assert sum(expected.values()) > 5000
+    # The texts are shuffled once, though they are looked at again after their strings were compared.
+    assert "ReusedExchange" in result._jdf.queryExecution().executedPlan().toString()
+
+
+def test_texts_that_only_share_phrases_have_no_strings_to_compare():
+    phrases = [prose(70 + n, 30)[:60] for n in range(20)]
+    one, other = (repeated_text.text_spans(np.frombuffer("".join(
+        prose(seed + n, 40) + phrase for n, phrase in enumerate(phrases)).encode(), np.uint8)) for seed in (3000, 4000))
+    assert set(one.anchors) & set(other.anchors)
+    for half in (0xFFFFFFFFFF << 24, 0xFFFF << 48 | 0xFFFFFF):
+        assert not {int(side) & half for side in one.sides} & {int(side) & half for side in other.sides}
+
+
 def test_passages_of_a_test_set_are_found_word_for_word(docs, no_docs):
     rows = dict(texts_of(docs))
     words = WORD.findall(rows[4])
