op11_best_documents: look up a term's bits once for all queries

Symptom: ranked search spent most of its time bounding scores, and did so for every document twice.
Evidence: of 814 CPU seconds a GB over 0.51 GB, the two searches of the index took most (305 s of task time; building the index took 121 s). Each query hashed its terms anew in every block of the index, level by level.
Fix: terms are looked up once for a group of queries. The first search keeps 20 documents per task and query, and the index is only read again for queries whose last kept document still reaches the score needed.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 868 -> 549 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.61 -> 2.41 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 6436 -> 2868 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 26.15 -> 24.09 GB, longest task 55 -> 49 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 0.6 GB of input CPU 587 -> 419 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.73 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -11,7 +11,9 @@ Such bitmaps, weighted by what a term can add to a score at most and summed,
 bound every document's score from above. The best bounds are scored exactly
 first. Their scores are a mark that any other document of the result must
 reach, so only documents whose bound reaches it are scored too. Nothing else
-is left out, and the result is exact.
+is left out, and the result is exact. Hardly more documents reach the mark than
+the result has, so the best bounds that each task keeps mostly name all of them.
+Only queries for which a task may have dropped one are searched for again.
 
 Terms are runs of letters and digits, whatever their ASCII case, compared by 64-bit hashes.
 """
@@ -30,9 +32,13 @@ from pyspark.sql import functions as F
 from crewflow.llm.words import LOWER_ASCII, NOT_ALPHANUMERIC, as_bytes, mixed, word_hashes
 
 BEST = 10
+# Documents that a task keeps for each query until it is known which scores are enough.
+KEPT = 2 * BEST
 # Bits that a term sets, and signature bits for each term of a block's largest document.
 ROWS_PER_TERM, BITS_PER_TERM = 4, 10
 _DOCS_PER_BLOCK = 2048
+# Terms whose bits are looked up at once, for as many queries as have them.
+TERMS_AT_ONCE = 1024
 # Words of the query set that are searched for at once; tasks hold about 100 bytes for each.
 BLOCK_WORDS = 200_000
 # Documents to score that are sent to every task, at about 100 bytes each. More are joined by a shuffle.
@@ -122,31 +128,46 @@ class Queries:
         return 1_000_000_000 * counts // np.maximum(1000 * counts + 8 * damping, 1)
 
 
-def score_bounds(queries: Queries, sizes: np.ndarray, width: int, slices: np.ndarray) -> Iterator[np.ndarray]:
-    """For each query, a number for each document of a block that its score doesn't exceed."""
-    slices = slices.reshape(width, -1)
-    shares = [np.zeros(len(sizes), np.int64)]
-    for terms, repeats in zip(queries.terms, queries.repeats):
-        weights, hashes = queries.weights[terms] * repeats, queries.vocabulary[terms]
-        bounds, level, held = np.zeros(len(sizes), np.int64), 0, None
-        while len(hashes):
-            level += 1
-            if level == len(shares):
-                shares.append(queries.share(np.int64((1 << level) - 1), sizes))
-            rows = np.bitwise_and.reduce(slices[signature_rows(hashes, level, width)], axis=0)
-            held = rows if held is None else held & rows
-            found = held.any(axis=1)
-            held, hashes, weights = held[found], hashes[found], weights[found]
-            # Sums of weights stay far below 2**53, so they are exact as floating-point numbers.
-            sums = weights.astype(np.float64) @ np.unpackbits(held, axis=1, count=len(sizes))
-            bounds += (shares[level] - shares[level - 1]) * sums.astype(np.int64)
-        yield bounds
-
-
-def _candidates(index: DataFrame, queries: Queries, marks: list[tuple[int, int]] | None) -> DataFrame:
-    """``query, doc, bound``: each task's best bounds per query or, given ``marks``, all that reach them.
+def term_levels(terms: np.ndarray, width: int, slices: np.ndarray, documents: int) -> np.ndarray:
+    """The highest level that each term may reach in each document of a block, 0 where it does not occur."""
+    levels = np.zeros((len(terms), documents), np.uint8)
+    left, held, level = np.arange(len(terms)), np.uint8(255), 0
+    while len(left):
+        level += 1
+        held = held & np.bitwise_and.reduce(slices[signature_rows(terms[left], level, width)], axis=0)
+        found = held.any(axis=1)
+        left, held = left[found], held[found]
+        levels[left] += np.unpackbits(held, axis=1, count=documents)
+    return levels
+
+
+def score_bounds(queries: Queries, asked: list[int], sizes: np.ndarray, width: int,
+                 slices: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """For each query asked, a number for each document of a block that its score doesn't exceed."""
+    slices, documents = slices.reshape(width, -1), np.arange(len(sizes))
+    ends = np.cumsum([len(queries.terms[query]) for query in asked])
+    for group in np.split(np.array(asked), np.flatnonzero(np.diff(ends // TERMS_AT_ONCE)) + 1):
+        terms = np.unique(np.concatenate([queries.terms[query] for query in group]))
+        levels = term_levels(queries.vocabulary[terms], width, slices, len(sizes))
+        held = levels.any(axis=1)
+        shares = np.array([queries.share(np.int64((1 << level) - 1), sizes)
+                           for level in range(int(levels.max(initial=0)) + 1)])
+        for query in group.tolist():
+            places = np.searchsorted(terms, queries.terms[query])
+            weights = (queries.weights[queries.terms[query]] * queries.repeats[query])[held[places]]
+            places, bounds = places[held[places]], np.zeros(len(sizes), np.int64)
+            for at in range(0, len(places), TERMS_AT_ONCE):
+                part = slice(at, at + TERMS_AT_ONCE)
+                bounds += weights[part] @ shares[levels[places[part]], documents]
+            yield query, bounds
+
+
+def _candidates(index: DataFrame, queries: Queries, asked: list[int],
+                marks: list[tuple[int, int]] | None = None) -> DataFrame:
+    """``query, doc, bound, place``: each task's best bounds per query or, given ``marks``, all that reach them.
 
     A mark is the score and id of the last document so far. At an equal bound only smaller ids can pass it.
+    Rows of a task and query are numbered by ``place``, and the best bounds are in order.
     """
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = [(np.empty(0, np.int64), np.empty(0, np.int64))] * len(queries.ids)
@@ -156,11 +177,11 @@ def _candidates(index: DataFrame, queries: Queries, marks: list[tuple[int, int]]
                 ids = ids.values.fill_null(0).to_numpy()
                 table = np.frombuffer(slices.as_buffer(), np.uint8)
                 found = []
-                for query, bounds in enumerate(score_bounds(queries, sizes.values.to_numpy(), width.as_py(), table)):
+                for query, bounds in score_bounds(queries, asked, sizes.values.to_numpy(), width.as_py(), table):
                     if marks is None:
                         kept = np.flatnonzero(named & (bounds > 0))
                         docs, tops = (np.concatenate(pair) for pair in zip(best[query], (ids[kept], bounds[kept])))
-                        order = np.lexsort((docs, -tops))[:BEST]
+                        order = np.lexsort((docs, -tops))[:KEPT]
                         best[query] = docs[order], tops[order]
                     else:
                         score, last = marks[query]
@@ -172,13 +193,29 @@ def _candidates(index: DataFrame, queries: Queries, marks: list[tuple[int, int]]
             yield _candidate_rows([(query, *rows) for query, rows in enumerate(best)])
 
     return (index.select("ids", "sizes", "width", "slices")
-            .mapInArrow(search, "query int, doc long, bound long"))
+            .mapInArrow(search, "query int, doc long, bound long, place int"))
 
 
 def _candidate_rows(found: list[tuple[int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
     queries = np.repeat(np.array([query for query, *_ in found], np.int32), [len(docs) for _, docs, _ in found])
     columns = [queries] + [np.concatenate([np.empty(0, np.int64), *rows]) for rows in list(zip(*found))[1:]]
-    return pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["query", "doc", "bound"])
+    columns.append(np.concatenate([np.arange(1, len(docs) + 1, dtype=np.int32) for _, docs, _ in found]))
+    return pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["query", "doc", "bound", "place"])
+
+
+def _reaching(index: DataFrame, queries: Queries, best: DataFrame, marks: list[tuple[int, int]]) -> DataFrame:
+    """``query, doc``: all documents whose bound reaches the mark, from each task's ``best`` bounds.
+
+    A task that kept ``KEPT`` documents may have dropped others, but none that reach the mark if the last one
+    kept doesn't. Queries for which it does are searched for again.
+    """
+    table = best.sparkSession.createDataFrame([(query, *mark) for query, mark in enumerate(marks)],
+                                              "query int, score long, last long")
+    reached = best.join(F.broadcast(table), "query").where(
+        (F.col("bound") > F.col("score")) | (F.col("bound") == F.col("score")) & (F.col("doc") <= F.col("last")))
+    again = [row.query for row in reached.where(F.col("place") == KEPT).select("query").distinct().collect()]
+    found = reached.select("query", "doc")
+    return found.unionByName(_candidates(index, queries, again, marks).select("query", "doc")) if again else found
 
 
 def _exact_scores(docs: DataFrame, candidates: DataFrame, queries: Queries) -> DataFrame:
@@ -269,11 +306,12 @@ def best_documents(docs: DataFrame, index: DataFrame, queries: DataFrame, id_col
     result = spark.createDataFrame([], f"`{query_col}` {id_type}, rank int, `{id_col}` long, score long")
     for block in _query_blocks(asked, documents, length or 0):
         block = block.weighted(_holders(index, block.vocabulary))
-        first = _ranked(_candidates(index, block, None).withColumnRenamed("bound", "score"), best).select("query", "doc")
+        bounds = _candidates(index, block, list(range(len(block.ids)))).checkpoint()
+        first = _ranked(bounds.withColumnRenamed("bound", "score"), best).select("query", "doc")
         marks = [(0, -1)] * len(block.ids)
         for row in _ranked(_exact_scores(texts, first, block), best).where(F.col("rank") == best).collect():
             marks[row.query] = (row.score, row.doc)
-        scores = _exact_scores(texts, _candidates(index, block, marks), block)
+        scores = _exact_scores(texts, _reaching(index, block, bounds, marks), block)
         names = spark.createDataFrame(list(enumerate(block.ids)), f"query int, `{query_col}` {id_type}")
         found = _ranked(scores, best).join(F.broadcast(names), "query")
         result = result.unionByName(found.select(query_col, "rank", F.col("doc").alias(id_col), "score"))

@@ -65,6 +65,25 @@ def test_search_ranks_many_ties_by_id_and_skips_documents_without_one(spark):
     assert search(docs, queries) == ranked(rows, queries)
 
 
+def test_search_reads_the_index_again_only_for_queries_whose_documents_were_dropped(spark, monkeypatch):
+    searched, candidates = [], ranked_search._candidates
+
+    def noted(index, queries, asked, *marks):
+        searched.append([queries.ids[query] for query in asked])
+        return candidates(index, queries, asked, *marks)
+
+    monkeypatch.setattr(ranked_search, "_candidates", noted)
+    # Made-up texts. Two and three times "a" have one bound, so the task first keeps those with two, which come first.
+    rows = [(i, "a a x" if i < 30 else "a a a") for i in range(60)] + [(i, f"b {'c ' * i}") for i in range(60, 72)]
+    rows += [(None, "a a a"), (70, None), (71, "b"), (71, "b"), (72, "")]
+    queries = [(1, "a"), (2, "b c"), (3, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = search(docs, queries)
+    assert [row[2] for row in found if row[0] == 1] == list(range(30, 40))
+    assert found == ranked(rows, queries)
+    assert [sorted(ids) for ids in searched] == [[1, 2, 3], [1]]
+
+
 def test_search_joins_by_a_shuffle_when_many_documents_must_be_scored(docs, monkeypatch):
     rows = [(row.doc_id, row.text) for row in docs.collect()]
     monkeypatch.setattr(ranked_search, "BROADCAST_DOCS", 0)
