@@ -13,6 +13,8 @@ from a pivot are at least ``|x - y|`` apart.
 3. Sets first meet as sketches, small bitmaps that bound how much two sets can
    share. A set without a possible partner in a region leaves it before any
    shingles are sent there, so only likely pairs cost a shuffle of their sets.
+   The others go on in groups of possible partners. Near copies share several
+   first shingles and so meet in several regions, but mostly as the same group.
 4. A region is cut into rings by distance from the pivot. Sets in the next
    ring are copied into each ring, since a pair may lie across the boundary.
    Rings are joined in the same way, with pivots of their own, until they are
@@ -315,12 +317,12 @@ class Region:
 
 
 def possible_partners(sizes: np.ndarray, sketches: list[bytes], percent: int) -> np.ndarray:
-    """Marks each set that some other one may be similar to, as far as their sketches tell.
+    """Numbers from 1 on for groups of sets that may be similar, as far as their sketches tell, and 0 for other sets.
 
-    A bit that only one of two sketches has stands for a shingle, or several,
+    Possible pairs link the sets of a group, so each of them is within one. A bit that only one of two sketches has stands for a shingle, or several,
     that only that set has. So no similar pair is missed.
     """
-    found = np.zeros(len(sizes), bool)
+    group = np.arange(len(sizes))
     lengths = np.array([len(data) for data in sketches])
     for length in np.unique(lengths):
         own = np.flatnonzero(lengths == length)
@@ -333,27 +335,32 @@ def possible_partners(sizes: np.ndarray, sketches: list[bytes], percent: int) ->
         members = np.concatenate([own, longer])
         for one in range(len(own)):
             others = np.arange(one + 1, len(members))
-            if found[own[one]]:
-                others = others[~found[members[others]]]
+            others = others[group[members[others]] != group[own[one]]]
             alone = np.bitwise_count(maps[one] & ~maps[others]).sum(axis=1, dtype=np.int64)
             their = np.bitwise_count(maps[others] & ~maps[one]).sum(axis=1, dtype=np.int64)
             size, their_sizes = sizes[own[one]], sizes[members[others]]
             shared = np.minimum(size - alone, their_sizes - their)
             likely = members[others[100 * shared >= percent * (size + their_sizes - shared)]]
             if len(likely):
-                found[own[one]] = found[likely] = True
-    return found
+                group[np.isin(group, group[likely])] = group[own[one]]
+    _, group, counts = np.unique(group, return_inverse=True, return_counts=True)
+    return np.where(counts[group] > 1, group + 1, 0)
 
 
 def _with_partners(percent: int):
     def kept(region: int, rows: list[tuple[int, int, bytes]]) -> Iterator[tuple[int, int]]:
         if len(rows) > SKETCHED_SETS:
             return ((key, region) for key, _, _ in rows)
-        marks = possible_partners(np.array([size for _, size, _ in rows]), [data for *_, data in rows], percent)
-        return ((rows[i][0], region) for i in np.flatnonzero(marks))
+        groups = possible_partners(np.array([size for _, size, _ in rows]), [data for *_, data in rows], percent)
+        keys = np.array([key for key, _, _ in rows])
+        members = [keys[groups == number] for number in np.unique(groups[groups > 0])]
+        return ((key, set_key(own.astype(np.uint64))) for own in members for key in own.tolist())
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """``set, region`` of sets with a possible partner; the rows of a region follow one another."""
+        """``set, region`` of sets with a possible partner; the rows of a region follow one another.
+
+        Each group of possible partners becomes a region named by its sets, so one found in several is the same.
+        """
         schema = pa.schema([("set", pa.int64()), ("region", pa.int64())])
         current, rows = None, []
         for batch in batches:
@@ -446,7 +453,7 @@ def _likely(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def similar_sets(texts: DataFrame, sets: DataFrame, regions: DataFrame, percent: int) -> DataFrame:
     """``node, other``: links that connect all similar sets, from the texts of one document for each set."""
-    members = (_likely(regions, sets, percent).groupBy("set").agg(F.collect_list("region").alias("regions"))
+    members = (_likely(regions, sets, percent).groupBy("set").agg(F.collect_set("region").alias("regions"))
                .join(sets.select("set", F.col("id").alias("_id")), "set").checkpoint())
     members = F.broadcast(members) if members.count() <= BROADCAST_SETS else members
     return (texts.join(members, F.col("id") == F.col("_id"))

@@ -148,11 +148,25 @@ def test_sketches_rule_out_no_similar_pair():
             shared = len(np.intersect1d(one, other))
             if 100 * shared >= 80 * (len(one) + len(other) - shared):
                 assert marks[i] and marks[j]
+                assert marks[i] == marks[j]
                 assert near_duplicates.possible_partners(sizes[[i, j]], [sketches[i], sketches[j]], 80).all()
     large = np.flatnonzero(sizes >= 400)[::4]
     assert not near_duplicates.possible_partners(sizes[large], [sketches[i] for i in large], 80).any()
 
 
+def test_near_copies_that_meet_in_several_regions_are_compared_once():
+    dealt = np.random.default_rng(5)
+    draw = lambda: np.unique(dealt.integers(0, 1 << 63, 400).astype(np.uint64))
+    one = draw()
+    sets = {1: one, -2: one[:380], 3: draw(), 4: draw()}
+    met = [(region, key) for region, keys in ((7, (1, -2, 3)), (8, (1, -2)), (9, (1, 3, 4))) for key in keys]
+    batch = pa.RecordBatch.from_pylist([{"region": region, "set": key, "n_shingles": len(sets[key]),
+                                         "sketch": near_duplicates.sketch(sets[key])} for region, key in met])
+    kept = [tuple(row.values()) for found in near_duplicates._with_partners(80)([batch]) for row in found.to_pylist()]
+    assert {key for key, _ in kept} == {1, -2}
+    assert len(set(kept)) == 2 and len({region for _, region in kept}) == 1
+
+
 def test_a_large_region_connects_what_all_pairs_connect():
     dealt = np.random.default_rng(3)
     base = np.sort(dealt.choice(1 << 40, 60, replace=False).astype(np.uint64))
