@@ -90,19 +90,24 @@ class UpsertLog:
             marks = marks.where(F.col(_THROUGH) < F.lit(int(before)))
         return marks.agg(F.max(_THROUGH)).first()[0]
 
-    def current(self, before: int | None = None, base_before: int | None = None) -> DataFrame:
+    def current(self, before: int | None = None, base_before: int | None = None,
+                only: DataFrame | None = None) -> DataFrame:
         """The table as of the batches before ``before`` (all batches if None).
 
-        ``base_before`` limits which compaction may serve as the base.
+        ``base_before`` limits which compaction may serve as the base. With
+        ``only``, a table of keys, other rows are left out before any are shuffled.
         """
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if only is None else rows.join(only, self.keys, "left_semi")
+
         through = self._last_compaction(before if base_before is None else base_before)
         recent = read_batches(self.spark, self.root, self.schema, before=before, after=through)
         if through is None:
-            return latest_by_key(recent, self.keys)
+            return latest_by_key(wanted(recent), self.keys)
         base = (self.spark.read.schema(self.schema)
                 .parquet(f"{self.root}_compacted/{_THROUGH}={int(through)}")
                 .withColumn(BATCH, F.lit(int(through)).cast("long")))
-        return latest_by_key(base.unionByName(recent), self.keys)
+        return latest_by_key(wanted(base.unionByName(recent)), self.keys)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Upsert one batch's rows, compacting every ``compact_every`` batches."""

@@ -39,6 +39,8 @@ from crewflow.streaming import sinks
 
 # Upsert logs compact themselves after this many micro-batches.
 COMPACT_EVERY = 20
+# Ids of the jobs that a micro-batch changes are sent to every task up to this number, else they are joined by a shuffle.
+BROADCAST_JOBS = 100_000
 
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
@@ -407,8 +409,10 @@ def _apply_commands(spark: SparkSession, tables_dir: str, out_dir: str, late_aft
     high = marked.select(F.lit(0).alias("_k"), F.greatest(F.max("ts"), prior_high).alias("high_ts"))
     high_marks.write(high.where(F.col("high_ts").isNotNull()), batch_id)
     on_time = marked.where(~late).select(*SCHEMAS["commands"].fieldNames())
-    touched = on_time.where(F.col("job_id").isNotNull()).select(F.col("job_id").alias("id")).distinct()
-    earlier = job_log.current(before=batch_id).join(touched, "id", "left_semi")
+    touched = on_time.where(F.col("job_id").isNotNull()).select(F.col("job_id").alias("id")).distinct().checkpoint()
+    if touched.count() <= BROADCAST_JOBS:
+        touched = F.broadcast(touched)
+    earlier = job_log.current(before=batch_id, only=touched)
     current = (jobs.join(touched, "id", "left_semi").join(earlier.select("id"), "id", "left_anti")
                .unionByName(earlier))
     final, outcomes = lifecycle.replay(current, technicians, on_time)

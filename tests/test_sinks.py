@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crewflow.streaming.sinks import UpsertLog
@@ -28,3 +29,13 @@ def test_upserts_compaction_and_reruns(spark):
     log.write(spark.createDataFrame(batches[3], SCHEMA), 3)
     assert table(log) == [(1, None), (2, "e"), (3, "d"), (4, "f")]
     assert table(log, before=4) == [(1, None), (2, "e"), (3, "d")]
+
+
+def test_rows_of_other_keys_are_left_out_before_the_shuffle(spark):
+    log = UpsertLog(spark, tempfile.mkdtemp(prefix="crewflow-log-", dir="/tmp") + "/log", SCHEMA, ["k"], compact_every=2)
+    for batch_id, rows in enumerate([[(1, "a"), (2, "b")], [(2, "c"), (None, "x")], [(3, "d"), (1, None)]]):
+        log.write(spark.createDataFrame(rows, SCHEMA), batch_id)
+    found = log.current(only=F.broadcast(spark.createDataFrame([(1,), (2,), (9,)], "k long")))
+    assert sorted(map(tuple, found.collect())) == [(1, None), (2, "c")]
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert 0 <= plan.index("Aggregate") < plan.index("LeftSemi")
